@@ -156,3 +156,19 @@ def register_table_location_job(spark: SparkSession, archive_root: str, name: st
     ddl = schema_ddl(stored_schema(spark, "races"), last=["race_year"])
     df = register_location(spark, name, layers.processed("races"), ddl, ["race_year"])
     return df.select(*processed_columns("races"))
+
+
+STANDINGS_TARGET = "race_year INT, team STRING, total_points INT, wins INT, rank INT"
+
+
+def insert_into_typed_job(spark: SparkSession, archive_root: str, path: str | None = None) -> DataFrame:
+    """Declare a typed standings table (optionally at a folder), then append the
+    constructor standings by position, cast to the declared types."""
+    from ..operators.sinks import declare_table, insert_by_position
+    from .table_jobs import work_database
+
+    standings = constructor_standings_job(spark, archive_root)
+    name = f"{work_database(spark)}.team_points"
+    declare_table(spark, name, STANDINGS_TARGET, path=path)
+    insert_by_position(standings.select("race_year", "team", "total_points", "wins", "rank"), name)
+    return spark.table(name)
