@@ -339,3 +339,71 @@ def load_archive(
         data_source,
         checkpoint,
     )
+
+
+# --- rebuilding the layers ---------------------------------------------------
+
+
+def register_layers(
+    spark: SparkSession, layers: Layers, processed_db: str, presentation_db: str, catalog_root: str
+) -> None:
+    """Create both databases and register every stored table as an external
+    table over its folder (so dropping a registration never deletes data)."""
+    from ..operators.sinks import schema_ddl
+    from .marts import MART_SCHEMAS, MART_TABLES
+
+    for db in (processed_db, presentation_db):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{catalog_root}/{db}.db'")
+    for name in FEED_ORDER:
+        if not is_table_folder(spark, layers.processed(name)):
+            continue
+        f = feed(name)
+        parts = f" PARTITIONED BY ({f.partition_column})" if f.partition_column else ""
+        ddl = schema_ddl(stored_schema(spark, name), last=[f.partition_column] if f.partition_column else [])
+        spark.sql(
+            f"CREATE TABLE {processed_db}.{name} ({ddl}) USING parquet{parts} "
+            f"LOCATION '{layers.processed(name)}'"
+        )
+        if f.partition_column:
+            spark.catalog.recoverPartitions(f"{processed_db}.{name}")
+    for name in MART_TABLES:
+        if not is_table_folder(spark, layers.presentation(name)):
+            continue
+        spark.sql(
+            f"CREATE TABLE {presentation_db}.{name} ({MART_SCHEMAS[name]}) USING parquet "
+            f"PARTITIONED BY (race_year) LOCATION '{layers.presentation(name)}'"
+        )
+        spark.catalog.recoverPartitions(f"{presentation_db}.{name}")
+
+
+def rebuild_layers(
+    spark: SparkSession,
+    root: str,
+    raw_root: str,
+    processed_db: str = "processed",
+    presentation_db: str = "presentation",
+    data_source: str = "feed",
+) -> DataFrame:
+    """Empty both layers, reload every drop in date order and rebuild the marts.
+
+    Both databases are dropped with all their tables.  The tables are external,
+    so their old folders are not deleted here; the rebuild writes a new
+    generation of folders under ``root`` and registers those, so nothing from
+    before the rebuild is visible through the catalog.  Returns one row per
+    table: ``layer, table_name, rows``.
+    """
+    import uuid
+
+    from .marts import MART_TABLES, read_mart, refresh_marts
+
+    for db in (processed_db, presentation_db):
+        spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
+    generation = f"{root.rstrip('/')}/gen-{uuid.uuid4().hex[:12]}"
+    layers = Layers(generation)
+    load_raw_drops(spark, layers, raw_root, data_source)
+    dates = drop_dates(spark, raw_root)
+    refresh_marts(spark, layers, dates[-1])
+    register_layers(spark, layers, processed_db, presentation_db, f"{generation}/_catalog")
+    counts = [("processed", t, read_processed_stored(spark, layers, t).count()) for t in FEED_ORDER]
+    counts += [("presentation", t, read_mart(spark, layers, t).count()) for t in MART_TABLES]
+    return spark.createDataFrame(counts, "layer STRING, table_name STRING, rows BIGINT")
