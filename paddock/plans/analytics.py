@@ -89,7 +89,11 @@ def season_points_progression(results: DataFrame, races_latest: DataFrame) -> Da
         .orderBy("race_date", "race_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return per_race.withColumn("points_to_date", F.sum("points").over(w)).select(
+    # A race without a date has no place in the season's order: it gets no
+    # running total and adds to none.
+    dated = F.col("race_date").isNotNull()
+    to_date = F.when(dated, F.sum(F.when(dated, F.col("points"))).over(w))
+    return per_race.withColumn("points_to_date", to_date).select(
         "driver_id", "race_id", "race_year", "race_date", "points", "points_to_date"
     )
 
@@ -427,3 +431,119 @@ def upper_names_job(spark: SparkSession, root: str) -> DataFrame:
 
 def table_row_count_job(spark: SparkSession, root: str) -> DataFrame:
     return table_row_count(_t(spark, root, "lap_times"), "lap_times")
+
+
+# --- reference SQL (DuckDB, over the archived feeds as views) -------------------
+# Independent statements of what the analyses return, used by the tests.
+
+CURRENT_RESULTS_SQL = """
+SELECT DISTINCT resultId AS result_id, raceId AS race_id, driverId AS driver_id,
+       constructorId AS constructor_id, number, grid, position, positionText AS position_text,
+       positionOrder AS position_order, points, laps, time, milliseconds, fastestLap AS fastest_lap,
+       rank, fastestLapTime AS fastest_lap_time, fastestLapSpeed AS fastest_lap_speed,
+       statusId AS status_id, file_date
+FROM results r
+WHERE file_date = (SELECT max(file_date) FROM results x WHERE x.resultId = r.resultId)
+"""
+
+_CURRENT_WITH_RACES = f"""
+WITH cur AS ({CURRENT_RESULTS_SQL}),
+cal AS (SELECT raceId AS race_id, year AS race_year, date AS race_date, circuitId AS circuit_id
+        FROM races WHERE file_date = (SELECT max(file_date) FROM races)),
+cr AS (SELECT * FROM cur JOIN cal USING (race_id))
+"""
+
+DRIVER_CAREER_SUMMARY_SQL = _CURRENT_WITH_RACES + """
+SELECT driver_id, min(race_year) AS first_season, max(race_year) AS last_season,
+       count(DISTINCT race_id) AS races,
+       count(CASE WHEN position = 1 THEN 1 END) AS wins,
+       count(CASE WHEN position <= 3 THEN 1 END) AS podiums,
+       sum(points) AS points
+FROM cr GROUP BY driver_id
+"""
+
+SEASON_POINTS_PROGRESSION_SQL = _CURRENT_WITH_RACES + """
+, per_race AS (SELECT driver_id, race_id, race_year, race_date, sum(points) AS points
+               FROM cr GROUP BY ALL)
+SELECT a.driver_id, a.race_id, a.race_year, a.race_date, a.points,
+       (SELECT sum(b.points) FROM per_race b
+        WHERE b.driver_id IS NOT DISTINCT FROM a.driver_id AND b.race_year IS NOT DISTINCT FROM a.race_year
+          AND (b.race_date < a.race_date OR (b.race_date = a.race_date AND b.race_id <= a.race_id))
+       ) AS points_to_date
+FROM per_race a
+"""
+
+CIRCUIT_WINNERS_SQL = _CURRENT_WITH_RACES + """
+, wins AS (SELECT circuit_id, driver_id, count(*) AS wins FROM cr WHERE position = 1 GROUP BY ALL)
+SELECT circuit_id, driver_id, wins FROM wins w
+WHERE wins = (SELECT max(wins) FROM wins v WHERE v.circuit_id IS NOT DISTINCT FROM w.circuit_id)
+"""
+
+DRIVERS_PER_SEASON_SQL = _CURRENT_WITH_RACES + """
+SELECT race_year, CAST(count(DISTINCT driver_id) AS DOUBLE) AS drivers FROM cr GROUP BY race_year
+"""
+
+GRID_VS_FINISH_SQL = f"""
+WITH cur AS ({CURRENT_RESULTS_SQL})
+SELECT driver_id, count(*) AS starts, avg(grid - position) AS avg_gain
+FROM cur WHERE grid > 0 AND position IS NOT NULL GROUP BY driver_id
+"""
+
+FASTEST_LAPS_SQL = """
+WITH laps AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times
+              WHERE milliseconds IS NOT NULL)
+SELECT raceId AS race_id, driverId AS driver_id, lap, milliseconds FROM laps l
+WHERE milliseconds = (SELECT min(milliseconds) FROM laps m WHERE m.raceId = l.raceId)
+"""
+
+POSITION_CHANGES_SQL = """
+WITH laps AS (SELECT DISTINCT raceId, driverId, lap, position FROM lap_times),
+agg AS (SELECT raceId, driverId, max(lap) AS last_lap,
+               max(CASE WHEN lap = 1 THEN position END) AS first_position
+        FROM laps GROUP BY ALL)
+SELECT a.raceId AS race_id, a.driverId AS driver_id, a.first_position, a.last_lap,
+       l.position AS last_position, a.first_position - l.position AS gained
+FROM agg a LEFT JOIN laps l
+  ON l.raceId = a.raceId AND l.driverId IS NOT DISTINCT FROM a.driverId AND l.lap = a.last_lap
+"""
+
+CLEAN_LAP_PACE_SQL = """
+WITH laps AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times
+              WHERE lap > 1 AND milliseconds IS NOT NULL),
+clean AS (SELECT * FROM laps l WHERE NOT EXISTS (
+    SELECT 1 FROM pit_stops p WHERE p.raceId = l.raceId AND p.driverId = l.driverId AND p.lap = l.lap))
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS clean_laps,
+       avg(milliseconds) AS avg_ms, stddev_samp(milliseconds) AS stddev_ms
+FROM clean GROUP BY ALL
+"""
+
+PIT_STOP_SUMMARY_SQL = """
+WITH s AS (SELECT DISTINCT raceId, driverId, stop, lap, time, duration, milliseconds FROM pit_stops)
+SELECT raceId AS race_id, driverId AS driver_id, count(DISTINCT stop) AS stops,
+       sum(milliseconds) AS total_ms, min(milliseconds) AS shortest_ms
+FROM s GROUP BY ALL
+"""
+
+QUALIFYING_GAPS_SQL = """
+WITH cur AS (
+  SELECT DISTINCT qualifyId, raceId, driverId, constructorId, number, position, q1, q2, q3
+  FROM qualifying q
+  WHERE file_date = (SELECT max(file_date) FROM qualifying x WHERE x.qualifyId = q.qualifyId)),
+ms AS (
+  SELECT *, least(
+    CASE WHEN regexp_full_match(q1, '[0-9]+:[0-5][0-9]\\.[0-9]{3}')
+         THEN CAST(split_part(q1, ':', 1) AS BIGINT) * 60000
+              + CAST(replace(split_part(q1, ':', 2), '.', '') AS BIGINT) END,
+    CASE WHEN regexp_full_match(q2, '[0-9]+:[0-5][0-9]\\.[0-9]{3}')
+         THEN CAST(split_part(q2, ':', 1) AS BIGINT) * 60000
+              + CAST(replace(split_part(q2, ':', 2), '.', '') AS BIGINT) END,
+    CASE WHEN regexp_full_match(q3, '[0-9]+:[0-5][0-9]\\.[0-9]{3}')
+         THEN CAST(split_part(q3, ':', 1) AS BIGINT) * 60000
+              + CAST(replace(split_part(q3, ':', 2), '.', '') AS BIGINT) END) AS best_ms
+  FROM cur)
+SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, best_ms,
+       best_ms - min(best_ms) OVER (PARTITION BY raceId) AS gap_ms
+FROM ms
+"""
+
+LAP_ROW_COUNT_SQL = "SELECT 'lap_times' AS table_name, count(*) AS rows FROM lap_times"

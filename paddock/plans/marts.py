@@ -291,3 +291,118 @@ def orphan_results(
 
 def today_utc() -> str:
     return _dt.datetime.now(_dt.timezone.utc).date().isoformat()
+
+
+# --- reference SQL (DuckDB, over the archived feeds as views) -------------------
+# The processed layer after every drop, stated directly: a dimension is its last
+# drop; a fact key keeps as many copies as the drop that first delivered it
+# held, each equal to the row of the last drop that delivered it (when that is
+# a later drop), and rows with a null key are all kept.  This assumes no drop
+# holds two rows for a key already stored (such a load would fail).
+
+PROCESSED_RESULTS_SQL = """
+WITH keyed AS (SELECT * FROM results WHERE resultId IS NOT NULL AND raceId IS NOT NULL),
+span AS (SELECT resultId, raceId, min(file_date) AS fd, max(file_date) AS ld FROM keyed GROUP BY ALL),
+copies AS (SELECT k.resultId, k.raceId, count(*) AS n FROM keyed k JOIN span s USING (resultId, raceId)
+           WHERE k.file_date = s.fd GROUP BY ALL)
+SELECT k.* FROM keyed k JOIN span s USING (resultId, raceId) WHERE s.fd = s.ld AND k.file_date = s.fd
+UNION ALL
+SELECT k.* FROM keyed k JOIN span s USING (resultId, raceId) JOIN copies c USING (resultId, raceId),
+       range(c.n) AS t(i)
+WHERE s.fd < s.ld AND k.file_date = s.ld
+UNION ALL
+SELECT * FROM results WHERE resultId IS NULL OR raceId IS NULL
+"""
+
+_LAYER_SQL = f"""
+WITH pres AS ({PROCESSED_RESULTS_SQL}),
+res AS (SELECT raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, grid,
+               fastestLap AS fastest_lap, time AS race_time, points, position FROM pres),
+rac AS (SELECT raceId AS race_id, year AS race_year, name AS race_name, circuitId AS circuit_id
+        FROM races WHERE file_date = (SELECT max(file_date) FROM races)),
+cir AS (SELECT circuitId AS circuit_id, location AS circuit_location
+        FROM circuits WHERE file_date = (SELECT max(file_date) FROM circuits)),
+drv AS (SELECT driverId AS driver_id, name.forename || ' ' || name.surname AS driver_name,
+               number AS driver_number, nationality AS driver_nationality
+        FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers)),
+team AS (SELECT constructorId AS constructor_id, name AS team
+         FROM constructors WHERE file_date = (SELECT max(file_date) FROM constructors)),
+rr AS (SELECT * FROM res JOIN rac USING (race_id) JOIN cir USING (circuit_id)
+       JOIN drv USING (driver_id) JOIN team USING (constructor_id)),
+calc AS (SELECT race_year, team AS team_name, driver_name, position, points,
+                CAST(11 - position AS INTEGER) AS calculated_points
+         FROM res JOIN rac USING (race_id) JOIN drv USING (driver_id) JOIN team USING (constructor_id)
+         WHERE position <= 10)
+"""
+
+DRIVER_STANDINGS_SQL = _LAYER_SQL + """
+, g AS (SELECT race_year, driver_name, driver_nationality, sum(points) AS total_points,
+               count(CASE WHEN position = 1 THEN 1 END) AS wins
+        FROM rr GROUP BY ALL)
+SELECT race_year, driver_name, driver_nationality, total_points, wins,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank
+FROM g
+"""
+
+CONSTRUCTOR_STANDINGS_SQL = _LAYER_SQL + """
+, g AS (SELECT race_year, team, sum(points) AS total_points,
+               count(CASE WHEN position = 1 THEN 1 END) AS wins
+        FROM rr GROUP BY ALL)
+SELECT race_year, team, total_points, wins,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank
+FROM g
+"""
+
+CALCULATED_RACE_RESULTS_SQL = _LAYER_SQL + "SELECT * FROM calc"
+
+DOMINANT_DRIVERS_SQL = _LAYER_SQL + """
+SELECT driver_name, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       sum(calculated_points) / count(*) AS avg_points
+FROM calc WHERE race_year >= 2014 GROUP BY driver_name HAVING count(*) >= 50
+ORDER BY avg_points DESC
+"""
+
+DOMINANT_TEAMS_SQL = _LAYER_SQL + """
+SELECT team_name, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       sum(calculated_points) / count(*) AS avg_points
+FROM calc GROUP BY team_name HAVING count(*) >= 50
+ORDER BY avg_points DESC
+"""
+
+ORPHAN_RESULTS_SQL = _LAYER_SQL + """
+SELECT p.resultId AS result_id, p.raceId AS race_id, p.driverId AS driver_id,
+       p.constructorId AS constructor_id,
+       CASE WHEN r.race_id IS NULL THEN 'unknown_race'
+            WHEN c.circuit_id IS NULL THEN 'unknown_circuit'
+            WHEN d.driver_id IS NULL THEN 'unknown_driver'
+            WHEN t.constructor_id IS NULL THEN 'unknown_constructor' END AS reason
+FROM pres p
+LEFT JOIN rac r ON r.race_id = p.raceId
+LEFT JOIN cir c ON c.circuit_id = r.circuit_id
+LEFT JOIN drv d ON d.driver_id = p.driverId
+LEFT JOIN team t ON t.constructor_id = p.constructorId
+WHERE r.race_id IS NULL OR c.circuit_id IS NULL OR d.driver_id IS NULL OR t.constructor_id IS NULL
+"""
+
+SEASON_SUMMARY_REFERENCE_SQL = _LAYER_SQL + """
+SELECT race_year, count(DISTINCT race_id) AS races,
+       (SELECT count(*) FROM res x JOIN rac y USING (race_id)
+        WHERE y.race_year IS NOT DISTINCT FROM r.race_year AND x.position IS NOT NULL) AS finishers
+FROM rac r GROUP BY race_year
+"""
+
+TEAM_POINTS_TYPED_SQL = _LAYER_SQL + """
+, g AS (SELECT race_year, team, sum(points) AS total_points,
+               count(CASE WHEN position = 1 THEN 1 END) AS wins
+        FROM rr GROUP BY ALL)
+SELECT race_year, team, CAST(trunc(total_points) AS INTEGER) AS total_points, CAST(wins AS INTEGER) AS wins,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank
+FROM g
+"""
+
+MART_SIZES_SQL = _LAYER_SQL + """
+SELECT 'race_results' AS table_name, count(*) AS rows FROM rr
+UNION ALL SELECT 'driver_standings', count(*) FROM (SELECT DISTINCT race_year, driver_name, driver_nationality FROM rr)
+UNION ALL SELECT 'constructor_standings', count(*) FROM (SELECT DISTINCT race_year, team FROM rr)
+UNION ALL SELECT 'calculated_race_results', count(*) FROM calc
+"""

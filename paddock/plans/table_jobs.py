@@ -317,3 +317,138 @@ def history_expire_job(
     write_path(kept, f"{out}/history")
     write_path(marked, f"{out}/versions")
     return spark.read.schema(hist.schema).parquet(f"{out}/history")
+
+
+# --- reference SQL (DuckDB, over the archived feeds as views) -------------------
+
+_LAST = "(SELECT max(file_date) FROM {t})"
+_DATES = "(SELECT DISTINCT file_date FROM drivers ORDER BY file_date)"
+
+
+def _last_sql(table: str) -> str:
+    return f"SELECT * FROM {table} WHERE file_date = {_LAST.format(t=table)}"
+
+
+def _name_sql(table_cte: str, ident: int) -> str:
+    return f"(SELECT name FROM {table_cte} WHERE constructorId = {ident} LIMIT 1)"
+
+
+CONSTRUCTOR_UPDATE_WHERE_SQL = f"""
+WITH c AS ({_last_sql('constructors')})
+SELECT constructorId,
+       CASE WHEN name = {_name_sql('c', 5)} THEN 'ref_updated' ELSE constructorRef END AS constructorRef,
+       name,
+       CASE WHEN name = {_name_sql('c', 5)} THEN 'BRAZIL' ELSE nationality END AS nationality,
+       url, file_date
+FROM c
+"""
+
+CONSTRUCTOR_UPDATE_CASE_SQL = f"""
+WITH c AS ({_last_sql('constructors')})
+SELECT constructorId,
+       CASE WHEN name = {_name_sql('c', 1)} THEN 'F' WHEN name = {_name_sql('c', 2)} THEN 'T'
+            ELSE constructorRef END AS constructorRef,
+       name, nationality, url, file_date
+FROM c
+"""
+
+CONSTRUCTOR_UPDATE_EXPRESSION_SQL = f"""
+WITH c AS ({_last_sql('constructors')})
+SELECT CASE WHEN name = {_name_sql('c', 9)}
+            THEN CASE WHEN name <> {_name_sql('c', 1)} THEN 1012 ELSE constructorId END
+            ELSE constructorId END AS constructorId,
+       constructorRef, name, nationality, url, file_date
+FROM c
+"""
+
+DELETE_NEGATIVE_ALTITUDE_SQL = f"SELECT * FROM ({_last_sql('circuits')}) WHERE NOT coalesce(alt < 0, false)"
+
+CONSTRUCTOR_NAMED_LIKE_SEVEN_SQL = f"""
+WITH c AS ({_last_sql('constructors')}) SELECT * FROM c WHERE name = {_name_sql('c', 7)}
+"""
+
+RACES_2010_TO_2015_SQL = f"SELECT * FROM ({_last_sql('races')}) WHERE year BETWEEN 2010 AND 2015"
+
+DRIVERS_IN_TWO_RANGES_SQL = (
+    f"SELECT * FROM ({_last_sql('drivers')}) "
+    "WHERE driverId BETWEEN 1 AND 5 OR driverId BETWEEN 16 AND 20"
+)
+
+DRIVERS_BROUGHT_UP_TO_DATE_SQL = """
+WITH older AS (SELECT * FROM drivers WHERE file_date = (SELECT min(file_date) FROM drivers)),
+newer AS (SELECT * FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers))
+SELECT * FROM newer
+UNION ALL
+SELECT * FROM older WHERE driverId NOT IN (SELECT driverId FROM newer)
+"""
+
+TYPED_DRIVERS_2_TO_19_SQL = """
+SELECT driverId,
+       CASE WHEN regexp_full_match(dob, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(dob, '%Y-%m-%d')::DATE END AS dob,
+       name.forename AS forename, name.surname AS surname,
+       CAST(NULL AS DATE) AS createdDate, CAST(NULL AS DATE) AS updatedDate
+FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers) AND driverId BETWEEN 2 AND 19
+"""
+
+LAST_CIRCUITS_SQL = _last_sql("circuits")
+FIRST_CIRCUITS_SQL = "SELECT * FROM circuits WHERE file_date = (SELECT min(file_date) FROM circuits)"
+
+DRIVER_HISTORY_SQL = """
+WITH d AS (SELECT driverId, driverRef, number, code, name, dob, nationality, url,
+                  CAST(dense_rank() OVER (ORDER BY file_date) AS INTEGER) AS v FROM drivers),
+x AS (SELECT *,
+        CASE WHEN lag(v) OVER w = v - 1
+              AND lag(driverRef) OVER w IS NOT DISTINCT FROM driverRef
+              AND lag(number) OVER w IS NOT DISTINCT FROM number
+              AND lag(code) OVER w IS NOT DISTINCT FROM code
+              AND lag(name.forename) OVER w IS NOT DISTINCT FROM name.forename
+              AND lag(name.surname) OVER w IS NOT DISTINCT FROM name.surname
+              AND (lag(name) OVER w IS NULL) = (name IS NULL)
+              AND lag(dob) OVER w IS NOT DISTINCT FROM dob
+              AND lag(nationality) OVER w IS NOT DISTINCT FROM nationality
+              AND lag(url) OVER w IS NOT DISTINCT FROM url
+             THEN 0 ELSE 1 END AS brk
+      FROM d WINDOW w AS (PARTITION BY driverId ORDER BY v)),
+g AS (SELECT *, sum(brk) OVER (PARTITION BY driverId ORDER BY v) AS grp FROM x),
+runs AS (SELECT driverId, grp, min(v) AS valid_from, max(v) AS last_v,
+                arg_min(driverRef, v) AS driverRef, arg_min(number, v) AS number, arg_min(code, v) AS code,
+                arg_min(name, v) AS name, arg_min(dob, v) AS dob, arg_min(nationality, v) AS nationality,
+                arg_min(url, v) AS url
+         FROM g GROUP BY driverId, grp)
+SELECT driverId, driverRef, number, code, name, dob, nationality, url, valid_from,
+       CAST(CASE WHEN last_v = (SELECT max(v) FROM d) THEN NULL ELSE last_v + 1 END AS INTEGER) AS valid_to
+FROM runs
+"""
+
+DRIVER_HISTORY_LOG_SQL = f"""
+WITH h AS ({DRIVER_HISTORY_SQL}),
+v AS (SELECT 0 AS version, CAST(min(file_date) AS TIMESTAMP) - INTERVAL 1 DAY AS committed_at,
+             'CREATE TABLE' AS operation FROM drivers
+      UNION ALL
+      SELECT CAST(dense_rank() OVER (ORDER BY file_date) AS INTEGER), CAST(file_date AS TIMESTAMP), 'REPLACE TABLE'
+      FROM (SELECT DISTINCT file_date FROM drivers))
+SELECT CAST(version AS INTEGER) AS version, committed_at, operation,
+       (SELECT count(*) FROM h WHERE valid_from = v.version) AS rows_added,
+       (SELECT count(*) FROM h WHERE valid_to = v.version) AS rows_removed
+FROM v ORDER BY version DESC
+"""
+
+DRIVERS_AT_SECOND_DROP_SQL = """
+SELECT driverId, driverRef, number, code, name, dob, nationality, url FROM drivers
+WHERE file_date = (SELECT file_date FROM (SELECT DISTINCT file_date FROM drivers) ORDER BY file_date LIMIT 1 OFFSET 1)
+"""
+
+DRIVERS_AT_THIRD_DROP_SQL = """
+SELECT driverId, driverRef, number, code, name, dob, nationality, url FROM drivers
+WHERE file_date = (SELECT file_date FROM (SELECT DISTINCT file_date FROM drivers) ORDER BY file_date LIMIT 1 OFFSET 2)
+"""
+
+DRIVER_HISTORY_AFTER_WEEK_EXPIRY_SQL = f"""
+WITH h AS ({DRIVER_HISTORY_SQL}),
+v AS (SELECT CAST(dense_rank() OVER (ORDER BY file_date) AS INTEGER) AS version,
+             CAST(file_date AS TIMESTAMP) AS committed_at
+      FROM (SELECT DISTINCT file_date FROM drivers)),
+cutoff AS (SELECT CAST(max(file_date) AS TIMESTAMP) + INTERVAL 1 DAY - INTERVAL 168 HOUR AS t FROM drivers)
+SELECT h.* FROM h LEFT JOIN v ON v.version = h.valid_to
+WHERE h.valid_to IS NULL OR v.committed_at > (SELECT t FROM cutoff)
+"""
