@@ -97,7 +97,11 @@ def rewrite(
 
 
 def is_table_folder(spark: SparkSession, path: str) -> bool:
-    """True when a completed Parquet write exists at ``path``."""
+    """True when a completed Parquet write exists at ``path``.
+
+    The marker is the ``_SUCCESS`` file of the write that created the table;
+    later dynamic partition overwrites leave it in place (they do not write
+    their own at the table root)."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(
         fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS"))

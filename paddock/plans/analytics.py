@@ -194,6 +194,24 @@ def fastest_laps(lap_times: DataFrame) -> DataFrame:
     )
 
 
+LAP_COLUMNS = ("raceId", "driverId", "lap", "position", "time", "milliseconds", "file_date")
+
+
+def dedupe_lap_times(lap_times: DataFrame) -> DataFrame:
+    """Each lap row once.  Rows are clustered by car and race (a bounded group,
+    whatever a driver's share of all laps) and de-duplicated within it."""
+    return (
+        lap_times.select(*LAP_COLUMNS)
+        .repartition("raceId", "driverId")
+        .distinct()
+        .select(
+            F.col("raceId").alias("race_id"),
+            F.col("driverId").alias("driver_id"),
+            "lap", "position", "time", "milliseconds", "file_date",
+        )
+    )
+
+
 def position_changes(lap_times: DataFrame) -> DataFrame:
     """Per car and race: place after lap 1, last lap, place then, places gained.
 
@@ -399,6 +417,23 @@ def fastest_laps_job(spark: SparkSession, root: str) -> DataFrame:
     return fastest_laps(_t(spark, root, "lap_times"))
 
 
+def dedupe_lap_times_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the de-duplicated lap times (partitioned by race block) under the
+    work folder and return the stored table."""
+    from ..operators.sinks import write_path
+    from ..session import fresh_dir
+    from ..sources.feeds import feed
+
+    out = fresh_dir(spark, "lap_times_distinct")
+    df = dedupe_lap_times(read_archive(spark, root, "lap_times"))
+    write_path(df.withColumn("race_block", F.expr(feed("lap_times").partition_expr)), out, ["race_block"])
+    schema = (
+        "race_id BIGINT, driver_id BIGINT, lap INT, position INT, time STRING, milliseconds BIGINT, "
+        "file_date STRING, race_block BIGINT"
+    )
+    return spark.read.schema(schema).parquet(out).drop("race_block")
+
+
 def position_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return position_changes(_t(spark, root, "lap_times"))
 
@@ -546,4 +581,9 @@ SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, best_m
 FROM ms
 """
 
+DISTINCT_LAP_TIMES_SQL = """
+SELECT DISTINCT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds, file_date
+FROM lap_times
+"""
+
 LAP_ROW_COUNT_SQL = "SELECT 'lap_times' AS table_name, count(*) AS rows FROM lap_times"

@@ -60,26 +60,22 @@ def start_race_leaders(
     partitions that hold changed races.
     """
     from ..operators.changes import upsert
-    from ..session import path_exists
+    from ..operators.sinks import is_table_folder, write_path
 
     schema = "race_id BIGINT, last_lap INT, leader_id BIGINT, race_block BIGINT"
     block = F.expr(feed("lap_times").partition_expr)
 
     def merge_batch(changed: DataFrame, _epoch: int) -> None:
         changed = changed.dropDuplicates(["race_id"]).withColumn("race_block", block)
-        if path_exists(spark, table_path + "/_SUCCESS"):
-            touched = changed.select("race_block").distinct()
-            current = spark.read.schema(schema).parquet(table_path).join(touched, "race_block", "left_semi")
-            new = upsert(current, changed, ["race_id"], check=False)
-        else:
-            new = changed
-        rewrite(
-            spark,
-            new.select("race_id", "last_lap", "leader_id", "race_block"),
-            table_path,
-            ["race_block"],
-            dynamic=True,
-        )
+        cols = ["race_id", "last_lap", "leader_id", "race_block"]
+        if not is_table_folder(spark, table_path):
+            # The first write creates the table (and its completion marker).
+            write_path(changed.select(*cols), table_path, ["race_block"])
+            return
+        touched = changed.select("race_block").distinct()
+        current = spark.read.schema(schema).parquet(table_path).join(touched, "race_block", "left_semi")
+        new = upsert(current, changed, ["race_id"], check=False)
+        rewrite(spark, new.select(*cols), table_path, ["race_block"], dynamic=True)
 
     writer = (
         race_leaders(lap_times_stream(spark, raw_root))
