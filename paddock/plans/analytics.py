@@ -143,28 +143,28 @@ def grid_vs_finish(results: DataFrame) -> DataFrame:
 
 
 def teammate_head_to_head(results: DataFrame, races_latest: DataFrame) -> DataFrame:
-    """Per season, team and driver: comparisons with teammates in shared races.
+    """Per season and team, for each ordered pair of teammates: races driven
+    together for the team and how often the first finished ahead.
 
-    Within each race and team, cars are ordered by their finishing order; a car
-    finishing r-th of n team cars beat ``n - r`` teammates and lost to ``r - 1``.
-    This counts every teammate comparison without pairing rows.
+    An entry is a driver's best finishing order for a team in a race.  Entries
+    meet their teammates through an equi-join on (race, team): a team fields a
+    handful of cars per race, so each join key holds a few rows however large
+    the data, and the pairs are aggregated per season straight after.
     """
     df = current_results_with_races(results, races_latest).where(
         F.col("constructor_id").isNotNull() & F.col("driver_id").isNotNull()
     )
-    # One entry per car: the best finishing order if a driver appears twice.
-    cars = df.groupBy("race_year", "race_id", "constructor_id", "driver_id").agg(
+    entries = df.groupBy("race_year", "race_id", "constructor_id", "driver_id").agg(
         F.min("position_order").alias("order")
     )
-    w = Window.partitionBy("race_id", "constructor_id")
-    ranked = cars.withColumn("__cars", F.count(F.lit(1)).over(w)).withColumn(
-        "__place", F.rank().over(w.orderBy(F.col("order").asc_nulls_last()))
+    mate = entries.select(
+        "race_id", "constructor_id",
+        F.col("driver_id").alias("teammate_id"), F.col("order").alias("mate_order"),
     )
-    shared = ranked.where(F.col("__cars") > 1)
-    return shared.groupBy("race_year", "constructor_id", "driver_id").agg(
-        F.count(F.lit(1)).alias("shared_races"),
-        F.sum(F.col("__cars") - F.col("__place")).cast("bigint").alias("teammates_beaten"),
-        F.sum(F.col("__place") - 1).cast("bigint").alias("teammates_behind"),
+    pairs = entries.join(mate, ["race_id", "constructor_id"]).where(F.col("driver_id") != F.col("teammate_id"))
+    return pairs.groupBy("race_year", "constructor_id", "driver_id", "teammate_id").agg(
+        F.count(F.lit(1)).alias("races_together"),
+        F.count_if(F.col("order") < F.col("mate_order")).alias("ahead"),
     )
 
 
@@ -314,24 +314,25 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
 
 
 def team_pit_stop_ranking(pit_stops: DataFrame, results: DataFrame, races_latest: DataFrame) -> DataFrame:
-    """Per season, teams ranked by mean pit-stop time (fastest first).
+    """Per season, teams ranked by mean pit-stop time (fastest first; ties share a rank).
 
-    A stop belongs to the team the driver drove for in that race (current
-    results).  Stops are aggregated per team and season before ranking.
+    A stop belongs to each team its car drove for in that race according to the
+    current results (normally one).  Stops are aggregated per team and season
+    before the ranking window, which then sees one row per team.
     """
     stops = distinct_pit_stops(pit_stops).where(F.col("milliseconds").isNotNull())
     cars = (
         current_results_with_races(results, races_latest)
         .where(F.col("constructor_id").isNotNull())
         .select(F.col("race_id").alias("raceId"), F.col("driver_id").alias("driverId"), "constructor_id", "race_year")
-        .dropDuplicates(["raceId", "driverId"])
+        .distinct()
     )
     per_team = (
         stops.join(cars, ["raceId", "driverId"], "inner")
         .groupBy("race_year", "constructor_id")
         .agg(F.count(F.lit(1)).alias("stops"), F.avg("milliseconds").alias("avg_ms"))
     )
-    w = Window.partitionBy("race_year").orderBy(F.col("avg_ms").asc(), F.col("constructor_id").asc())
+    w = Window.partitionBy("race_year").orderBy(F.col("avg_ms").asc())
     return per_team.withColumn("rank", F.rank().over(w)).select(
         "race_year", "constructor_id", "stops", "avg_ms", "rank"
     )
@@ -365,17 +366,15 @@ def upper_names(drivers_latest: DataFrame) -> DataFrame:
     """Forename and surname of every current driver, upper-cased (full Unicode
     mapping, so 'ß' becomes 'SS')."""
     return drivers_latest.select(
-        "driverId",
+        F.col("driverId").alias("driver_id"),
         F.upper(F.col("name.forename")).alias("forename"),
         F.upper(F.col("name.surname")).alias("surname"),
     )
 
 
-def table_row_count(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows in a whole table, as a one-row report."""
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(table_name).alias("table_name"), "rows"
-    )
+def table_row_count(df: DataFrame) -> DataFrame:
+    """Rows in a whole table (repeats and nulls included), as a one-row report."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
 
 
 # --- jobs over an archive ------------------------------------------------------
@@ -465,7 +464,7 @@ def upper_names_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_row_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return table_row_count(_t(spark, root, "lap_times"), "lap_times")
+    return table_row_count(_t(spark, root, "lap_times"))
 
 
 # --- reference SQL (DuckDB, over the archived feeds as views) -------------------
@@ -581,9 +580,29 @@ SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, best_m
 FROM ms
 """
 
+TEAM_PIT_STOP_RANKING_SQL = _CURRENT_WITH_RACES + """
+, stops AS (SELECT DISTINCT raceId, driverId, stop, lap, time, duration, milliseconds FROM pit_stops),
+cars AS (SELECT DISTINCT race_id, driver_id, constructor_id, race_year FROM cr WHERE constructor_id IS NOT NULL),
+per_team AS (SELECT race_year, constructor_id, count(*) AS stops, avg(milliseconds) AS avg_ms
+             FROM stops s JOIN cars c ON s.raceId = c.race_id AND s.driverId = c.driver_id
+             WHERE milliseconds IS NOT NULL GROUP BY ALL)
+SELECT race_year, constructor_id, stops, avg_ms,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY avg_ms) AS INTEGER) AS rank
+FROM per_team
+"""
+
+TEAMMATE_HEAD_TO_HEAD_SQL = _CURRENT_WITH_RACES + """
+, e AS (SELECT race_year, race_id, constructor_id, driver_id, min(position_order) AS ord
+        FROM cr WHERE constructor_id IS NOT NULL AND driver_id IS NOT NULL GROUP BY ALL)
+SELECT a.race_year, a.constructor_id, a.driver_id, b.driver_id AS teammate_id,
+       count(*) AS races_together, count(CASE WHEN a.ord < b.ord THEN 1 END) AS ahead
+FROM e a JOIN e b ON a.race_id = b.race_id AND a.constructor_id = b.constructor_id AND a.driver_id <> b.driver_id
+GROUP BY ALL
+"""
+
 DISTINCT_LAP_TIMES_SQL = """
 SELECT DISTINCT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds, file_date
 FROM lap_times
 """
 
-LAP_ROW_COUNT_SQL = "SELECT 'lap_times' AS table_name, count(*) AS rows FROM lap_times"
+LAP_ROW_COUNT_SQL = "SELECT count(*) AS rows FROM lap_times"

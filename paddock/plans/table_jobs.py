@@ -217,23 +217,24 @@ def create_table_if_absent_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(name)
 
 
-def write_path_overwrite_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the first drop's circuits to a bare folder, then replace them with
-    the last drop's; the folder then holds only the last drop's rows."""
+def write_path_overwrite_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """A folder holding the first drop's constructors is overwritten with the
+    last drop's; no catalog entry is made.  Returns the folder read back."""
     dates = archive_dates(spark, root)
-    path = fresh_dir(spark, "circuits_path")
-    write_path(_drop(spark, root, "circuits", dates[0]), path)
-    write_path(_drop(spark, root, "circuits", dates[-1]), path)
+    path = path or fresh_dir(spark, "constructors_path")
+    write_path(_drop(spark, root, "constructors", dates[0]), path)
+    write_path(_drop(spark, root, "constructors", dates[-1]), path)
     return spark.read.parquet(path)
 
 
-def write_external_table_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the last drop's circuits to a location and register it; dropping
-    the registration keeps the files, which are read back by path."""
+def write_external_table_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the last drop's constructors to a caller-given folder and register
+    it (replacing an earlier table of that name); dropping the registration
+    keeps the files, which are read back by path."""
     db = work_database(spark)
-    name = f"{db}.circuits_external"
-    path = fresh_dir(spark, "circuits_external")
-    src = _last(spark, root, "circuits")
+    name = f"{db}.constructors_external"
+    path = path or fresh_dir(spark, "constructors_external")
+    src = _last(spark, root, "constructors")
     write_external_table(src, name, path)
     spark.sql(f"DROP TABLE {name}")
     return spark.read.schema(src.schema).parquet(path)
@@ -391,6 +392,7 @@ FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers) AND driverId
 """
 
 LAST_CIRCUITS_SQL = _last_sql("circuits")
+LAST_CONSTRUCTORS_SQL = _last_sql("constructors")
 FIRST_CIRCUITS_SQL = "SELECT * FROM circuits WHERE file_date = (SELECT min(file_date) FROM circuits)"
 
 DRIVER_HISTORY_SQL = """

@@ -47,8 +47,13 @@ def test_race_leaders_match_brute_force(spark, small_archive):
         assert got[race] == expected
 
 
-def test_teammate_comparisons_balance(spark, small_archive):
+def test_teammate_pairs_balance(spark, small_archive):
     df = analytics.teammate_head_to_head_job(spark, small_archive).toPandas()
-    # every comparison has a winner and a loser
-    assert df.teammates_beaten.sum() == df.teammates_behind.sum()
+    both = df.merge(df, left_on=["race_year", "constructor_id", "driver_id", "teammate_id"],
+                    right_on=["race_year", "constructor_id", "teammate_id", "driver_id"], suffixes=("", "_other"))
+    # every pair appears in both orders with the same shared races, and no
+    # race has two winners of a comparison
+    assert len(both) == len(df)
+    assert (both.races_together == both.races_together_other).all()
+    assert (both.ahead + both.ahead_other <= both.races_together).all()
     assert isinstance(df, pd.DataFrame)
