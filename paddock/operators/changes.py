@@ -28,7 +28,6 @@ from ..functions.columns import key_text
 
 _T = "__in_target"
 _S = "__in_source"
-_COPIES = "__copies"
 
 
 class MergeConflictError(ValueError):
@@ -46,23 +45,35 @@ def _keys_not_null(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def conflicting_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source keys held by two or more source rows and present in the target.
-
-    Columns: the key columns and ``rows`` (source rows with that key).
-    """
-    repeated = (
+def repeated_source_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Non-null keys held by two or more source rows, with their row counts."""
+    return (
         source.where(_keys_not_null(keys))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") > 1)
     )
-    return repeated.join(target.select(*keys), list(keys), "left_semi")
+
+
+def conflicting_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source keys held by two or more source rows and present in the target.
+
+    Columns: the key columns and ``rows`` (source rows with that key).
+    """
+    return repeated_source_keys(source, keys).join(target.select(*keys), list(keys), "left_semi")
 
 
 def check_no_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Raise ``MergeConflictError`` when the merge would be ambiguous."""
-    sample = conflicting_keys(target, source, keys).select(key_text(keys).alias("k")).limit(5).collect()
+    """Raise ``MergeConflictError`` when the merge would be ambiguous.
+
+    The source is checked on its own first; only when it repeats a key is the
+    target consulted, so the usual case never scans the target for this.
+    """
+    repeated = repeated_source_keys(source, keys)
+    if not repeated.limit(1).collect():
+        return
+    sample = repeated.join(target.select(*keys), list(keys), "left_semi")
+    sample = sample.select(key_text(keys).alias("k")).limit(5).collect()
     if sample:
         raise MergeConflictError(keys, [r.k for r in sample])
 
@@ -76,29 +87,30 @@ def upsert(
     ``check`` first verifies that no stored key is matched by two source rows
     and raises ``MergeConflictError`` otherwise.  Output columns are the
     target's, in its order; the source must carry all of them.
+
+    The target is read twice: once whole, left-joined to the source on the
+    keys (each stored row meets at most one source row, so the join never
+    multiplies rows; a matched row takes the source's values), and once for
+    its keys alone, to find the source rows that match nothing.  A small
+    source is broadcast, so neither pass shuffles the target.
     """
     keys = list(keys)
     cols = target.columns
     if check:
         check_no_conflicts(target, source, keys)
-    src_keys = source.where(_keys_not_null(keys)).select(*keys).distinct()
-    # Stored rows whose key no source row carries (null keys included) stay.
-    kept = target.join(src_keys, keys, "left_anti")
-    # How many stored copies each matched key has: each becomes a copy of the
-    # single source row for that key.
-    copies = (
-        target.where(_keys_not_null(keys))
-        .join(src_keys, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias(_COPIES))
+    values = [c for c in cols if c not in keys]
+    src = source.where(_keys_not_null(keys)).select(
+        *keys, *[F.col(c).alias(f"__s_{c}") for c in values], F.lit(True).alias(_S)
     )
-    replaced = (
-        source.join(copies, keys, "left")
-        .withColumn(_COPIES, F.coalesce(F.col(_COPIES), F.lit(1)))
-        .withColumn(_COPIES, F.explode(F.array_repeat(F.lit(True), F.col(_COPIES).cast("int"))))
-        .select(*cols)
+    updated = target.join(src, keys, "left").select(
+        *[
+            F.col(c) if c in keys else F.when(F.col(_S), F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c)
+            for c in cols
+        ]
     )
-    return kept.select(*cols).unionByName(replaced)
+    stored_keys = target.where(_keys_not_null(keys)).select(*keys)
+    inserted = source.join(stored_keys, keys, "left_anti").select(*cols)
+    return updated.unionByName(inserted)
 
 
 def merge(
