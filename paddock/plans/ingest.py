@@ -22,6 +22,9 @@ redone from the unchanged table.
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import time
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -32,7 +35,7 @@ from pyspark.sql.types import StructType
 from ..functions.columns import full_name, race_timestamp, rename_columns, with_lineage
 from ..operators.changes import upsert
 from ..operators.sinks import copy_stage, is_table_folder, remove_stage, stage, write_path
-from ..session import path_exists
+from ..session import read_small_files, write_small_file
 from ..sources.feeds import FEED_ORDER, LINEAGE_COLUMNS, PROCESSED_COLUMNS, feed, raw_schema
 from ..sources.raw import drop_dates, read_drop
 
@@ -76,8 +79,17 @@ def shape(
     return df
 
 
+_STORED: dict[str, StructType] = {}
+
+
 def stored_schema(spark: SparkSession, feed_name: str) -> StructType:
     """Schema of a processed table as stored: partition column last."""
+    if feed_name not in _STORED:
+        _STORED[feed_name] = _stored_schema(spark, feed_name)
+    return _STORED[feed_name]
+
+
+def _stored_schema(spark: SparkSession, feed_name: str) -> StructType:
     f = feed(feed_name)
     empty = spark.createDataFrame([], raw_schema(feed_name))
     s = shape(feed_name, empty, "", "").schema
@@ -233,16 +245,48 @@ def load_drop(
 JOURNAL_SCHEMA = "file_date STRING, feed STRING, status STRING, staged STRING, recorded_at TIMESTAMP"
 
 
+@dataclass
+class JournalEntry:
+    file_date: str
+    feed: str
+    status: str
+    staged: str | None
+    recorded_at: _dt.datetime
+
+
+def journal_entries(spark: SparkSession, layers: Layers) -> list[JournalEntry]:
+    """The load journal, oldest entry first.
+
+    Each entry is one small JSON file named by its creation time: a few per
+    drop and feed, so the whole journal is read on the driver without a job.
+    """
+    entries = []
+    for _name, text in read_small_files(spark, layers.journal):
+        d = json.loads(text)
+        entries.append(
+            JournalEntry(d["file_date"], d["feed"], d["status"], d.get("staged"),
+                         _dt.datetime.fromisoformat(d["recorded_at"]))
+        )
+    return entries
+
+
 def read_journal(spark: SparkSession, layers: Layers) -> DataFrame:
-    if not path_exists(spark, layers.journal):
-        return spark.createDataFrame([], JOURNAL_SCHEMA)
-    return spark.read.schema(JOURNAL_SCHEMA).parquet(layers.journal)
+    rows = [(e.file_date, e.feed, e.status, e.staged, e.recorded_at) for e in journal_entries(spark, layers)]
+    return spark.createDataFrame(rows, JOURNAL_SCHEMA)
+
+
+def latest_entries(spark: SparkSession, layers: Layers) -> dict[tuple[str, str], JournalEntry]:
+    """The latest journal entry per (drop, feed)."""
+    return {(e.file_date, e.feed): e for e in journal_entries(spark, layers)}
 
 
 def _record(spark: SparkSession, layers: Layers, rows: list[tuple]) -> None:
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    df = spark.createDataFrame([r + (now,) for r in rows], JOURNAL_SCHEMA).coalesce(1)
-    df.write.mode("append").parquet(layers.journal)
+    for file_date, feed_name, status, staged in rows:
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        body = {"file_date": file_date, "feed": feed_name, "status": status, "staged": staged,
+                "recorded_at": now.isoformat()}
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
+        write_small_file(spark, f"{layers.journal}/{name}", json.dumps(body))
 
 
 def load_all_drops(
@@ -265,12 +309,7 @@ def load_all_drops(
     Returns one row per feed: ``feed, rows_stored, last_file_date``.
     """
     step = checkpoint or (lambda name: None)
-    journal = read_journal(spark, layers)
-    # The journal holds a few rows per drop and feed; its latest state per
-    # (drop, feed) is small enough to keep on the driver.
-    last = {}
-    for r in journal.orderBy("recorded_at").collect():
-        last[(r.file_date, r.feed)] = r
+    last = latest_entries(spark, layers)
     made_here: set[str] = set()
     for d in sorted(dates):
         source = source_for(d)

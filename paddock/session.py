@@ -79,3 +79,36 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file in one call (fails if it exists); used for journal
+    entries, which must not need a Spark job each."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_files(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """(name, text) of every file directly under a folder, by name."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for st in sorted(fs.listStatus(p), key=lambda s: str(s.getPath().getName())):
+        if st.isDirectory():
+            continue
+        name = str(st.getPath().getName())
+        if name.startswith((".", "_")):
+            continue
+        stream = fs.open(st.getPath())
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        out.append((name, str(text)))
+    return out

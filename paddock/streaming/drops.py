@@ -26,7 +26,7 @@ from ..plans.ingest import (
     _record,
     commit_load,
     prepare_load,
-    read_journal,
+    latest_entries,
 )
 from ..operators.sinks import is_table_folder, remove_stage
 from ..sources.feeds import feed
@@ -52,7 +52,7 @@ def apply_drop_batch(spark: SparkSession, layers: Layers, batch: DataFrame, data
     try:
         # Only the drop dates of the batch reach the driver.
         dates = sorted(r[0] for r in batch.select("file_date").distinct().collect())
-        journal = {(r.file_date, r.feed): r for r in read_journal(spark, layers).orderBy("recorded_at").collect()}
+        journal = latest_entries(spark, layers)
         for d in dates:
             prev = journal.get((d, "results"))
             if prev is not None and prev.status == "done":
