@@ -12,8 +12,9 @@ writes it.  The semantics follow SQL MERGE:
 * a null in the source overwrites the stored value;
 * every assignment and the predicate of an update see the old row.
 
-Joins are on the key columns only, so when the source (one drop) is small
-Spark's adaptive planner broadcasts its keys and the target is not shuffled.
+Joins are on the key columns only and always build on the source's side, so
+when the source (one drop) is small Spark's adaptive planner broadcasts it and
+the target is only scanned, never shuffled.
 """
 
 from __future__ import annotations
@@ -108,8 +109,12 @@ def upsert(
             for c in cols
         ]
     )
-    stored_keys = target.where(_keys_not_null(keys)).select(*keys)
-    inserted = source.join(stored_keys, keys, "left_anti").select(*cols)
+    # Stored keys the source carries: the target's keys semi-joined to the
+    # source's (the small side is the one built), so the anti-join that finds
+    # new rows only ever holds keys of the drop.
+    src_keys = src.select(*keys).distinct()
+    matched = target.select(*keys).join(src_keys, keys, "left_semi").distinct()
+    inserted = source.join(matched, keys, "left_anti").select(*cols)
     return updated.unionByName(inserted)
 
 
