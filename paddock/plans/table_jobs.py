@@ -249,12 +249,18 @@ def driver_versions(spark: SparkSession, root: str) -> list[tuple]:
     """Version 0 is the empty table, committed the day before the first drop;
     version v replaces it with the v-th drop's rows, committed on that date."""
     dates = archive_dates(spark, root)
-    first = _dt.datetime.fromisoformat(dates[0])
+    first = _utc_midnight(dates[0])
     rows = [(0, first - _dt.timedelta(days=1), "CREATE TABLE")]
-    rows += [(i, _dt.datetime.fromisoformat(d), "REPLACE TABLE") for i, d in enumerate(dates, start=1)]
+    rows += [(i, _utc_midnight(d), "REPLACE TABLE") for i, d in enumerate(dates, start=1)]
     return rows
 
 
+def _utc_midnight(day: str) -> _dt.datetime:
+    """Midnight UTC of a 'yyyy-MM-dd' day, as an aware datetime (so it names the
+    same instant whatever the session or machine time zone is)."""
+    return _dt.datetime.fromisoformat(day).replace(tzinfo=_dt.timezone.utc)
+
+
 def driver_history(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """History and versions of the drivers table, recorded drop by drop.
 
@@ -269,7 +275,8 @@ def driver_history(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
         schema = hist.schema
         path = None
         for version, committed, _op in versions[1:]:
-            snapshot = drivers.where(F.col("file_date") == F.lit(committed.date().isoformat())).drop("file_date")
+            day = committed.astimezone(_dt.timezone.utc).date().isoformat()
+            snapshot = drivers.where(F.col("file_date") == F.lit(day)).drop("file_date")
             hist = H.record_version(hist, snapshot, ["driverId"], version)
             path = fresh_dir(spark, "driver_history")
             write_path(hist, path)
@@ -301,7 +308,7 @@ def as_of_timestamp_job(spark: SparkSession, root: str, ts: _dt.datetime | None
     hist, versions = driver_history(spark, root)
     if ts is None:
         third = archive_dates(spark, root)[2]
-        ts = _dt.datetime.fromisoformat(third) + _dt.timedelta(days=1, hours=12)
+        ts = _utc_midnight(third) + _dt.timedelta(days=1, hours=12)
     return H.as_of_timestamp(hist, versions, ts)
 
 
@@ -312,7 +319,7 @@ def history_expire_job(
     the kept history and the marked versions are written back."""
     hist, versions = driver_history(spark, root)
     if now is None:
-        now = _dt.datetime.fromisoformat(archive_dates(spark, root)[-1]) + _dt.timedelta(days=1)
+        now = _utc_midnight(archive_dates(spark, root)[-1]) + _dt.timedelta(days=1)
     kept, marked = H.expire(hist, versions, now, retention_hours)
     out = fresh_dir(spark, "driver_history_expired")
     write_path(kept, f"{out}/history")

@@ -18,6 +18,8 @@ def _write(path, text):
 
 
 def _drop(root, date, races, results, qualifying, drivers=None):
+    # Made-up feed rows for the test, with deliberately malformed values
+    # (a '14h00' start time, a 'dd/MM/yyyy' birth date, missing name parts).
     d = os.path.join(root, date)
     _write(f"{d}/circuits.csv", 'circuitId,circuitRef,name,location,country,lat,lng,alt,url\n'
            '1,"a","Alpha Ring ","Zürich","CH",47.1,8.5,,"u"\n2,"b","Beta","Kraków","PL",50.0,19.9,200,"u"\n')
