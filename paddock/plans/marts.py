@@ -71,10 +71,26 @@ def race_results(
 
 
 def _season_rank(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("race_year").orderBy(
-        F.col("total_points").desc_nulls_last(), F.col("wins").desc()
+    """``rank()`` within each season by points (nulls last), then wins.
+
+    A group's rank is 1 + the number of groups of its season with a better
+    (points, wins) score, so it is computed over the season's distinct scores
+    rather than its groups: the window partition of even the busiest season
+    holds at most one row per distinct score, and each group then joins to its
+    score's rank (a small table, broadcast).
+    """
+    score = ["race_year", "total_points", "wins"]
+    levels = df.groupBy(*score).agg(F.count(F.lit(1)).alias("__n"))
+    w = (
+        Window.partitionBy("race_year")
+        .orderBy(F.col("total_points").desc_nulls_last(), F.col("wins").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return df.withColumn("rank", F.rank().over(w))
+    levels = levels.withColumn(
+        "rank", (F.coalesce(F.sum("__n").over(w), F.lit(0)) + 1).cast("int")
+    ).select(*[F.col(c).alias(f"__{c}") for c in score], "rank")
+    cond = [df[c].eqNullSafe(levels[f"__{c}"]) for c in score]
+    return df.join(levels, cond, "inner").drop(*[f"__{c}" for c in score])
 
 
 def standings(race_results_df: DataFrame, by: tuple[str, ...]) -> DataFrame:

@@ -16,14 +16,19 @@ WORK_SUBDIR = "paddock"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with
+    ``setCheckpointDir``).  When neither is set, a folder inside the session's
+    warehouse directory, which a cluster keeps on shared storage."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder that every executor can reach"
+            )
+        root = warehouse.rstrip("/") + "/_paddock_work"
     return root.rstrip("/")
 
 
