@@ -57,3 +57,24 @@ def test_teammate_pairs_balance(spark, small_archive):
     assert (both.races_together == both.races_together_other).all()
     assert (both.ahead + both.ahead_other <= both.races_together).all()
     assert isinstance(df, pd.DataFrame)
+
+
+def test_upper_names_match_python_upper(spark, small_archive):
+    got = {r.driver_id: (r.forename, r.surname) for r in analytics.upper_names_job(spark, small_archive).collect()}
+    drivers = latest_drop(spark, small_archive, "drivers").collect()
+    assert len(got) == len(drivers)
+    for d in drivers:
+        name = d["name"]
+        fore = name.forename.upper() if name is not None and name.forename is not None else None
+        sur = name.surname.upper() if name is not None and name.surname is not None else None
+        assert got[d.driverId] == (fore, sur)
+
+
+def test_upsert_builds_on_the_drop_side(spark, small_archive):
+    from paddock.operators.changes import upsert
+
+    laps = read_archive(spark, small_archive, "lap_times").drop("file_date")
+    drop = laps.limit(10)
+    plan = upsert(laps, drop, ["raceId", "driverId", "lap"], check=False)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    assert plan.count("BuildRight") >= 3
