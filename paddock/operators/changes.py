@@ -19,7 +19,7 @@ the target is only scanned, never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -195,13 +195,3 @@ def recode(df: DataFrame, column: str, branches: Sequence[tuple[Column, Column]]
 def delete_where(df: DataFrame, where: Column) -> DataFrame:
     """DELETE: drop rows where the predicate is true; unknown (null) keeps the row."""
     return df.where(~F.coalesce(where, F.lit(False)))
-
-
-def snapshot_upsert(older: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert of a newer snapshot into an older one; keys must be unique in ``newer``."""
-    return upsert(older, newer, keys, check=True)
-
-
-def apply_steps(df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
-    """Apply a sequence of table changes in order."""
-    return reduce(lambda acc, step: step(acc), steps, df)

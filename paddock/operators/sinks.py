@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..session import _fs, fresh_dir
+from ..session import file_system, fresh_dir
 
 
 def _partitioned_writer(df: DataFrame, partition_by: Sequence[str] | None):
@@ -78,7 +78,7 @@ def copy_stage(
 
 def remove_stage(spark: SparkSession, staged: str) -> None:
     """Delete a staging folder made by ``stage`` in this run."""
-    fs, p = _fs(spark, staged)
+    fs, p = file_system(spark, staged)
     fs.delete(p, True)
 
 
@@ -102,10 +102,8 @@ def is_table_folder(spark: SparkSession, path: str) -> bool:
     The marker is the ``_SUCCESS`` file of the write that created the table;
     later dynamic partition overwrites leave it in place (they do not write
     their own at the table root)."""
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p)) and bool(
-        fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS"))
-    )
+    fs, p = file_system(spark, path.rstrip("/") + "/_SUCCESS")
+    return bool(fs.exists(p))
 
 
 # --- catalog tables -------------------------------------------------------

@@ -37,7 +37,8 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{WORK_SUBDIR}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -45,13 +46,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder (empty when it is absent)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
@@ -59,7 +60,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def file_stamps(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
     """Every data file under a folder, recursively: relative path -> (size, mtime)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     out: dict[str, tuple[int, int]] = {}
     if not fs.exists(p):
         return out
@@ -74,22 +75,22 @@ def file_stamps(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a file or folder within one file system; the parent of ``dst`` is created."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
+    fs, s = file_system(spark, src)
+    _, d = file_system(spark, dst)
     fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     fs.mkdirs(p)
 
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file in one call (fails if it exists); used for journal
     entries, which must not need a Spark job each."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -99,7 +100,7 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
 
 def read_small_files(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """(name, text) of every file directly under a folder, by name."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     jvm = spark.sparkContext._jvm

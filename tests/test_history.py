@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from paddock.operators import history as H
 from paddock.plans.table_jobs import TYPED_DRIVERS, driver_merge_batches

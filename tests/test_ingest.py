@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from paddock.operators.changes import MergeConflictError
 from paddock.plans import ingest
