@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from paddock.operators import history as H
 from paddock.plans.table_jobs import TYPED_DRIVERS, driver_merge_batches
@@ -71,3 +73,17 @@ def test_three_overlapping_driver_batches(spark):
     assert out[7].updatedDate == dt.date(2026, 4, 14) and out[3].updatedDate == dt.date(2026, 4, 15)
     assert out[3].createdDate == dt.date(2026, 4, 13) and out[18].createdDate == dt.date(2026, 4, 15)
     assert out[12].updatedDate is None and out[12].createdDate == dt.date(2026, 4, 14)
+
+
+_SNAPSHOT = st.dictionaries(st.integers(1, 5), st.one_of(st.none(), st.sampled_from("abc")), max_size=5)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(_SNAPSHOT, min_size=1, max_size=4))
+def test_every_recorded_version_reads_back(spark, snapshots):
+    hist = _history(spark, [sorted(s.items()) for s in snapshots])
+    versions = _versions(spark, len(snapshots))
+    for v, snap in enumerate(snapshots, start=1):
+        got = sorted((r.id, r.v) for r in H.as_of_version(hist, versions, v).collect())
+        assert got == sorted(snap.items())
+    assert H.as_of_version(hist, versions, 0).count() == 0
