@@ -73,7 +73,9 @@ def check_no_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]
     repeated = repeated_source_keys(source, keys)
     if not repeated.limit(1).collect():
         return
-    sample = repeated.join(target.select(*keys), list(keys), "left_semi")
+    # The stored keys among the repeated ones: the target's keys are scanned
+    # and probed against the (small) repeated set, which is the side built.
+    sample = target.select(*keys).join(repeated.select(*keys), list(keys), "left_semi")
     sample = sample.select(key_text(keys).alias("k")).limit(5).collect()
     if sample:
         raise MergeConflictError(keys, [r.k for r in sample])

@@ -22,28 +22,37 @@ from pyspark.sql.types import StructType
 from ..session import file_system, fresh_dir
 
 
-def _partitioned_writer(df: DataFrame, partition_by: Sequence[str] | None):
+def _partitioned_writer(df: DataFrame, partition_by: Sequence[str] | None, cluster: bool = True):
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        if cluster:
+            df = df.hint("rebalance", *partition_by)
         return df.write.partitionBy(*partition_by)
     return df.write
 
 
-def write_path(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Replace whatever the folder held (all partitions), no catalog entry."""
-    _partitioned_writer(df, partition_by).mode("overwrite").option(
+def write_path(
+    df: DataFrame, path: str, partition_by: Sequence[str] | None = None, cluster: bool = True
+) -> None:
+    """Replace whatever the folder held (all partitions), no catalog entry.
+
+    ``cluster=False`` skips the rebalance when ``df`` is already laid out by
+    partition (read from a table partitioned the same way), saving a shuffle.
+    """
+    _partitioned_writer(df, partition_by, cluster).mode("overwrite").option(
         "partitionOverwriteMode", "static"
     ).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], cluster: bool = True
+) -> None:
     """Replace only the partitions present in ``df``; create the table when absent.
 
     Partitions that receive no rows keep their files untouched.
     """
     if not partition_by:
         raise ValueError("overwrite_partitions needs at least one partition column")
-    _partitioned_writer(df, partition_by).mode("overwrite").option(
+    _partitioned_writer(df, partition_by, cluster).mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).parquet(path)
 
@@ -52,10 +61,12 @@ def append_path(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     _partitioned_writer(df, partition_by).mode("append").parquet(path)
 
 
-def stage(spark: SparkSession, df: DataFrame, partition_by: Sequence[str] | None = None) -> str:
+def stage(
+    spark: SparkSession, df: DataFrame, partition_by: Sequence[str] | None = None, cluster: bool = True
+) -> str:
     """Write ``df`` to a new staging folder and return its path."""
     path = fresh_dir(spark, "stage")
-    write_path(df, path, partition_by)
+    write_path(df, path, partition_by, cluster)
     return path
 
 
@@ -68,12 +79,13 @@ def copy_stage(
     dynamic: bool = False,
 ) -> None:
     """Copy a staged table over ``target``: all of it, or (``dynamic``) only
-    the partitions the stage holds.  Safe to repeat."""
+    the partitions the stage holds.  Safe to repeat.  The staged files are
+    already laid out by partition, so they are copied without a shuffle."""
     df = spark.read.schema(schema).parquet(staged)
     if dynamic:
-        overwrite_partitions(df, target, partition_by)
+        overwrite_partitions(df, target, partition_by, cluster=False)
     else:
-        write_path(df, target, partition_by)
+        write_path(df, target, partition_by, cluster=False)
 
 
 def remove_stage(spark: SparkSession, staged: str) -> None:

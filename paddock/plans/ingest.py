@@ -171,7 +171,10 @@ def prepare_load(
         _in_partitions(f.partition_column, touched)
     )
     new = upsert(target, shaped, f.keys, check=True).select(*schema.fieldNames())
-    return PlannedLoad(feed_name, file_date, True, staged=stage(spark, new, [f.partition_column]))
+    # Stored rows arrive laid out by partition and the drop's rows are few, so
+    # the new partitions are written without a rebalancing shuffle.
+    staged = stage(spark, new, [f.partition_column], cluster=False)
+    return PlannedLoad(feed_name, file_date, True, staged=staged)
 
 
 def commit_load(spark: SparkSession, layers: Layers, load: PlannedLoad) -> None:
