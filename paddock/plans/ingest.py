@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.columns import full_name, race_timestamp, rename_columns, with_lineage
-from ..operators.changes import upsert
+from ..operators.changes import MergeConflictError, upsert
 from ..operators.sinks import copy_stage, is_table_folder, remove_stage, stage, write_path
 from ..session import read_small_files, write_small_file
 from ..sources.feeds import FEED_ORDER, LINEAGE_COLUMNS, PROCESSED_COLUMNS, feed, raw_schema
@@ -196,14 +196,27 @@ def load_feed(
     file_date: str,
     data_source: str = "feed",
     now=None,
+    skip_conflicts: bool = False,
 ) -> dict:
     """Load one feed of one drop (overwrite a dimension, upsert a fact) and
-    report the rows read from the drop and stored in the table afterwards."""
-    load = prepare_load(spark, layers, feed_name, raw, file_date, data_source, now)
-    commit_load(spark, layers, load)
-    if load.staged:
-        remove_stage(spark, load.staged)
+    report the rows read from the drop and stored in the table afterwards.
+
+    With ``skip_conflicts``, a drop whose upsert would match one stored row
+    twice is not loaded (the table stays as it was) and the report carries
+    ``failed=True``; otherwise ``MergeConflictError`` is raised.
+    """
+    try:
+        load = prepare_load(spark, layers, feed_name, raw, file_date, data_source, now)
+    except MergeConflictError:
+        if not skip_conflicts:
+            raise
+        load = None
+    if load is not None:
+        commit_load(spark, layers, load)
+        if load.staged:
+            remove_stage(spark, load.staged)
     return {
+        "failed": load is None,
         "feed": feed_name,
         "file_date": file_date,
         "rows_read": raw.count(),
@@ -236,8 +249,16 @@ def load_drop(
     feeds: Iterable[str] = FEED_ORDER,
     now=None,
 ) -> DataFrame:
-    """Load every feed of one drop; returns one report row per feed."""
-    rows = [load_feed(spark, layers, f, source(f), file_date, data_source, now) for f in feeds]
+    """Load every feed of one drop; returns one report row per feed.
+
+    A feed whose upsert would be ambiguous (two drop rows for one stored key)
+    is left unchanged and the other feeds still load; its report row shows
+    the table as it stayed.
+    """
+    rows = [
+        load_feed(spark, layers, f, source(f), file_date, data_source, now, skip_conflicts=True)
+        for f in feeds
+    ]
     return spark.createDataFrame(
         [(r["feed"], r["file_date"], r["rows_read"], r["rows_stored"]) for r in rows], REPORT_SCHEMA
     )
@@ -306,8 +327,10 @@ def load_all_drops(
     staging folder) and then ``done`` (copied over the table).  On a restart,
     ``done`` loads are skipped, a ``staged`` load is finished by copying its
     stage again, and any other load is computed afresh from its table, which is
-    unchanged.  ``checkpoint`` is called with a step name between steps (used to
-    stop the job at a chosen point).
+    unchanged.  A load whose upsert would match one stored row with two drop
+    rows is recorded as ``failed`` and skipped, leaving its table unchanged.
+    ``checkpoint`` is called with a step name between steps (used to stop the
+    job at a chosen point).
 
     Returns one row per feed: ``feed, rows_stored, last_file_date``.
     """
@@ -318,13 +341,20 @@ def load_all_drops(
         source = source_for(d)
         for f in FEED_ORDER:
             prev = last.get((d, f))
-            if prev is not None and prev.status == "done":
+            if prev is not None and prev.status in ("done", "failed"):
                 continue
             if prev is not None and prev.status == "staged" and is_table_folder(spark, prev.staged):
                 load = PlannedLoad(f, d, True, staged=prev.staged)
             else:
                 step(f"prepare {d} {f}")
-                load = prepare_load(spark, layers, f, source(f), d, data_source)
+                try:
+                    load = prepare_load(spark, layers, f, source(f), d, data_source)
+                except MergeConflictError as exc:
+                    # The drop cannot be upserted; the table stays as it was
+                    # and later drops still load.  Recorded, so a rerun does
+                    # not try it again.
+                    _record(spark, layers, [(d, f, "failed", str(exc)[:500])])
+                    continue
                 if load.staged:
                     made_here.add(load.staged)
                     _record(spark, layers, [(d, f, "staged", load.staged)])

@@ -28,6 +28,7 @@ from ..plans.ingest import (
     prepare_load,
     latest_entries,
 )
+from ..operators.changes import MergeConflictError
 from ..operators.sinks import is_table_folder, remove_stage
 from ..sources.feeds import feed
 
@@ -55,14 +56,18 @@ def apply_drop_batch(spark: SparkSession, layers: Layers, batch: DataFrame, data
         journal = latest_entries(spark, layers)
         for d in dates:
             prev = journal.get((d, "results"))
-            if prev is not None and prev.status == "done":
+            if prev is not None and prev.status in ("done", "failed"):
                 continue
             made_here = False
             if prev is not None and prev.status == "staged" and is_table_folder(spark, prev.staged):
                 load = PlannedLoad("results", d, True, staged=prev.staged)
             else:
                 rows = batch.where(F.col("file_date") == d).drop("file_date")
-                load = prepare_load(spark, layers, "results", rows, d, data_source)
+                try:
+                    load = prepare_load(spark, layers, "results", rows, d, data_source)
+                except MergeConflictError as exc:
+                    _record(spark, layers, [(d, "results", "failed", str(exc)[:500])])
+                    continue
                 made_here = load.staged is not None
                 if load.staged:
                     _record(spark, layers, [(d, "results", "staged", load.staged)])

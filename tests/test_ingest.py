@@ -135,3 +135,24 @@ def test_resume_after_a_stop_matches_one_run(spark, two_drops, stop_at):
     # a further run changes nothing
     ingest.load_raw_drops(spark, resumed, two_drops)
     assert table(resumed, "results") == table(whole, "results")
+
+
+def test_a_conflicting_drop_is_skipped_and_later_drops_load(spark, two_drops):
+    # Made-up third and fourth drops: the third repeats a stored result key.
+    _drop(two_drops, "2026-01-15",
+          "1,2020,1,1,\"GP\",2020-03-01,13:10:00,u\n",
+          [_result(1, 1, 1.0), _result(1, 1, 2.0)],
+          [{"qualifyId": 2, "raceId": 1, "driverId": 1, "constructorId": 1, "position": 1}])
+    _drop(two_drops, "2026-01-22",
+          "1,2020,1,1,\"GP\",2020-03-01,13:10:00,u\n",
+          [_result(1, 1, 7.0)],
+          [{"qualifyId": 2, "raceId": 1, "driverId": 1, "constructorId": 1, "position": 3}])
+    layers = ingest.Layers(fresh_dir(spark, "layers"))
+    summary = {r.feed: r.last_file_date for r in ingest.load_raw_drops(spark, layers, two_drops).collect()}
+    assert summary["results"] == "2026-01-22" and summary["qualifying"] == "2026-01-22"
+    failed = [e for e in ingest.journal_entries(spark, layers) if e.status == "failed"]
+    assert [(e.file_date, e.feed) for e in failed] == [("2026-01-15", "results")]
+    points = {r.result_id: r.points for r in ingest.read_processed(spark, layers, "results").collect()}
+    assert points[1] == 7.0
+    quali = {r.qualify_id: r.position for r in ingest.read_processed(spark, layers, "qualifying").collect()}
+    assert quali[2] == 3
