@@ -4,12 +4,13 @@ All of these read the archived feeds (every drop's rows, tagged ``file_date``)
 and are plain DataFrame plans: decomposable aggregates (``min``, ``max_by``,
 ``count_if``, ``percentile_approx``, ``approx_count_distinct``) run partially on
 the map side, so a hot key such as a driver racing in every race never gathers
-its rows in one task; windows are only used over small, bounded partitions (one
-race, one result id, one driver-season after aggregation).
+its rows in one task.  "Latest row per key" and "best per race" are partial
+aggregates joined back rather than windows over the key, and windows only run
+over already-aggregated rows (a driver's races in a season, a season's teams).
 
 Lap and pit-stop rows may be repeated; rows equal in their key are equal in all
 columns, so de-duplication is only done where a count or a mean would see the
-repeats, and it reuses the partitioning the following aggregation needs.
+repeats, and its partial aggregation merges copies before any shuffle.
 """
 
 from __future__ import annotations
@@ -30,18 +31,25 @@ RESULT_COLUMNS = (
 # --- current versions -------------------------------------------------------
 
 
+def latest_rows(df: DataFrame, key: str) -> DataFrame:
+    """Rows of each key's latest drop.
+
+    The latest drop per key is a partial aggregate and is joined back on the
+    key, so even a key whose copies make up a large share of the rows is
+    reduced map-side instead of being gathered into one window partition.
+    """
+    latest = df.groupBy(key).agg(F.max("file_date").alias("__latest"))
+    return df.join(latest, [key]).where(F.col("file_date") == F.col("__latest")).drop("__latest")
+
+
 def results_current(results: DataFrame) -> DataFrame:
     """Each result as last delivered: the rows of its latest drop, exact repeats once.
 
-    Differing rows of that drop are all kept.  One shuffle by ``resultId``: the
-    window and the de-duplication both reuse it.
+    Differing rows of that drop are all kept.  Repeats are collapsed by a
+    distinct whose partial aggregation merges copies before the shuffle.
     """
-    w = Window.partitionBy("resultId")
-    latest = results.withColumn("__latest", F.max("file_date").over(w)).where(
-        F.col("file_date") == F.col("__latest")
-    )
     cols = [F.col(c).alias(snake_case(c)) for c in RESULT_COLUMNS] + [F.col("file_date")]
-    return latest.select(*cols).distinct()
+    return latest_rows(results, "resultId").select(*cols).distinct()
 
 
 def race_calendar(races_latest: DataFrame) -> DataFrame:
@@ -198,11 +206,10 @@ LAP_COLUMNS = ("raceId", "driverId", "lap", "position", "time", "milliseconds",
 
 
 def dedupe_lap_times(lap_times: DataFrame) -> DataFrame:
-    """Each lap row once.  Rows are clustered by car and race (a bounded group,
-    whatever a driver's share of all laps) and de-duplicated within it."""
+    """Each lap row once.  Copies merge in the map-side partial aggregation of
+    the distinct, so a much-repeated row never lands whole in one task."""
     return (
         lap_times.select(*LAP_COLUMNS)
-        .repartition("raceId", "driverId")
         .distinct()
         .select(
             F.col("raceId").alias("race_id"),
@@ -236,16 +243,15 @@ def position_changes(lap_times: DataFrame) -> DataFrame:
 def clean_lap_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Mean and sample deviation of clean laps per car and race.
 
-    A clean lap is after lap 1, timed, and not a lap with a pit stop.  Laps are
-    partitioned once by car and race; the repeat removal and the aggregation
-    both reuse that partitioning.
+    A clean lap is after lap 1, timed, and not a lap with a pit stop.  Repeated
+    laps are removed by key with map-side partial aggregation, so copies of one
+    lap never travel together to one task.
     """
     pits = pit_stops.where(F.col("lap").isNotNull()).select("raceId", "driverId", "lap").distinct()
     laps = (
         lap_times.where((F.col("lap") > 1) & F.col("milliseconds").isNotNull())
         .select("raceId", "driverId", "lap", "milliseconds")
         .join(pits, ["raceId", "driverId", "lap"], "left_anti")
-        .repartition("raceId", "driverId")
         .dropDuplicates(["raceId", "driverId", "lap"])
     )
     return laps.groupBy("raceId", "driverId").agg(
@@ -273,7 +279,6 @@ def lap_time_quantiles(
     laps = (
         lap_times.where(F.col("milliseconds").isNotNull())
         .select("raceId", "driverId", "lap", "milliseconds")
-        .repartition("raceId")
         .dropDuplicates(["raceId", "driverId", "lap"])
     )
     cal = races_latest.select("raceId", F.col("circuitId").alias("circuit_id"))
@@ -294,7 +299,8 @@ PIT_COLUMNS = ("raceId", "driverId", "stop", "lap", "time", "duration", "millise
 
 
 def distinct_pit_stops(pit_stops: DataFrame) -> DataFrame:
-    return pit_stops.select(*PIT_COLUMNS).repartition("raceId", "driverId").distinct()
+    """Each pit stop once; copies merge in the map-side partial aggregation."""
+    return pit_stops.select(*PIT_COLUMNS).distinct()
 
 
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
@@ -343,22 +349,17 @@ def qualifying_gaps(qualifying: DataFrame) -> DataFrame:
 
     Each qualifyId keeps the rows of its latest drop, exact repeats once.
     """
-    w = Window.partitionBy("qualifyId")
     cols = ("qualifyId", "raceId", "driverId", "constructorId", "number", "position", "q1", "q2", "q3")
-    current = (
-        qualifying.withColumn("__latest", F.max("file_date").over(w))
-        .where(F.col("file_date") == F.col("__latest"))
-        .select(*cols)
-        .distinct()
-    )
+    current = latest_rows(qualifying, "qualifyId").select(*cols).distinct()
     best = current.withColumn("best_ms", F.least(lap_ms("q1"), lap_ms("q2"), lap_ms("q3")))
-    pole = Window.partitionBy("raceId")
-    return best.select(
+    # Pole per race as a partial aggregate joined back (null race ids too).
+    pole = best.groupBy(F.col("raceId").alias("__race")).agg(F.min("best_ms").alias("__pole"))
+    return best.join(pole, F.col("raceId").eqNullSafe(F.col("__race"))).select(
         F.col("qualifyId").alias("qualify_id"),
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         "best_ms",
-        (F.col("best_ms") - F.min("best_ms").over(pole)).alias("gap_ms"),
+        (F.col("best_ms") - F.col("__pole")).alias("gap_ms"),
     )
 
 

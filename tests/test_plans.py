@@ -27,3 +27,4 @@ def test_filters_and_columns_reach_the_scan(spark, small_archive):
 def test_position_changes_needs_one_shuffle(spark, small_archive):
     plan = _plan(analytics.position_changes_job(spark, small_archive))
     assert plan.count("Exchange hashpartitioning") == 1
+    assert "HashAggregate(keys=[raceId#" in plan or "partial_max" in plan
