@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.columns import full_name, race_timestamp, rename_columns, with_lineage
-from ..operators.changes import MergeConflictError, upsert
+from ..operators.changes import MergeConflictError, check_no_conflicts, upsert
 from ..operators.sinks import copy_stage, is_table_folder, remove_stage, stage, write_path
 from ..session import read_small_files, write_small_file
 from ..sources.feeds import FEED_ORDER, LINEAGE_COLUMNS, PROCESSED_COLUMNS, feed, raw_schema
@@ -126,6 +126,26 @@ def _in_partitions(column: str, values: list) -> Column:
     return cond
 
 
+def _drop_profile(shaped: DataFrame, partition_column: str, keys) -> tuple[list, bool]:
+    """Partition values a drop touches, and whether any non-null key repeats.
+
+    The partition column is a function of the keys, so counting rows per
+    (partition, key) and then taking the largest count per partition answers
+    both in one job; the result has one row per touched partition.
+    """
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    per_key = shaped.groupBy(partition_column, *keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.first(not_null).alias("__keyed")
+    )
+    per_part = per_key.groupBy(partition_column).agg(
+        F.max(F.when(F.col("__keyed"), F.col("__n"))).alias("__most")
+    )
+    rows = per_part.collect()
+    return [r[0] for r in rows], any((r[1] or 0) > 1 for r in rows)
+
+
 @dataclass
 class PlannedLoad:
     """A feed load ready to be written.
@@ -165,12 +185,15 @@ def prepare_load(
     path = layers.processed(feed_name)
     if f.kind == "dimension" or not is_table_folder(spark, path):
         return PlannedLoad(feed_name, file_date, False, direct=shaped.select(*schema.fieldNames()))
-    # Only partition values reach the driver: the blocks the drop touches.
-    touched = [r[0] for r in shaped.select(f.partition_column).distinct().collect()]
+    # One pass over the drop finds the partitions it touches and whether it
+    # repeats a key; only partition values and a flag reach the driver.
+    touched, repeats = _drop_profile(shaped, f.partition_column, f.keys)
     target = read_processed_stored(spark, layers, feed_name).where(
         _in_partitions(f.partition_column, touched)
     )
-    new = upsert(target, shaped, f.keys, check=True).select(*schema.fieldNames())
+    if repeats:
+        check_no_conflicts(target, shaped, f.keys)
+    new = upsert(target, shaped, f.keys, check=False).select(*schema.fieldNames())
     # Stored rows arrive laid out by partition and the drop's rows are few, so
     # the new partitions are written without a rebalancing shuffle.
     staged = stage(spark, new, [f.partition_column], cluster=False)
