@@ -343,9 +343,13 @@ def load_all_drops(
     source_for: Callable[[str], DrainSource],
     data_source: str = "feed",
     checkpoint: Callable[[str], None] | None = None,
+    feeds: Iterable[str] = FEED_ORDER,
 ) -> DataFrame:
     """Load every pending (drop, feed) in date order, resuming after a stop.
 
+    ``feeds`` limits the load to some feeds (in their load order); a later call
+    with more feeds loads only what is still missing.
+
     The journal records a load as ``staged`` (its new content is complete in a
     staging folder) and then ``done`` (copied over the table).  On a restart,
     ``done`` loads are skipped, a ``staged`` load is finished by copying its
@@ -359,10 +363,11 @@ def load_all_drops(
     """
     step = checkpoint or (lambda name: None)
     last = latest_entries(spark, layers)
+    wanted = set(feeds)
     made_here: set[str] = set()
     for d in sorted(dates):
         source = source_for(d)
-        for f in FEED_ORDER:
+        for f in [x for x in FEED_ORDER if x in wanted]:
             prev = last.get((d, f))
             if prev is not None and prev.status in ("done", "failed"):
                 continue
@@ -421,7 +426,12 @@ def load_raw_drops(
 
 
 def load_archive(
-    spark: SparkSession, layers: Layers, archive_root: str, data_source: str = "feed", checkpoint=None
+    spark: SparkSession,
+    layers: Layers,
+    archive_root: str,
+    data_source: str = "feed",
+    checkpoint=None,
+    feeds: Iterable[str] = FEED_ORDER,
 ) -> DataFrame:
     """Load every drop held in a feed archive, in date order, resuming after a stop."""
     from ..sources.archive import archive_dates
@@ -433,6 +443,7 @@ def load_archive(
         lambda d: archive_drop_source(spark, archive_root, d),
         data_source,
         checkpoint,
+        feeds,
     )
 
 

@@ -15,6 +15,7 @@ from ..operators.sinks import overwrite_partitions, register_location, schema_dd
 from ..session import fresh_dir
 from ..sources.archive import archive_dates, archive_drop
 from . import marts
+from ..sources.feeds import FEED_ORDER
 from .ingest import (
     Layers,
     archive_drop_source,
@@ -30,15 +31,20 @@ _LAYERS: dict[tuple[str, str], Layers] = {}
 DATA_SOURCE = "feed"
 
 
-def processed_layer(spark: SparkSession, archive_root: str) -> Layers:
-    """The processed layer after loading every drop of the archive (memoised
-    per Spark application and archive)."""
+# The feeds the marts read; laps, pit stops and qualifying are not needed.
+MART_FEEDS = ("circuits", "races", "constructors", "drivers", "results")
+
+
+def processed_layer(spark: SparkSession, archive_root: str, feeds=FEED_ORDER) -> Layers:
+    """The processed layer after loading every drop of the archive, for the
+    given feeds (one layer per Spark application and archive; feeds already
+    loaded into it are not loaded again)."""
     key = (spark.sparkContext.applicationId, archive_root)
     if key not in _LAYERS:
-        layers = Layers(fresh_dir(spark, "layers"))
-        load_archive(spark, layers, archive_root, DATA_SOURCE)
-        _LAYERS[key] = layers
-    return _LAYERS[key]
+        _LAYERS[key] = Layers(fresh_dir(spark, "layers"))
+    layers = _LAYERS[key]
+    load_archive(spark, layers, archive_root, DATA_SOURCE, feeds=feeds)
+    return layers
 
 
 def latest_date(spark: SparkSession, archive_root: str) -> str:
@@ -46,12 +52,12 @@ def latest_date(spark: SparkSession, archive_root: str) -> str:
 
 
 def race_results_job(spark: SparkSession, archive_root: str) -> DataFrame:
-    layers = processed_layer(spark, archive_root)
+    layers = processed_layer(spark, archive_root, MART_FEEDS)
     return marts.build_race_results(spark, layers, latest_date(spark, archive_root))
 
 
 def _standings(spark: SparkSession, archive_root: str) -> tuple[DataFrame, DataFrame]:
-    layers = processed_layer(spark, archive_root)
+    layers = processed_layer(spark, archive_root, MART_FEEDS)
     marts.build_race_results(spark, layers, latest_date(spark, archive_root))
     return marts.build_standings(spark, layers)
 
@@ -65,7 +71,7 @@ def constructor_standings_job(spark: SparkSession, archive_root: str) -> DataFra
 
 
 def calculated_race_results_job(spark: SparkSession, archive_root: str) -> DataFrame:
-    return marts.build_calculated(spark, processed_layer(spark, archive_root))
+    return marts.build_calculated(spark, processed_layer(spark, archive_root, MART_FEEDS))
 
 
 def dominant_drivers_job(spark: SparkSession, archive_root: str) -> DataFrame:
@@ -77,12 +83,12 @@ def dominant_teams_job(spark: SparkSession, archive_root: str) -> DataFrame:
 
 
 def refresh_marts_job(spark: SparkSession, archive_root: str) -> DataFrame:
-    layers = processed_layer(spark, archive_root)
+    layers = processed_layer(spark, archive_root, MART_FEEDS)
     return marts.refresh_marts(spark, layers, latest_date(spark, archive_root))
 
 
 def orphan_results_job(spark: SparkSession, archive_root: str) -> DataFrame:
-    layers = processed_layer(spark, archive_root)
+    layers = processed_layer(spark, archive_root, MART_FEEDS)
     p = {t: read_processed(spark, layers, t) for t in ("results", "races", "circuits", "drivers", "constructors")}
     return marts.orphan_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"])
 
@@ -108,7 +114,7 @@ def sql_over_views_job(spark: SparkSession, archive_root: str) -> DataFrame:
     Finishers are counted per race before the join, so the join never
     multiplies rows and the big side is reduced map-side first.
     """
-    layers = processed_layer(spark, archive_root)
+    layers = processed_layer(spark, archive_root, ("races", "results"))
     read_processed(spark, layers, "races").createOrReplaceTempView("races")
     read_processed(spark, layers, "results").createOrReplaceTempView("results")
     return spark.sql(SEASON_SUMMARY_SQL)
@@ -144,14 +150,14 @@ def partition_overwrite_dynamic_job(spark: SparkSession, archive_root: str, seas
 
 def read_table_by_path_job(spark: SparkSession, archive_root: str) -> DataFrame:
     """The processed races folder read by path with the table's own schema."""
-    layers = processed_layer(spark, archive_root)
+    layers = processed_layer(spark, archive_root, ("races",))
     return read_processed(spark, layers, "races")
 
 
 def register_table_location_job(spark: SparkSession, archive_root: str, name: str | None = None) -> DataFrame:
     """Attach the processed races folder under a catalog name, recover its
     partitions and read it by name; no data file is written."""
-    layers = processed_layer(spark, archive_root)
+    layers = processed_layer(spark, archive_root, ("races",))
     name = name or f"races_attached_{abs(hash(layers.root)) % 10**8}"
     ddl = schema_ddl(stored_schema(spark, "races"), last=["race_year"])
     df = register_location(spark, name, layers.processed("races"), ddl, ["race_year"])
