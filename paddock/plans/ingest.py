@@ -12,11 +12,14 @@ lineage columns ``data_source``, ``file_date``, ``ingested_date``) and written:
   reads and rewrites only the partitions its drop touches, leaving every other
   partition's files as they were.
 
-Every write is staged in a fresh folder first and then copied over the table,
-and ``load_all_drops`` keeps a journal of staged and finished loads, so a job
-stopped at any point can be started again: finished loads are skipped, a load
-whose copy was cut short is finished from its stage, and anything else is
-redone from the unchanged table.
+A load computed from the drop alone (a dimension, a fact's first load) is
+written straight to its table and can simply be written again.  An upsert,
+which reads the table it replaces, is first written to a fresh staging folder
+and then copied over the touched partitions.  ``load_all_drops`` keeps a
+journal of staged, finished and failed loads, so a job stopped at any point
+can be started again: finished loads are skipped, a load whose copy was cut
+short is finished from its stage, and anything else is redone from the
+unchanged table.
 """
 
 from __future__ import annotations
