@@ -29,6 +29,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -281,10 +282,15 @@ def load_drop(
     is left unchanged and the other feeds still load; its report row shows
     the table as it stayed.
     """
-    rows = [
-        load_feed(spark, layers, f, source(f), file_date, data_source, now, skip_conflicts=True)
-        for f in feeds
-    ]
+    feeds = list(feeds)
+    reports: dict[str, dict] = {}
+
+    def one(f: str) -> None:
+        reports[f] = load_feed(spark, layers, f, source(f), file_date, data_source, now, skip_conflicts=True)
+
+    # The feeds are separate tables, so they load side by side.
+    _run_side_by_side(one, feeds, parallel=True)
+    rows = [reports[f] for f in feeds]
     return spark.createDataFrame(
         [(r["feed"], r["file_date"], r["rows_read"], r["rows_stored"]) for r in rows], REPORT_SCHEMA
     )
@@ -347,11 +353,14 @@ def load_all_drops(
     data_source: str = "feed",
     checkpoint: Callable[[str], None] | None = None,
     feeds: Iterable[str] = FEED_ORDER,
+    parallel: bool = True,
 ) -> DataFrame:
     """Load every pending (drop, feed) in date order, resuming after a stop.
 
-    ``feeds`` limits the load to some feeds (in their load order); a later call
-    with more feeds loads only what is still missing.
+    ``feeds`` limits the load to some feeds; a later call with more feeds loads
+    only what is still missing.  Each feed's drops load in date order; with
+    ``parallel`` the feeds (separate tables) load side by side, which keeps the
+    cluster busy while each small drop's jobs run.
 
     The journal records a load as ``staged`` (its new content is complete in a
     staging folder) and then ``done`` (copied over the table).  On a restart,
@@ -366,20 +375,29 @@ def load_all_drops(
     """
     step = checkpoint or (lambda name: None)
     last = latest_entries(spark, layers)
-    wanted = set(feeds)
-    made_here: set[str] = set()
-    for d in sorted(dates):
-        source = source_for(d)
-        for f in [x for x in FEED_ORDER if x in wanted]:
+    wanted = [x for x in FEED_ORDER if x in set(feeds)]
+    ordered = sorted(dates)
+    sources: dict[str, DrainSource] = {}
+
+    def source(d: str) -> DrainSource:
+        if d not in sources:
+            sources[d] = source_for(d)
+        return sources[d]
+
+    def load_feed_history(f: str) -> None:
+        # One feed's drops strictly in date order; feeds are independent
+        # tables, so different feeds load side by side.
+        for d in ordered:
             prev = last.get((d, f))
             if prev is not None and prev.status in ("done", "failed"):
                 continue
+            made_here = False
             if prev is not None and prev.status == "staged" and is_table_folder(spark, prev.staged):
                 load = PlannedLoad(f, d, True, staged=prev.staged)
             else:
                 step(f"prepare {d} {f}")
                 try:
-                    load = prepare_load(spark, layers, f, source(f), d, data_source)
+                    load = prepare_load(spark, layers, f, source(d)(f), d, data_source)
                 except MergeConflictError as exc:
                     # The drop cannot be upserted; the table stays as it was
                     # and later drops still load.  Recorded, so a rerun does
@@ -387,17 +405,40 @@ def load_all_drops(
                     _record(spark, layers, [(d, f, "failed", str(exc)[:500])])
                     continue
                 if load.staged:
-                    made_here.add(load.staged)
+                    made_here = True
                     _record(spark, layers, [(d, f, "staged", load.staged)])
             step(f"commit {d} {f}")
             commit_load(spark, layers, load)
             step(f"record {d} {f}")
             _record(spark, layers, [(d, f, "done", load.staged)])
-            if load.staged in made_here:
+            if made_here:
                 remove_stage(spark, load.staged)
+
+    for d in ordered:
+        source(d)
+    _run_side_by_side(load_feed_history, wanted, parallel)
     return load_summary(spark, layers)
 
 
+def _run_side_by_side(fn: Callable[[str], None], items: list[str], parallel: bool) -> None:
+    """Run ``fn`` for every item, concurrently when ``parallel`` (Spark accepts
+    jobs from several threads and runs them together), and re-raise the first
+    error once all have finished."""
+    if not parallel or len(items) <= 1:
+        for item in items:
+            fn(item)
+        return
+    errors = []
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        for fut in [pool.submit(fn, item) for item in items]:
+            try:
+                fut.result()
+            except BaseException as exc:  # collected, re-raised below
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+
+
 def load_summary(spark: SparkSession, layers: Layers) -> DataFrame:
     """Per feed: rows in its processed table and the latest drop loaded."""
     done = read_journal(spark, layers).where(F.col("status") == "done")
