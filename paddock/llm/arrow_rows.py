@@ -17,6 +17,9 @@ from pyspark.sql.types import BinaryType, StructType
 
 SLICE_ROWS = 512
 
+#: Key under which a function that makes any number of rows from one value returns their places in its input.
+FROM = "__from"
+
 
 def map_values(
     df: DataFrame,
@@ -28,7 +31,9 @@ def map_values(
     """Columns ``keep`` beside new columns computed from one text or binary value.
 
     ``function`` gets up to ``SLICE_ROWS`` values as bytes (None for null) and
-    returns one list per new column.  ``schema`` describes the new columns.
+    returns one list per new column.  ``schema`` describes the new columns.  For
+    other than one result row per value, the function also returns, under
+    ``FROM``, the place of each result row's value.
     """
     value_type = BinaryType().simpleString()
     source = df.select(*keep, (F.col(value) if isinstance(value, str) else value).cast(value_type).alias("__value"))
@@ -43,6 +48,8 @@ def map_values(
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
                 columns = function(part.column(len(keep)).to_pylist())
+                if FROM in columns:
+                    part = part.take(pa.array(columns[FROM], pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i).cast(arrow.field(i).type) for i in range(len(keep))]
                     + [pa.array(columns[f.name], type=f.type) for f in list(arrow)[len(keep):]],

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import byte_bpe, mixing, simhash, stream_dedup
+from paddock.llm import byte_bpe, language_id, line_dedup, main_text, mixing, quality_rules, simhash, stream_dedup
 from paddock.llm.work import read_table, stored
 from paddock.session import fresh_dir
 
@@ -61,3 +61,35 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints of all documents and the groups of near copies they form."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from classifiers that never saw the held-out quarter of the documents."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.fit(documents.where(~held_out))
+    found = language_id.identify(documents, model, ["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "second_lang", "ambiguous")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it, with cutoffs set per language."""
+    documents = read_table(spark, folder, "documents")
+    measured = stored(quality_rules.with_statistics(documents, ["doc_id", "lang"]), "text-statistics")
+    labels = read_table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    cutoffs = stored(quality_rules.choose_cutoffs(measured.join(labels, "doc_id"), "lang", "good"), "cutoffs")
+    return quality_rules.judge(measured, cutoffs, "lang").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules"
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract(read_table(spark, folder, "pages"), ["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the runs of lines that an earlier document already has."""
+    found = line_dedup.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "lines_removed", "text")
