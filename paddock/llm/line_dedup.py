@@ -110,13 +110,19 @@ def repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     documents = df.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
     lines = stored(_lines(documents, min_words).dropDuplicates(PLACE), "lines")
     names = _ranked(_repeated(lines, ["id"]), ["id"])
-    ranks = stored(lines.join(names, "id").select(*PLACE, "rank"), "line-ranks")
-    stretches = lines.select(*PLACE, F.explode("lengths").alias("length"))
+    # Only lines that repeat can lie in a repeated run: the others take no further part.
+    lines = stored(lines.join(names, "id").select(*PLACE, "line", "rank", "lengths"), "repeated-lines")
+    ranks = lines.select(*PLACE, "rank")
+    stretches = lines.select(*PLACE, "rank", F.explode("lengths").alias("length"))
     copies, size = [], 1
     while True:
         # A stretch of up to twice the size is named by the ranks of its first and its last lines of that size.
-        fitting = stretches.where(F.col("length").between(size, 2 * size - 1)).alias("a").join(ranks.alias("b"), _same(PLACE))
-        named = stored(_pairs(fitting.select("a.*", "rank"), ranks, F.col("length") - size), "stretches")
+        fitting = stretches.where(F.col("length").between(size, 2 * size - 1))
+        if size == 1:
+            named = fitting.withColumn("next", F.col("rank"))
+        else:
+            fitting = fitting.drop("rank").alias("a").join(ranks.alias("b"), _same(PLACE)).select("a.*", "rank")
+            named = stored(_pairs(fitting, ranks, F.col("length") - size), "stretches")
         first = named.groupBy("length", "rank", "next").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("times"))
         later = named.join(first.where("times > 1"), ["length", "rank", "next"]).where(~F.struct(*PLACE).eqNullSafe(F.col("first")))
         copies.append(later.select(*DOCUMENT, F.explode(F.sequence("place", F.col("place") + F.col("length") - 1)).alias("place")))
@@ -154,7 +160,8 @@ def remove_repeated_lines(
     in full are one document and all keep the same lines.
     """
     found = repeated_lines(df, doc_id, text, min_words).groupBy(*DOCUMENT).agg(F.collect_list("line").alias("lines"))
-    cut = stored(found, "removed-lines").alias("cut")
+    # This table grows with the corpus, so it is joined the same way at every size: by a shuffle, not by sending it around.
+    cut = stored(found, "removed-lines").hint("merge").alias("cut")
     condition = F.col(f"d.{doc_id}").eqNullSafe(F.col("cut.doc")) & (F.xxhash64(f"d.{text}") == F.col("cut.content"))
     joined = df.alias("d").join(cut, condition, "left")
     without_lines = F.pandas_udf(_without_lines, "string")
