@@ -109,13 +109,22 @@ def rewrite(
 
 
 def is_table_folder(spark: SparkSession, path: str) -> bool:
-    """True when a completed Parquet write exists at ``path``.
-
-    The marker is the ``_SUCCESS`` file of the write that created the table;
-    later dynamic partition overwrites leave it in place (they do not write
-    their own at the table root)."""
-    fs, p = file_system(spark, path.rstrip("/") + "/_SUCCESS")
-    return bool(fs.exists(p))
+    """True when a table was written to ``path``: it holds a data file, or the
+    success marker of a write without rows.
+
+    The marker alone proves nothing, since clusters may switch it off.  The
+    listing stops at the first data file; files of unfinished tasks lie in
+    hidden folders and do not count."""
+    fs, p = file_system(spark, path)
+    if not fs.exists(p):
+        return False
+    base = str(fs.makeQualified(p).toString()).rstrip("/") + "/"
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        below = str(files.next().getPath().toString()).removeprefix(base)
+        if below == "_SUCCESS" or not any(part.startswith(("_", ".")) for part in below.split("/")):
+            return True
+    return False
 
 
 # --- catalog tables -------------------------------------------------------
@@ -208,7 +217,18 @@ def register_location(
     spark: SparkSession, name: str, path: str, columns_ddl: str, partitioned_by: Sequence[str] = ()
 ) -> DataFrame:
     """Attach an existing table folder under a catalog name without writing data,
-    recover its partitions and return the table read by name."""
+    recover its partitions and return the table read by name.
+
+    Attaching the same folder again is fine; a name that stands for another
+    folder raises ``ValueError``.
+    """
+    if spark.catalog.tableExists(name):
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        fs, wanted = file_system(spark, path)
+        if described is None or file_system(spark, described.data_type)[1].toUri().getPath() != (
+            fs.makeQualified(wanted).toUri().getPath()
+        ):
+            raise ValueError(f"{name} exists and is not the table at {path}")
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns_ddl}) USING parquet{parts} LOCATION '{path}'")
     if partitioned_by:

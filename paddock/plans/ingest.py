@@ -39,7 +39,7 @@ from pyspark.sql.types import StructType
 from ..functions.columns import full_name, race_timestamp, rename_columns, with_lineage
 from ..operators.changes import MergeConflictError, check_no_conflicts, upsert
 from ..operators.sinks import copy_stage, is_table_folder, remove_stage, stage, write_path
-from ..session import read_small_files, write_small_file
+from ..session import path_exists, read_small_files, write_small_file
 from ..sources.feeds import FEED_ORDER, LINEAGE_COLUMNS, PROCESSED_COLUMNS, feed, raw_schema
 from ..sources.raw import drop_dates, read_drop
 
@@ -176,18 +176,21 @@ def prepare_load(
     file_date: str,
     data_source: str = "feed",
     now=None,
+    create: bool = False,
 ) -> PlannedLoad:
     """Work out a feed's new table content; an upsert's is written to a staging
     folder.
 
     Nothing is written to the table itself; a ``MergeConflictError`` is raised
-    here, before any change, when two drop rows match one stored row.
+    here, before any change, when two drop rows match one stored row.  With
+    ``create`` the drop is taken as the table's first, whatever an interrupted
+    write of it has left.
     """
     f = feed(feed_name)
     shaped = shape(feed_name, raw, data_source, file_date, now)
     schema = stored_schema(spark, feed_name)
     path = layers.processed(feed_name)
-    if f.kind == "dimension" or not is_table_folder(spark, path):
+    if f.kind == "dimension" or create or not is_table_folder(spark, path):
         return PlannedLoad(feed_name, file_date, False, direct=shaped.select(*schema.fieldNames()))
     # One pass over the drop finds the partitions it touches and whether it
     # repeats a key; only partition values and a flag reach the driver.
@@ -264,7 +267,7 @@ def archive_drop_source(spark: SparkSession, archive_root: str, file_date: str)
     return lambda feed_name: archive_drop(spark, archive_root, feed_name, file_date)
 
 
-REPORT_SCHEMA = "feed STRING, file_date STRING, rows_read BIGINT, rows_stored BIGINT"
+REPORT_SCHEMA = "feed STRING, file_date STRING, rows_read BIGINT, rows_stored BIGINT, failed BOOLEAN"
 
 
 def load_drop(
@@ -279,8 +282,8 @@ def load_drop(
     """Load every feed of one drop; returns one report row per feed.
 
     A feed whose upsert would be ambiguous (two drop rows for one stored key)
-    is left unchanged and the other feeds still load; its report row shows
-    the table as it stayed.
+    is left unchanged and the other feeds still load; its report row has
+    ``failed`` set and shows the table as it stayed.
     """
     feeds = list(feeds)
     reports: dict[str, dict] = {}
@@ -292,7 +295,7 @@ def load_drop(
     _run_side_by_side(one, feeds, parallel=True)
     rows = [reports[f] for f in feeds]
     return spark.createDataFrame(
-        [(r["feed"], r["file_date"], r["rows_read"], r["rows_stored"]) for r in rows], REPORT_SCHEMA
+        [(r["feed"], r["file_date"], r["rows_read"], r["rows_stored"], r["failed"]) for r in rows], REPORT_SCHEMA
     )
 
 
@@ -345,6 +348,50 @@ def _record(spark: SparkSession, layers: Layers, rows: list[tuple]) -> None:
         write_small_file(spark, f"{layers.journal}/{name}", json.dumps(body))
 
 
+def load_once(
+    spark: SparkSession,
+    layers: Layers,
+    feed_name: str,
+    file_date: str,
+    rows: Callable[[], DataFrame],
+    data_source: str = "feed",
+    before: JournalEntry | None = None,
+    step: Callable[[str], None] = lambda name: None,
+) -> None:
+    """Load one feed of one drop unless the journal says that it is loaded.
+
+    ``before`` is the load's latest journal entry.  A table's first load is
+    recorded as ``creating`` before anything is written, and is written again in
+    full if it was interrupted; taking its remains for an earlier drop's rows
+    would upsert the drop onto itself.
+    """
+    status = before.status if before else None
+    if status in ("done", "failed"):
+        return
+    made_here = False
+    if status == "staged" and path_exists(spark, before.staged):
+        load = PlannedLoad(feed_name, file_date, True, staged=before.staged)
+    else:
+        step(f"prepare {file_date} {feed_name}")
+        try:
+            load = prepare_load(
+                spark, layers, feed_name, rows(), file_date, data_source, create=status == "creating"
+            )
+        except MergeConflictError as exc:
+            # The drop cannot be upserted; the table stays as it was and later
+            # drops still load.  Recorded, so a rerun does not try it again.
+            _record(spark, layers, [(file_date, feed_name, "failed", str(exc)[:500])])
+            return
+        made_here = load.staged is not None
+        _record(spark, layers, [(file_date, feed_name, "staged" if made_here else "creating", load.staged)])
+    step(f"commit {file_date} {feed_name}")
+    commit_load(spark, layers, load)
+    step(f"record {file_date} {feed_name}")
+    _record(spark, layers, [(file_date, feed_name, "done", load.staged)])
+    if made_here:
+        remove_stage(spark, load.staged)
+
+
 def load_all_drops(
     spark: SparkSession,
     layers: Layers,
@@ -363,9 +410,10 @@ def load_all_drops(
     cluster busy while each small drop's jobs run.
 
     The journal records a load as ``staged`` (its new content is complete in a
-    staging folder) and then ``done`` (copied over the table).  On a restart,
-    ``done`` loads are skipped, a ``staged`` load is finished by copying its
-    stage again, and any other load is computed afresh from its table, which is
+    staging folder) or ``creating`` (it is about to write a whole table) and then
+    ``done``.  On a restart, ``done`` loads are skipped, a ``staged`` load is
+    finished by copying its stage again, a ``creating`` one is written again in
+    full, and any other load is computed afresh from its table, which is
     unchanged.  A load whose upsert would match one stored row with two drop
     rows is recorded as ``failed`` and skipped, leaving its table unchanged.
     ``checkpoint`` is called with a step name between steps (used to stop the
@@ -388,31 +436,7 @@ def load_all_drops(
         # One feed's drops strictly in date order; feeds are independent
         # tables, so different feeds load side by side.
         for d in ordered:
-            prev = last.get((d, f))
-            if prev is not None and prev.status in ("done", "failed"):
-                continue
-            made_here = False
-            if prev is not None and prev.status == "staged" and is_table_folder(spark, prev.staged):
-                load = PlannedLoad(f, d, True, staged=prev.staged)
-            else:
-                step(f"prepare {d} {f}")
-                try:
-                    load = prepare_load(spark, layers, f, source(d)(f), d, data_source)
-                except MergeConflictError as exc:
-                    # The drop cannot be upserted; the table stays as it was
-                    # and later drops still load.  Recorded, so a rerun does
-                    # not try it again.
-                    _record(spark, layers, [(d, f, "failed", str(exc)[:500])])
-                    continue
-                if load.staged:
-                    made_here = True
-                    _record(spark, layers, [(d, f, "staged", load.staged)])
-            step(f"commit {d} {f}")
-            commit_load(spark, layers, load)
-            step(f"record {d} {f}")
-            _record(spark, layers, [(d, f, "done", load.staged)])
-            if made_here:
-                remove_stage(spark, load.staged)
+            load_once(spark, layers, f, d, lambda d=d: source(d)(f), data_source, last.get((d, f)), step)
 
     for d in ordered:
         source(d)

@@ -96,10 +96,12 @@ def _season_rank(df: DataFrame) -> DataFrame:
 def standings(race_results_df: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """Per season and ``by``: total points, wins and rank within the season.
 
-    Full ties share a rank and leave a gap; null points rank last.
+    Full ties share a rank and leave a gap; null points rank last.  Points are
+    added as decimals: sums of doubles depend on the order of the rows, and the
+    ranking compares totals for equality.
     """
     agg = race_results_df.groupBy("race_year", *by).agg(
-        F.sum("points").alias("total_points"),
+        F.sum(F.col("points").cast("decimal(28,8)")).cast("double").alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
     return _season_rank(agg).select("race_year", *by, "total_points", "wins", "rank")
@@ -243,16 +245,23 @@ def refresh_marts(spark: SparkSession, layers: Layers, file_date: str, now=None)
     return spark.createDataFrame(counts, "table_name STRING, rows BIGINT")
 
 
+def _in_seasons(df: DataFrame, seasons: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of the given seasons (``left_anti``: of all others); an unknown year matches an unknown year."""
+    return df.alias("d").join(seasons.alias("s"), F.col("d.race_year").eqNullSafe(F.col("s.race_year")), how)
+
+
 def refresh_touched_seasons(
     spark: SparkSession, layers: Layers, drop_results: DataFrame, file_date: str, now=None
 ) -> DataFrame:
     """Recompute race_results only for the seasons a drop touched.
 
     Touched seasons are the race years of the races named by the drop's result
-    rows.  Only those ``race_year`` partitions are rewritten (dynamic partition
-    overwrite); every other season keeps its files and its earlier rows.
+    rows; races without a year form a season too.  Only those ``race_year``
+    partitions are rewritten (dynamic partition overwrite); every other season
+    keeps its files and its earlier rows.  An overwrite cannot empty a partition,
+    so if a touched season is left without rows the whole mart is written anew.
     """
-    from ..operators.sinks import overwrite_partitions
+    from ..operators.sinks import overwrite_partitions, rewrite
 
     p = _processed(spark, layers)
     seasons = (
@@ -262,12 +271,18 @@ def refresh_touched_seasons(
         .distinct()
     )
     touched = p["results"].join(
-        p["races"].select("race_id", "race_year").join(seasons, "race_year", "left_semi"),
+        _in_seasons(p["races"].select("race_id", "race_year"), seasons),
         "race_id",
         "left_semi",
     )
     df = race_results(touched, p["races"], p["circuits"], p["drivers"], p["constructors"], file_date, now)
-    overwrite_partitions(df, layers.presentation("race_results"), ["race_year"])
+    stored = read_mart(spark, layers, "race_results")
+    stale = _in_seasons(_in_seasons(stored, seasons), df.select("race_year").distinct(), "left_anti")
+    if stale.isEmpty():
+        overwrite_partitions(df, layers.presentation("race_results"), ["race_year"])
+    else:
+        whole = _in_seasons(stored, seasons, "left_anti").unionByName(df.select(*stored.columns))
+        rewrite(spark, whole, layers.presentation("race_results"), ["race_year"])
     return read_mart(spark, layers, "race_results")
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 WORK_SUBDIR = "paddock"
 
+#: For file streams.  By default they pass over files a week older than the newest one, such as a drop moved in late.
+ANY_FILE_AGE = "36500d"
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with

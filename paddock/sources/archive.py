@@ -9,10 +9,12 @@ text parsing but applies exactly the same shaping and upsert rules.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .feeds import FEED_ORDER, raw_schema
+from .feeds import raw_schema
 
 
 def archive_path(root: str, table: str) -> str:
@@ -38,13 +40,14 @@ def archive_drop(spark: SparkSession, root: str, feed_name: str, file_date: str)
     )
 
 
-def archive_dates(spark: SparkSession, root: str) -> list[str]:
-    """Every drop date present in any feed, oldest first.
+def archive_dates(spark: SparkSession, root: str, tables: Sequence[str] = ("circuits", "constructors")) -> list[str]:
+    """Every drop date present in the given feeds, oldest first.
 
-    The result is one short list of partition-like values; the aggregation runs
-    distributed and only the distinct dates reach the driver.
+    Each drop repeats the small dimension feeds in full, so these name all drops
+    and the large feeds need not be read.  Only the distinct dates reach the
+    driver.
     """
-    frames = [read_archive(spark, root, t).select("file_date") for t in FEED_ORDER]
+    frames = [read_archive(spark, root, t).select("file_date") for t in tables]
     union = frames[0]
     for f in frames[1:]:
         union = union.unionByName(f)

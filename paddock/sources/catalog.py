@@ -29,6 +29,7 @@ def register_raw_table(
     opts = {"path": _location(raw_root, file_date, feed_name)}
     if f.fmt == "csv":
         opts["header"] = str(f.header).lower()
+        opts["escape"] = '"'
     else:
         opts["multiLine"] = str(f.multiline).lower()
     options = ", ".join(f"{k} '{v}'" for k, v in opts.items())

@@ -20,16 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.ingest import (
-    Layers,
-    PlannedLoad,
-    _record,
-    commit_load,
-    prepare_load,
-    latest_entries,
-)
-from ..operators.changes import MergeConflictError
-from ..operators.sinks import is_table_folder, remove_stage
+from ..plans.ingest import Layers, latest_entries, load_once
+from ..session import ANY_FILE_AGE
 from ..sources.feeds import feed
 
 DATE_IN_PATH = r"/(\d{4}-\d{2}-\d{2})/[^/]+(/[^/]*)?$"
@@ -42,6 +34,7 @@ def results_drop_stream(spark: SparkSession, raw_root: str) -> DataFrame:
     return (
         spark.readStream.schema(f.schema)
         .option("multiLine", "false")
+        .option("maxFileAge", ANY_FILE_AGE)
         .json(f"{raw_root.rstrip('/')}/*/{f.layout}")
         .withColumn("file_date", F.regexp_extract(F.col("_metadata.file_path"), DATE_IN_PATH, 1))
     )
@@ -55,26 +48,8 @@ def apply_drop_batch(spark: SparkSession, layers: Layers, batch: DataFrame, data
         dates = sorted(r[0] for r in batch.select("file_date").distinct().collect())
         journal = latest_entries(spark, layers)
         for d in dates:
-            prev = journal.get((d, "results"))
-            if prev is not None and prev.status in ("done", "failed"):
-                continue
-            made_here = False
-            if prev is not None and prev.status == "staged" and is_table_folder(spark, prev.staged):
-                load = PlannedLoad("results", d, True, staged=prev.staged)
-            else:
-                rows = batch.where(F.col("file_date") == d).drop("file_date")
-                try:
-                    load = prepare_load(spark, layers, "results", rows, d, data_source)
-                except MergeConflictError as exc:
-                    _record(spark, layers, [(d, "results", "failed", str(exc)[:500])])
-                    continue
-                made_here = load.staged is not None
-                if load.staged:
-                    _record(spark, layers, [(d, "results", "staged", load.staged)])
-            commit_load(spark, layers, load)
-            _record(spark, layers, [(d, "results", "done", load.staged)])
-            if made_here:
-                remove_stage(spark, load.staged)
+            rows = batch.where(F.col("file_date") == d).drop("file_date")
+            load_once(spark, layers, "results", d, lambda rows=rows: rows, data_source, journal.get((d, "results")))
     finally:
         batch.unpersist()
 

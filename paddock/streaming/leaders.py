@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.sinks import rewrite
+from ..session import ANY_FILE_AGE
 from ..sources.feeds import feed
 
 LEADERS_SCHEMA = "race_id BIGINT, last_lap INT, leader_id BIGINT, race_block BIGINT"
@@ -27,8 +28,11 @@ def read_leaders(spark: SparkSession, table_path: str) -> DataFrame:
 def lap_times_stream(spark: SparkSession, raw_root: str) -> DataFrame:
     """Every drop's lap-time CSV files under ``raw_root`` as a stream."""
     f = feed("lap_times")
-    return spark.readStream.schema(f.schema).option("header", "false").csv(
-        f"{raw_root.rstrip('/')}/*/{f.layout}"
+    return (
+        spark.readStream.schema(f.schema)
+        .option("header", "false")
+        .option("maxFileAge", ANY_FILE_AGE)
+        .csv(f"{raw_root.rstrip('/')}/*/{f.layout}")
     )
 
 

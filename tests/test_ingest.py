@@ -2,12 +2,15 @@
 
 import json
 import os
+import time
 
 import pytest
 
 from paddock.operators.changes import MergeConflictError
-from paddock.plans import ingest
-from paddock.session import file_stamps, fresh_dir, make_dirs
+from paddock.plans import ingest, marts
+from paddock.session import file_stamps, fresh_dir, make_dirs, path_exists
+from paddock.sources.feeds import LINEAGE_COLUMNS
+from paddock.sources.raw import read_csv_as_text, read_path
 
 
 def _write(path, text):
@@ -137,6 +140,65 @@ def test_resume_after_a_stop_matches_one_run(spark, two_drops, stop_at):
     assert table(resumed, "results") == table(whole, "results")
 
 
+def _values(spark, layers, name):
+    rows = ingest.read_processed(spark, layers, name).drop(LINEAGE_COLUMNS[-1]).collect()
+    return sorted(tuple(map(str, r)) for r in rows)
+
+
+def test_drops_keep_all_rows_without_success_markers(spark, two_drops):
+    expected = ingest.Layers(fresh_dir(spark, "layers"))
+    ingest.load_raw_drops(spark, expected, two_drops)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        layers = ingest.Layers(fresh_dir(spark, "layers"))
+        ingest.load_raw_drops(spark, layers, two_drops)
+        assert not path_exists(spark, layers.processed("results") + "/_SUCCESS")
+        assert _values(spark, layers, "results") == _values(spark, expected, "results")
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_a_first_load_cut_short_is_written_again_in_full(spark, two_drops):
+    # Made-up drop with a repeated key and a row without a key, which an upsert onto itself would fail on or repeat.
+    _drop(two_drops, "2026-01-01", "1,2020,1,1,\"GP\",2020-03-01,13:10:00,u\n",
+          [_result(1, 1, 25.0), _result(1, 1, 25.0), {"resultId": 4, "points": 1.0}],
+          [{"qualifyId": 1, "raceId": 1, "driverId": 1, "constructorId": 1, "position": 1}])
+    expected = ingest.Layers(fresh_dir(spark, "layers"))
+    ingest.load_raw_drops(spark, expected, two_drops)
+    layers = ingest.Layers(fresh_dir(spark, "layers"))
+
+    def stop(step):
+        if step == "record 2026-01-01 results":
+            raise RuntimeError(step)
+
+    with pytest.raises(RuntimeError):
+        ingest.load_raw_drops(spark, layers, two_drops, checkpoint=stop)
+    ingest.load_raw_drops(spark, layers, two_drops)
+    assert _values(spark, layers, "results") == _values(spark, expected, "results")
+    assert all(e.status != "failed" for e in ingest.journal_entries(spark, layers))
+
+
+def test_the_stream_takes_a_drop_with_old_files(spark, two_drops):
+    from paddock.streaming.drops import start_results_ingest
+
+    month_ago = time.time() - 30 * 86400
+    os.utime(f"{two_drops}/2026-01-08/results.json", (month_ago, month_ago))
+    expected = ingest.Layers(fresh_dir(spark, "layers"))
+    ingest.load_raw_drops(spark, expected, two_drops)
+    layers = ingest.Layers(fresh_dir(spark, "layers"))
+    start_results_ingest(spark, two_drops, layers, fresh_dir(spark, "checkpoint")).awaitTermination()
+    assert _values(spark, layers, "results") == _values(spark, expected, "results")
+
+
+def test_doubled_quotes_in_csv_text(spark, workdir):
+    _write(f"{workdir}/circuits.csv", "circuitId,circuitRef,name,location,country,lat,lng,alt,url\n"
+           '1,"a","The ""Old"" Ring, North","Town","CH",47.1,8.5,3,"u"\n')
+    row = read_path(spark, "circuits", f"{workdir}/circuits.csv").first()
+    assert (row["name"], row["location"], row["alt"]) == ('The "Old" Ring, North', "Town", 3)
+    assert read_csv_as_text(spark, f"{workdir}/circuits.csv").first()["name"] == 'The "Old" Ring, North'
+
+
 def test_a_conflicting_drop_is_skipped_and_later_drops_load(spark, two_drops):
     # Made-up third and fourth drops: the third repeats a stored result key.
     _drop(two_drops, "2026-01-15",
@@ -156,3 +218,21 @@ def test_a_conflicting_drop_is_skipped_and_later_drops_load(spark, two_drops):
     assert points[1] == 7.0
     quali = {r.qualify_id: r.position for r in ingest.read_processed(spark, layers, "qualifying").collect()}
     assert quali[2] == 3
+
+
+def test_touched_seasons_without_year_or_rows_equal_a_rebuild(spark):
+    root = fresh_dir(spark, "raw").replace("file:", "")
+    quali = [{"qualifyId": 1, "raceId": 1, "driverId": 1, "constructorId": 1, "position": 1}]
+    # Made-up seasons: one race without a year, and one whose circuit is unknown in the second drop.
+    _drop(root, "2026-01-01", '1,2020,1,1,"GP",2020-03-01,,u\n2,,1,2,"GP2",2020-03-08,,u\n3,2021,1,1,"GP3",2021-03-08,,u\n',
+          [_result(1, 1, 25.0), _result(2, 2, 18.0), _result(3, 3, 1.0)], quali)
+    _drop(root, "2026-01-08", '1,2020,1,9,"GP",2020-03-01,,u\n2,,1,2,"GP2",2020-03-08,,u\n3,2021,1,1,"GP3",2021-03-08,,u\n',
+          [_result(1, 1, 7.0), _result(2, 2, 8.0)], quali)
+    layers = ingest.Layers(fresh_dir(spark, "layers"))
+    ingest.load_drop(spark, layers, ingest.raw_drop_source(spark, root, "2026-01-01"), "2026-01-01")
+    marts.build_race_results(spark, layers, "2026-01-01")
+    ingest.load_drop(spark, layers, ingest.raw_drop_source(spark, root, "2026-01-08"), "2026-01-08")
+    drop = spark.createDataFrame([(1,), (2,)], "race_id BIGINT")
+    got = marts.refresh_touched_seasons(spark, layers, drop, "2026-01-08")
+    assert sorted((r.race_id, r.race_year, r.points, r.result_file_date) for r in got.collect()) == [
+        (2, None, 8.0, "2026-01-08"), (3, 2021, 1.0, "2026-01-01")]

@@ -83,3 +83,13 @@ def test_dynamic_overwrite_leaves_other_partitions_and_registration_writes_nothi
     table = register_location(spark, f"{db}.races", path, "race_id BIGINT, race_year INT", ["race_year"])
     assert table.count() == 21
     assert file_stamps(spark, path) == after
+
+
+def test_a_taken_name_is_not_attached_to_another_folder(spark, workdir):
+    for name in ("one", "two"):
+        spark.range(3).write.parquet(f"{workdir}/{name}")
+    table = f"attached_{abs(hash(workdir))}"
+    assert register_location(spark, table, f"{workdir}/one", "id BIGINT").count() == 3
+    assert register_location(spark, table, f"{workdir}/one", "id BIGINT").count() == 3
+    with pytest.raises(ValueError):
+        register_location(spark, table, f"{workdir}/two", "id BIGINT")
