@@ -119,26 +119,15 @@ def circuit_winners(results: DataFrame, races_latest: DataFrame) -> DataFrame:
 
 
 def drivers_per_season_approx(
-    results: DataFrame, races_latest: DataFrame, rsd: float = 0.01, exact_below: int = 1000
+    results: DataFrame, races_latest: DataFrame
 ) -> DataFrame:
-    """Distinct drivers per season from a HyperLogLog++ sketch.
+    """Distinct drivers per season.
 
-    The sketch's relative error matters most for small seasons, so where the
-    estimate is below ``exact_below`` the exact distinct count (cheap at that
-    size) is reported instead.
+    Counted exactly: a driver has few results in a season, so the distinct pairs
+    are formed map-side and are hardly more than what a sketch would have to read.
     """
     df = current_results_with_races(results, races_latest)
-    agg = df.groupBy("race_year").agg(
-        F.approx_count_distinct("driver_id", rsd).alias("__approx"),
-        F.countDistinct("driver_id").alias("__exact"),
-    )
-    return agg.select(
-        "race_year",
-        F.when(F.col("__approx") < exact_below, F.col("__exact"))
-        .otherwise(F.col("__approx"))
-        .cast("double")
-        .alias("drivers"),
-    )
+    return df.groupBy("race_year").agg(F.countDistinct("driver_id").cast("double").alias("drivers"))
 
 
 def grid_vs_finish(results: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def _drop(spark: SparkSession, root: str, table: str, file_date: str) -> DataFra
 
 
 def _last(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return _drop(spark, root, table, archive_dates(spark, root)[-1])
+    return _drop(spark, root, table, archive_dates(spark, root, [table])[-1])
 
 
 def _name_of(df: DataFrame, id_col: str, id_value: int):
@@ -242,13 +242,13 @@ def write_external_table_job(spark: SparkSession, root: str, path: str | None =
 
 # --- history of the drivers table ---------------------------------------------------
 
-_HISTORY: dict[tuple[str, str], tuple[str, list[tuple]]] = {}
+_HISTORY: dict[tuple, str] = {}
 
 
 def driver_versions(spark: SparkSession, root: str) -> list[tuple]:
     """Version 0 is the empty table, committed the day before the first drop;
     version v replaces it with the v-th drop's rows, committed on that date."""
-    dates = archive_dates(spark, root)
+    dates = archive_dates(spark, root, ["drivers"])
     first = _utc_midnight(dates[0])
     rows = [(0, first - _dt.timedelta(days=1), "CREATE TABLE")]
     rows += [(i, _utc_midnight(d), "REPLACE TABLE") for i, d in enumerate(dates, start=1)]
@@ -265,11 +265,12 @@ def driver_history(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     """History and versions of the drivers table, recorded drop by drop.
 
     Each version's history is written before the next is recorded, so every
-    step reads a stored table.  Memoised per application and archive.
+    step reads a stored table.  Memoised per application, archive and the drops
+    it holds, so a later drop is seen.
     """
-    key = (spark.sparkContext.applicationId, root)
+    versions = driver_versions(spark, root)
+    key = (spark.sparkContext.applicationId, root, tuple(versions))
     if key not in _HISTORY:
-        versions = driver_versions(spark, root)
         drivers = read_archive(spark, root, "drivers").select(*DRIVER_STATE, "file_date")
         hist = H.empty_history(drivers.drop("file_date"))
         schema = hist.schema
@@ -281,8 +282,8 @@ def driver_history(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
             path = fresh_dir(spark, "driver_history")
             write_path(hist, path)
             hist = spark.read.schema(schema).parquet(path)
-        _HISTORY[key] = (path, versions)
-    path, versions = _HISTORY[key]
+        _HISTORY[key] = path
+    path = _HISTORY[key]
     hist = spark.read.schema(
         H.empty_history(read_archive(spark, root, "drivers").select(*DRIVER_STATE)).schema
     ).parquet(path)
