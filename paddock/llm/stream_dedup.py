@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from paddock.llm.work import stored
-from paddock.session import file_system, path_exists
+from paddock.session import ANY_FILE_AGE, file_system, path_exists
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,9 +30,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
-#: Files older than the newest one by more than this are still read: the state must see every file.
-ANY_AGE = "36500d"
-
 
 @contextmanager
 def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
@@ -80,7 +77,7 @@ def update_state(
     and ``changes`` the new value of every entry that a batch touched.  A batch
     that is repeated after a failure replaces its own earlier output.
     """
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     row = F.struct(
