@@ -31,11 +31,11 @@ OPAQUE = {"script", "style", "noscript", "template", "title", "textarea", "ifram
 CONTAINERS = {
     "html", "body", "main", "article", "section", "div", "table", "tbody", "tr", "td", "center", "ul", "ol", "dl",
     "nav", "header", "footer", "aside", "form", "menu", "dialog", "fieldset", "button", "figure", "blockquote", "details",
-}
+}
 
 #: Further elements that begin and end a block of text.
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "hr", "dt", "dd", "th", "caption", "figcaption", "address",
-          "summary", "thead", "tfoot", "legend", "head"}
+          "summary", "thead", "tfoot", "legend", "head"}
 
 #: Elements and words in class, id or role that mark text beside the article.
 ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "fieldset"}
@@ -45,7 +45,7 @@ ASIDE_WORDS = {
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo",
     "promoted", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget",
-}
+}
 _SITE_HEADERS = {"header", "site-header", "page-header", "top-header", "header-top"}
 
 

@@ -47,19 +47,28 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     Headers that are missing are null, and an empty folder gives an empty table.
     """
     lines = spark.read.option("lineSep", BETWEEN).text(folder)
+    # Only the last record of a file still has the empty lines behind it.
+    value, end = F.col("value").cast("binary"), F.lit("\r\n\r\n")
+    whole = F.struct(F.octet_length("value").alias("length"), F.sha2(value, 256).alias("digest"))
+    ended = F.expr("substring(CAST(value AS BINARY), 1, octet_length(value) - 4)")
+    ended = F.struct((F.octet_length("value") - 4).alias("length"), F.sha2(ended, 256).alias("digest"))
     hashed = lines.select(
         F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
-        F.octet_length("value").alias("size"),
+        whole.alias("whole"),
+        F.when(F.col("value").endswith(end), ended).alias("ended"),
         _header("WARC-Record-ID").alias("record_id"),
         _header("WARC-Target-URI").alias("uri"),
-        F.sha2(F.col("value").cast("binary"), 256).alias("digest"),
     )
-    before = Window.partitionBy("file").orderBy("block", "row").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum(F.col("size") + F.lit(len(BETWEEN))).over(before), F.lit(0)).cast("bigint")
-    return hashed.withColumn("start", start).select(
-        "file", "start", F.col("size").cast("bigint").alias("length"), "record_id", "uri", "digest"
+    in_order = Window.partitionBy("file").orderBy("block", "row")
+    before = F.sum(F.col("whole.length") + F.lit(len(BETWEEN))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    last = F.lead("row").over(in_order).isNull()
+    record = F.when(last & F.col("ended").isNotNull(), F.col("ended")).otherwise(F.col("whole"))
+    return (
+        hashed.withColumn("start", F.coalesce(before, F.lit(0)).cast("bigint"))
+        .withColumn("record", record)
+        .select("file", "start", F.col("record.length").cast("bigint").alias("length"), "record_id", "uri", "record.digest")
     )
 
 
