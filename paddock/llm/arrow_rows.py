@@ -17,6 +17,10 @@ from pyspark.sql.types import BinaryType, StructType
 
 SLICE_ROWS = 512
 
+#: Whole texts travel between Spark and Python, so batches are limited by size; the usual limit costs each task hundreds of MB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 #: Key under which a function that makes any number of rows from one value returns their places in its input.
 FROM = "__from"
 
@@ -34,8 +38,13 @@ def map_values(
     returns one list per new column.  ``schema`` describes the new columns.  For
     other than one result row per value, the function also returns, under
     ``FROM``, the place of each result row's value.
+
+    Unless the session limits the size of Arrow batches itself, it is set to
+    ``BATCH_BYTES``.
     """
     value_type = BinaryType().simpleString()
+    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     source = df.select(*keep, (F.col(value) if isinstance(value, str) else value).cast(value_type).alias("__value"))
     added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     result = StructType([source.schema[c] for c in keep] + list(added))

@@ -96,9 +96,12 @@ def _dense(rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
 def labelled_sample(df: DataFrame, text: str, language: str, doc_id: str, per_language: int) -> DataFrame:
     """About ``per_language`` labelled texts with letters of each language, picked by a hash of their id."""
     labelled = df.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    shares = labelled.groupBy(language).agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    # One count per language reaches the driver, so that no text has to be moved to meet its language's share.
+    shares = [F.lit(x) for name, n in labelled.groupBy(language).count().collect() for x in (name, per_language / n)]
+    if not shares:
+        return labelled
     place = F.pmod(F.xxhash64(doc_id, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    return labelled.join(shares, language).where(place < F.col("share"))
+    return labelled.where(place < F.element_at(F.create_map(*shares), F.col(language)))
 
 
 def fit(

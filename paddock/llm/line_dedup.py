@@ -16,7 +16,6 @@ also bounds the number of doublings whatever the size of the corpus.
 
 from __future__ import annotations
 
-import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,12 +140,13 @@ def repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     return lines.alias("a").join(found.distinct().alias("b"), _same(PLACE)).select("a.doc", "a.content", "a.line")
 
 
-def _without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
-    def cut(value: str, numbers) -> str:
-        gone = set(numbers)
-        return "\n".join(line for n, line in enumerate(value.split("\n")) if n not in gone)
-
-    return pd.Series([t if t is None or n is None else cut(t, n) for t, n in zip(text, lines, strict=True)], dtype=object)
+def _without_lines(marked: bytes) -> str:
+    """A text without the lines whose numbers stand in front of it."""
+    numbers, _, text = marked.decode("utf-8", "replace").partition("\n")
+    if not numbers:
+        return text
+    gone = set(map(int, numbers.split(",")))
+    return "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone)
 
 
 def remove_repeated_lines(
@@ -159,11 +159,20 @@ def remove_repeated_lines(
     every row stays, even if nothing is left of its text.  Rows that are repeated
     in full are one document and all keep the same lines.
     """
-    found = repeated_lines(df, doc_id, text, min_words).groupBy(*DOCUMENT).agg(F.collect_list("line").alias("lines"))
+    found = repeated_lines(df, doc_id, text, min_words).groupBy(*DOCUMENT).agg(F.collect_list(F.col("line").cast("string")).alias("lines"))
     # This table grows with the corpus, so it is joined the same way at every size: by a shuffle, not by sending it around.
     cut = stored(found, "removed-lines").hint("merge").alias("cut")
     condition = F.col(f"d.{doc_id}").eqNullSafe(F.col("cut.doc")) & (F.xxhash64(f"d.{text}") == F.col("cut.content"))
-    joined = df.alias("d").join(cut, condition, "left")
-    without_lines = F.pandas_udf(_without_lines, "string")
-    columns = [without_lines(f"d.{c}", "cut.lines").alias(c) if c == text else F.col(f"d.{c}") for c in df.columns]
-    return joined.select(*columns, F.coalesce(F.size("cut.lines"), F.lit(0)).alias("lines_removed"))
+    others = [c for c in df.columns if c != text]
+    marked = F.concat(F.coalesce(F.array_join("cut.lines", ","), F.lit("")), F.lit("\n"), F.col(f"d.{text}"))
+    joined = df.alias("d").join(cut, condition, "left").select(
+        *(F.col(f"d.{c}").alias(c) for c in others),
+        F.coalesce(F.size("cut.lines"), F.lit(0)).alias("lines_removed"),
+        marked.alias("__marked"),
+    )
+
+    def run(values: list[bytes | None]) -> dict[str, list]:
+        return {text: [None if v is None else _without_lines(v) for v in values]}
+
+    result = map_values(joined, [*others, "lines_removed"], "__marked", f"`{text}` STRING", run)
+    return result.select(*df.columns, "lines_removed")
