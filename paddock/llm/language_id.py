@@ -36,6 +36,7 @@ RANDOM_BITS = 63
 AMBIGUOUS_SCORE = 0.2
 
 BLOCK = 256
+FRACTION = 32767
 PASSES = 150
 STEP = 30.0
 SHRINK = 1e-6
@@ -86,11 +87,11 @@ def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return places.astype(np.uint16), values / np.linalg.norm(values)
 
 
-def _dense(rows: list[tuple[np.ndarray, np.ndarray]], kind: type = np.float32) -> np.ndarray:
+def _dense(rows: list[tuple[np.ndarray, np.ndarray]], scale: int = 1, kind: type = np.float32) -> np.ndarray:
     table = np.zeros((len(rows), (1 << FEATURE_BITS) + 1), kind)
-    table[:, -1] = 0.1
+    table[:, -1] = 0.1 * scale
     for i, (places, values) in enumerate(rows):
-        table[i, places] = values
+        table[i, places] = values * scale
     return table
 
 
@@ -125,11 +126,17 @@ def fit(
     code = codewords(len(languages))
     if not rows:
         return Model([], np.zeros(((1 << FEATURE_BITS) + 1, 1), np.float32), code[:0], code[:0])
-    # The table stays in half precision and is widened a block at a time: it is the largest thing the driver holds.
-    table = _dense([(np.frombuffer(r.places, np.uint16), np.frombuffer(r.values, np.float32)) for r in rows], np.float16)
+    # The table holds 16-bit fractions and is widened a block at a time: it is the largest thing the driver holds.
+    table = _dense([(np.frombuffer(r.places, np.uint16), np.frombuffer(r.values, np.float32)) for r in rows], FRACTION, np.int16)
     which = np.array([languages.index(r[language]) for r in rows])
     del rows
     blocks = [slice(i, i + BLOCK) for i in range(0, len(table), BLOCK)]
+
+    def widened(part: slice) -> np.ndarray:
+        block = table[part].astype(np.float32)
+        block *= np.float32(1 / FRACTION)
+        return block
+
     wanted = code[which]
     # Every language weighs the same, however many of its texts were drawn.
     share = (1 / np.bincount(which)[which] / len(languages)).astype(np.float32)[:, None]
@@ -137,13 +144,13 @@ def fit(
     for n in range(PASSES):
         total = SHRINK * ahead
         for part in blocks:
-            block = table[part].astype(np.float32)
+            block = widened(part)
             slope = -wanted[part] * share[part] / (1 + np.exp(np.clip(wanted[part] * (block @ ahead), -50, 50)))
             total += block.T @ slope
         moved = ahead - STEP * total
         ahead = moved + n / (n + 3) * (moved - weights)
         weights = moved
-    right = np.concatenate([table[part].astype(np.float32) @ weights for part in blocks]) * wanted > 0
+    right = np.concatenate([widened(part) @ weights for part in blocks]) * wanted > 0
     trust = np.stack([right[which == k].mean(axis=0) for k in range(len(languages))]) + 1e-3
     return Model(languages, weights, code, (trust / trust.sum(axis=1, keepdims=True)).astype(np.float32))
 
