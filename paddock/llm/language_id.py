@@ -10,9 +10,12 @@ also if single bits are wrong; a close second one marks the text as ambiguous.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +98,39 @@ def _dense(rows: list[tuple[np.ndarray, np.ndarray]], scale: int = 1, kind: type
     return table
 
 
+def train(languages: list[str], which: np.ndarray, blocks: list[np.ndarray]) -> Model:
+    """Fit one classifier per bit by accelerated gradient descent.
+
+    ``which`` says for each row the place of its language.  The rows' features come
+    in blocks of 16-bit fractions, which are widened one block at a time.
+    """
+
+    def widened(block: np.ndarray) -> np.ndarray:
+        wide = block.astype(np.float32)
+        wide *= np.float32(1 / FRACTION)
+        return wide
+
+    code = codewords(len(languages))
+    wanted = code[which]
+    # Every language weighs the same, however many of its texts were drawn.
+    share = (1 / np.bincount(which)[which] / len(languages)).astype(np.float32)[:, None]
+    ends = np.cumsum([len(block) for block in blocks])
+    parts = [slice(end - len(block), end) for end, block in zip(ends, blocks, strict=True)]
+    weights = ahead = np.zeros(((1 << FEATURE_BITS) + 1, code.shape[1]), np.float32)
+    for n in range(PASSES):
+        total = SHRINK * ahead
+        for part, block in zip(parts, blocks, strict=True):
+            wide = widened(block)
+            slope = -wanted[part] * share[part] / (1 + np.exp(np.clip(wanted[part] * (wide @ ahead), -50, 50)))
+            total += wide.T @ slope
+        moved = ahead - STEP * total
+        ahead = moved + n / (n + 3) * (moved - weights)
+        weights = moved
+    right = np.concatenate([widened(block) @ weights for block in blocks]) * wanted > 0
+    trust = np.stack([right[which == k].mean(axis=0) for k in range(len(languages))]) + 1e-3
+    return Model(languages, weights, code, (trust / trust.sum(axis=1, keepdims=True)).astype(np.float32))
+
+
 def labelled_sample(df: DataFrame, text: str, language: str, doc_id: str, per_language: int) -> DataFrame:
     """About ``per_language`` labelled texts with letters of each language, picked by a hash of their id."""
     labelled = df.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
@@ -119,40 +155,30 @@ def fit(
         found = [features(t) for t in texts]
         return {"places": [p.tobytes() for p, _ in found], "values": [v.tobytes() for _, v in found]}
 
-    sample = labelled_sample(df.select(doc_id, text, language), text, language, doc_id, per_language)
-    rows = map_values(sample, [doc_id, language], text, "places BINARY, values BINARY", run).collect()
-    rows.sort(key=lambda r: (r[language], str(r[doc_id])))
-    languages = sorted({r[language] for r in rows})
-    code = codewords(len(languages))
-    if not rows:
-        return Model([], np.zeros(((1 << FEATURE_BITS) + 1, 1), np.float32), code[:0], code[:0])
-    # The table holds 16-bit fractions and is widened a block at a time: it is the largest thing the driver holds.
-    table = _dense([(np.frombuffer(r.places, np.uint16), np.frombuffer(r.values, np.float32)) for r in rows], FRACTION, np.int16)
-    which = np.array([languages.index(r[language]) for r in rows])
-    del rows
-    blocks = [slice(i, i + BLOCK) for i in range(0, len(table), BLOCK)]
-
-    def widened(part: slice) -> np.ndarray:
-        block = table[part].astype(np.float32)
-        block *= np.float32(1 / FRACTION)
-        return block
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names: list[str] = []
+        blocks: list[np.ndarray] = []
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(start, BLOCK).to_pydict()
+                rows = zip(part["places"], part["values"], strict=True)
+                found = [(np.frombuffer(p, np.uint16), np.frombuffer(v, np.float32)) for p, v in rows]
+                names += part["language"]
+                blocks.append(_dense(found, FRACTION, np.int16))
+        if names:
+            languages, which = np.unique(names, return_inverse=True)
+            model = train(languages.tolist(), which, blocks)
+            yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
-    wanted = code[which]
-    # Every language weighs the same, however many of its texts were drawn.
-    share = (1 / np.bincount(which)[which] / len(languages)).astype(np.float32)[:, None]
-    weights = ahead = np.zeros((table.shape[1], code.shape[1]), np.float32)
-    for n in range(PASSES):
-        total = SHRINK * ahead
-        for part in blocks:
-            block = widened(part)
-            slope = -wanted[part] * share[part] / (1 + np.exp(np.clip(wanted[part] * (block @ ahead), -50, 50)))
-            total += block.T @ slope
-        moved = ahead - STEP * total
-        ahead = moved + n / (n + 3) * (moved - weights)
-        weights = moved
-    right = np.concatenate([widened(part) @ weights for part in blocks]) * wanted > 0
-    trust = np.stack([right[which == k].mean(axis=0) for k in range(len(languages))]) + 1e-3
-    return Model(languages, weights, code, (trust / trust.sum(axis=1, keepdims=True)).astype(np.float32))
+    sample = labelled_sample(df.select(doc_id, text, language), text, language, doc_id, per_language)
+    measured = map_values(sample, [doc_id, language], text, "places BINARY, values BINARY", run)
+    # The sample is bounded, so one task holds it; only the fitted weights reach the driver.
+    together = measured.repartition(1).sortWithinPartitions(language, doc_id, "places", "values")
+    fitted = together.select(F.col(language).alias("language"), "places", "values").mapInArrow(trained, "model BINARY").first()
+    if fitted is None:
+        none = codewords(0)
+        return Model([], np.zeros(((1 << FEATURE_BITS) + 1, 1), np.float32), none, none)
+    return pickle.loads(fitted.model)
 
 
 def decode(model: Model, outputs: np.ndarray) -> np.ndarray:
