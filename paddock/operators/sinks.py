@@ -217,10 +217,11 @@ def register_location(
     spark: SparkSession, name: str, path: str, columns_ddl: str, partitioned_by: Sequence[str] = ()
 ) -> DataFrame:
     """Attach an existing table folder under a catalog name without writing data,
-    recover its partitions and return the table read by name.
+    and return the table read by name.
 
-    Attaching the same folder again is fine; a name that stands for another
-    folder raises ``ValueError``.
+    Attaching the same folder again brings the name up to date with the files and
+    partitions now there; a name that stands for another folder raises
+    ``ValueError``.
     """
     if spark.catalog.tableExists(name):
         described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
@@ -232,7 +233,8 @@ def register_location(
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns_ddl}) USING parquet{parts} LOCATION '{path}'")
     if partitioned_by:
-        spark.catalog.recoverPartitions(name)
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

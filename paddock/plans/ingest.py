@@ -38,7 +38,15 @@ from pyspark.sql.types import StructType
 
 from ..functions.columns import full_name, race_timestamp, rename_columns, with_lineage
 from ..operators.changes import MergeConflictError, check_no_conflicts, upsert
-from ..operators.sinks import copy_stage, is_table_folder, remove_stage, stage, write_path
+from ..operators.sinks import (
+    copy_stage,
+    is_table_folder,
+    register_location,
+    remove_stage,
+    schema_ddl,
+    stage,
+    write_path,
+)
 from ..session import path_exists, read_small_files, write_small_file
 from ..sources.feeds import FEED_ORDER, LINEAGE_COLUMNS, PROCESSED_COLUMNS, feed, raw_schema
 from ..sources.raw import drop_dates, read_drop
@@ -278,8 +286,10 @@ def load_drop(
     data_source: str = "feed",
     feeds: Iterable[str] = FEED_ORDER,
     now=None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Load every feed of one drop; returns one report row per feed.
+    """Load every feed of one drop; returns one report row per feed.  With
+    ``database``, the tables can then be read by name there.
 
     A feed whose upsert would be ambiguous (two drop rows for one stored key)
     is left unchanged and the other feeds still load; its report row has
@@ -292,7 +302,9 @@ def load_drop(
         reports[f] = load_feed(spark, layers, f, source(f), file_date, data_source, now, skip_conflicts=True)
 
     # The feeds are separate tables, so they load side by side.
-    _run_side_by_side(one, feeds, parallel=True)
+    run_side_by_side(one, feeds, parallel=True)
+    if database:
+        register_processed(spark, layers, database, feeds)
     rows = [reports[f] for f in feeds]
     return spark.createDataFrame(
         [(r["feed"], r["file_date"], r["rows_read"], r["rows_stored"], r["failed"]) for r in rows], REPORT_SCHEMA
@@ -440,11 +452,11 @@ def load_all_drops(
 
     for d in ordered:
         source(d)
-    _run_side_by_side(load_feed_history, wanted, parallel)
+    run_side_by_side(load_feed_history, wanted, parallel)
     return load_summary(spark, layers)
 
 
-def _run_side_by_side(fn: Callable[[str], None], items: list[str], parallel: bool) -> None:
+def run_side_by_side(fn: Callable[[str], None], items: list[str], parallel: bool = True) -> None:
     """Run ``fn`` for every item, concurrently when ``parallel`` (Spark accepts
     jobs from several threads and runs them together), and re-raise the first
     error once all have finished."""
@@ -515,39 +527,55 @@ def load_archive(
     )
 
 
-# --- rebuilding the layers ---------------------------------------------------
+def load_valid_rows(
+    spark: SparkSession, layers: Layers, archive_root: str, data_source: str = "feed", checkpoint=None
+) -> DataFrame:
+    """Load every archived drop like ``load_archive``, but only the rows that
+    break no validation rule (see ``audit.with_failures``)."""
+    from ..sources.archive import archive_dates
+    from .audit import validate_archive
+
+    checked = validate_archive(spark, archive_root)
+
+    def valid_drop(file_date: str) -> DrainSource:
+        return lambda feed_name: checked[feed_name].where(F.col("passed") & (F.col("file_date") == file_date)).select(
+            *raw_schema(feed_name).fieldNames()
+        )
+
+    return load_all_drops(spark, layers, archive_dates(spark, archive_root), valid_drop, data_source, checkpoint)
+
+
+# --- catalog names and rebuilding the layers ----------------------------------
+
+
+def register_processed(spark: SparkSession, layers: Layers, database: str, feeds: Iterable[str] = FEED_ORDER) -> None:
+    """Make the processed tables readable as ``database.feed``, with the rows and
+    partitions they hold now.  They are external tables: dropping a name never
+    deletes data.  Call it again after each load."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in feeds:
+        if is_table_folder(spark, layers.processed(name)):
+            column = feed(name).partition_column
+            parts = [column] if column else []
+            ddl = schema_ddl(stored_schema(spark, name), last=parts)
+            register_location(spark, f"{database}.{name}", layers.processed(name), ddl, parts)
 
 
 def register_layers(
     spark: SparkSession, layers: Layers, processed_db: str, presentation_db: str, catalog_root: str
 ) -> None:
-    """Create both databases and register every stored table as an external
-    table over its folder (so dropping a registration never deletes data)."""
-    from ..operators.sinks import schema_ddl
+    """Create both databases where they are missing and register every stored
+    table, as ``register_processed`` does."""
     from .marts import MART_SCHEMAS, MART_TABLES
 
     for db in (processed_db, presentation_db):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{catalog_root}/{db}.db'")
-    for name in FEED_ORDER:
-        if not is_table_folder(spark, layers.processed(name)):
-            continue
-        f = feed(name)
-        parts = f" PARTITIONED BY ({f.partition_column})" if f.partition_column else ""
-        ddl = schema_ddl(stored_schema(spark, name), last=[f.partition_column] if f.partition_column else [])
-        spark.sql(
-            f"CREATE TABLE {processed_db}.{name} ({ddl}) USING parquet{parts} "
-            f"LOCATION '{layers.processed(name)}'"
-        )
-        if f.partition_column:
-            spark.catalog.recoverPartitions(f"{processed_db}.{name}")
+    register_processed(spark, layers, processed_db)
     for name in MART_TABLES:
-        if not is_table_folder(spark, layers.presentation(name)):
-            continue
-        spark.sql(
-            f"CREATE TABLE {presentation_db}.{name} ({MART_SCHEMAS[name]}) USING parquet "
-            f"PARTITIONED BY (race_year) LOCATION '{layers.presentation(name)}'"
-        )
-        spark.catalog.recoverPartitions(f"{presentation_db}.{name}")
+        if is_table_folder(spark, layers.presentation(name)):
+            register_location(
+                spark, f"{presentation_db}.{name}", layers.presentation(name), MART_SCHEMAS[name], ["race_year"]
+            )
 
 
 def rebuild_layers(

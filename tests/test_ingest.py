@@ -3,14 +3,16 @@
 import json
 import os
 import time
+import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.operators.changes import MergeConflictError
 from paddock.plans import ingest, marts
 from paddock.session import file_stamps, fresh_dir, make_dirs, path_exists
-from paddock.sources.feeds import LINEAGE_COLUMNS
-from paddock.sources.raw import read_csv_as_text, read_path
+from paddock.sources.feeds import FEED_ORDER, LINEAGE_COLUMNS
+from paddock.sources.raw import read_csv_as_text, read_drop, read_path
 
 
 def _write(path, text):
@@ -220,6 +222,36 @@ def test_a_conflicting_drop_is_skipped_and_later_drops_load(spark, two_drops):
     assert quali[2] == 3
 
 
+def test_tables_read_by_name_show_every_drop(spark, two_drops):
+    layers = ingest.Layers(fresh_dir(spark, "layers"))
+    database = f"loaded_{uuid.uuid4().hex[:8]}"
+    for date, races, results in (("2026-01-01", 2, 4), ("2026-01-08", 3, 6)):
+        ingest.load_drop(spark, layers, ingest.raw_drop_source(spark, two_drops, date), date, database=database)
+        assert spark.table(f"{database}.races").count() == races
+        assert spark.table(f"{database}.results").count() == results
+        assert {r.file_date for r in spark.table(f"{database}.circuits").collect()} == {date}
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    assert ingest.read_processed(spark, layers, "races").count() == 3
+
+
+def test_only_valid_rows_are_loaded(spark, two_drops):
+    archive = fresh_dir(spark, "archive")
+    for name in FEED_ORDER:
+        for date in ("2026-01-01", "2026-01-08"):
+            rows = read_drop(spark, two_drops, date, name).withColumn("file_date", F.lit(date))
+            rows.write.mode("append").parquet(f"{archive}/{name}.parquet")
+    layers = ingest.Layers(fresh_dir(spark, "layers"))
+    ingest.load_valid_rows(spark, layers, archive)
+
+    def ids(name, column):
+        return sorted(r[0] for r in ingest.read_processed(spark, layers, name).select(column).collect())
+
+    # Result 5 names an unknown race and 4 none; race 2 starts at '14h00'; driver 2 has a malformed birth date.
+    assert ids("results", "result_id") == [1, 2, 2, 3]
+    assert ids("races", "race_id") == [1, 3]
+    assert ids("drivers", "driver_id") == [1]
+
+
 def test_touched_seasons_without_year_or_rows_equal_a_rebuild(spark):
     root = fresh_dir(spark, "raw").replace("file:", "")
     quali = [{"qualifyId": 1, "raceId": 1, "driverId": 1, "constructorId": 1, "position": 1}]
