@@ -138,12 +138,12 @@ def _in_partitions(column: str, values: list) -> Column:
     return cond
 
 
-def _drop_profile(shaped: DataFrame, partition_column: str, keys) -> tuple[list, bool]:
-    """Partition values a drop touches, and whether any non-null key repeats.
+def _drop_profile(shaped: DataFrame, partition_column: str, keys) -> tuple[list, bool, int]:
+    """Partition values a drop touches, whether any non-null key repeats, and its rows.
 
     The partition column is a function of the keys, so counting rows per
     (partition, key) and then taking the largest count per partition answers
-    both in one job; the result has one row per touched partition.
+    all in one job; the result has one row per touched partition.
     """
     not_null = F.lit(True)
     for k in keys:
@@ -152,10 +152,10 @@ def _drop_profile(shaped: DataFrame, partition_column: str, keys) -> tuple[list,
         F.count(F.lit(1)).alias("__n"), F.first(not_null).alias("__keyed")
     )
     per_part = per_key.groupBy(partition_column).agg(
-        F.max(F.when(F.col("__keyed"), F.col("__n"))).alias("__most")
+        F.max(F.when(F.col("__keyed"), F.col("__n"))).alias("__most"), F.sum("__n").alias("__rows")
     )
     rows = per_part.collect()
-    return [r[0] for r in rows], any((r[1] or 0) > 1 for r in rows)
+    return [r[0] for r in rows], any((r[1] or 0) > 1 for r in rows), sum(r[2] for r in rows)
 
 
 @dataclass
@@ -166,7 +166,7 @@ class PlannedLoad:
     dimension, or a fact's first load), which can simply be written again after
     a failure; or ``staged`` names a folder holding the new content of the
     partitions an upsert touches, which was computed from the table itself and
-    is copied over it.
+    is copied over it.  ``rows_read`` is the drop's size where it is known.
     """
 
     feed: str
@@ -174,6 +174,7 @@ class PlannedLoad:
     dynamic: bool
     staged: str | None = None
     direct: DataFrame | None = None
+    rows_read: int | None = None
 
 
 def prepare_load(
@@ -200,19 +201,25 @@ def prepare_load(
     path = layers.processed(feed_name)
     if f.kind == "dimension" or create or not is_table_folder(spark, path):
         return PlannedLoad(feed_name, file_date, False, direct=shaped.select(*schema.fieldNames()))
-    # One pass over the drop finds the partitions it touches and whether it
-    # repeats a key; only partition values and a flag reach the driver.
-    touched, repeats = _drop_profile(shaped, f.partition_column, f.keys)
-    target = read_processed_stored(spark, layers, feed_name).where(
-        _in_partitions(f.partition_column, touched)
-    )
-    if repeats:
-        check_no_conflicts(target, shaped, f.keys)
-    new = upsert(target, shaped, f.keys, check=False).select(*schema.fieldNames())
-    # Stored rows arrive laid out by partition and the drop's rows are few, so
-    # the new partitions are written without a rebalancing shuffle.
-    staged = stage(spark, new, [f.partition_column], cluster=False)
-    return PlannedLoad(feed_name, file_date, True, staged=staged)
+    # The drop's text files are parsed once: every later step reads this copy.
+    parsed = stage(spark, shaped)
+    try:
+        drop = spark.read.schema(shaped.schema).parquet(parsed)
+        # One pass over the drop finds the partitions it touches and whether it
+        # repeats a key; only one row per partition reaches the driver.
+        touched, repeats, rows_read = _drop_profile(drop, f.partition_column, f.keys)
+        target = read_processed_stored(spark, layers, feed_name).where(
+            _in_partitions(f.partition_column, touched)
+        )
+        if repeats:
+            check_no_conflicts(target, drop, f.keys)
+        new = upsert(target, drop, f.keys, check=False).select(*schema.fieldNames())
+        # Stored rows arrive laid out by partition and the drop's rows are few, so
+        # the new partitions are written without a rebalancing shuffle.
+        staged = stage(spark, new, [f.partition_column], cluster=False)
+    finally:
+        remove_stage(spark, parsed)
+    return PlannedLoad(feed_name, file_date, True, staged=staged, rows_read=rows_read)
 
 
 def commit_load(spark: SparkSession, layers: Layers, load: PlannedLoad) -> None:
@@ -257,7 +264,7 @@ def load_feed(
         "failed": load is None,
         "feed": feed_name,
         "file_date": file_date,
-        "rows_read": raw.count(),
+        "rows_read": raw.count() if load is None or load.rows_read is None else load.rows_read,
         "rows_stored": read_processed_stored(spark, layers, feed_name).count(),
     }
 
