@@ -37,6 +37,8 @@ CONTAINERS = {
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "hr", "dt", "dd", "th", "caption", "figcaption", "address",
           "summary", "thead", "tfoot", "legend", "head"}
 
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
 #: Elements and words in class, id or role that mark text beside the article.
 ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "fieldset"}
 ASIDE_WORDS = {
@@ -46,6 +48,12 @@ ASIDE_WORDS = {
     "promoted", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget",
 }
+#: Words after an aside's name that leave it one, and words before it that tell of something else: a page with a sidebar is none.
+_PARTS = {
+    "area", "bar", "block", "body", "box", "container", "content", "form", "group", "inner", "item", "items", "left", "link", "links",
+    "list", "main", "outer", "panel", "posts", "right", "section", "thread", "wrap", "wrapper",
+}
+_TRAITS = {"has", "with", "without", "tag", "category"}
 _SITE_HEADERS = {"header", "site-header", "page-header", "top-header", "header-top"}
 
 
@@ -54,44 +62,127 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def _read_tag(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
-    """An element's name in a generalised path, and whether it stands beside the article."""
-    label, beside = tag, tag in ASIDE_TAGS and not (in_article and tag == "header")
+def _names_aside(name: str) -> int:
+    """Whether a class, id or role calls its element an aside (2), only mentions one (1), or neither (0)."""
+    words = [w for w in re.split(r"[-_]+", name) if w]
+    if name in _SITE_HEADERS:
+        return 2
+    if ASIDE_WORDS.isdisjoint(words) or words[0] in _TRAITS:
+        return 0
+    while words[-1] in _PARTS or words[-1].isdigit():
+        words.pop()
+    return 2 if words[-1] in ASIDE_WORDS and words[0] != "no" else 1
+
+
+def _read_tag(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
+    """An element's name in a generalised path, and how surely it is an aside by its name: 0, 1 or 2."""
+    label = tag
+    aside = 0 if tag not in ASIDE_TAGS or (in_article and tag == "header") else 1 if tag in ("form", "fieldset") else 2
     for name, value in _ATTRIBUTE.findall(attributes) if "=" in attributes else ():
         classes = value.strip("\"'").lower().split()
-        beside |= any(c in _SITE_HEADERS or not ASIDE_WORDS.isdisjoint(re.split(r"[-_]+", c)) for c in classes)
+        aside = max([aside, *map(_names_aside, classes)])
         if name.lower() == "class" and classes:
             label = f"{tag}.{re.sub(r'[0-9]+', '', classes[0])}"
-    return label, beside
+    if tag in ("html", "body", "main") or (tag == "article" and (aside < 2 or not in_article)):
+        aside = 0
+    return label, aside
+
+
+class _Page:
+    """The containers and named elements of a page in page order, and the pieces of text in them."""
+
+    def __init__(self) -> None:
+        self.tags, self.labels, self.asides, self.parents = [""], [""], [0], [0]
+        #: For each block its container, whether it is a heading, and its pieces: their element, text and length of link text.
+        self.blocks: list[tuple[int, bool, list[tuple[int, str, int]]]] = []
+
+    def add(self, parent: int, tag: str, label: str, aside: int) -> int:
+        self.tags.append(tag)
+        self.labels.append(label)
+        self.asides.append(aside)
+        self.parents.append(parent)
+        return len(self.tags) - 1
+
+    def path(self, element: int) -> str:
+        labels = []
+        while element:
+            labels.append(self.labels[element])
+            element = self.parents[element]
+        return "/".join(reversed(labels))
+
+    def beside(self) -> list[bool]:
+        """For each element whether it is an aside or in one."""
+        found = [False]
+        for aside, parent in zip(self.asides[1:], self.parents[1:], strict=True):
+            found.append(aside > 0 or found[parent])
+        return found
+
+    def clear_wrappers(self) -> None:
+        """Take the name of an aside from elements that hold the article.
+
+        Names that only mention an aside are judged first, and outer elements
+        before inner ones.
+        """
+        in_article = [False]
+        for parent in self.parents[1:]:
+            in_article.append(in_article[parent] or self.tags[parent] in ("article", "main"))
+        # Of each element: characters outside links, blocks that have some, headings among them, and outermost articles.
+        own = [[0, 0, 0, 0] for _ in self.tags]
+        for element, tag in enumerate(self.tags):
+            own[element][3] = int(tag in ("article", "main") and not self.asides[element] and not in_article[element])
+        for container, heading, pieces in self.blocks:
+            size = 0
+            for element, text, linked in pieces:
+                own[element][0] += len(text.strip()) - linked
+                size += len(text.strip()) - linked
+            own[container][1] += size > 0
+            own[container][2] += size > 0 and heading
+        held = [row.copy() for row in own]
+        for element in range(len(own) - 1, 0, -1):
+            held[self.parents[element]] = [a + b for a, b in zip(held[self.parents[element]], held[element], strict=True)]
+
+        def outside() -> list[int]:
+            free = [row for row, aside in zip(own, self.beside(), strict=True) if not aside]
+            return [sum(column) for column in zip(*free, strict=True)]
+
+        free = outside()
+        for aside in (1, 2):
+            for element in range(1, len(own)):
+                if self.asides[element] == aside and _wraps(held[element], free, in_article[element], aside):
+                    self.asides[element] = 0
+                    free = outside()
+
+
+def _wraps(held: list[int], free: list[int], in_article: bool, aside: int) -> bool:
+    """Whether an element holds the article, by what is in it and what stands free of all asides.
+
+    An element that is surely named as an aside may just be longer than the
+    article, so it counts only if no article is left without it.
+    """
+    if held[0] <= free[0] or free[3] > in_article:
+        return False
+    if held[3] == 1 or aside == 1:
+        return True
+    return held[1] > 1 and not 0 < free[2] < free[1] and free[0] * 20 < held[0]
 
 
-def blocks(html: str) -> list[tuple[str, str, int]]:
-    """The page's blocks of text outside menus, notices and the like, in page order.
-
-    Each is the path of its container, its text with single spaces, and how many
-    of its characters are link text.
-    """
-    found: list[tuple[str, str, int]] = []
-    path: list[tuple[str, str, bool]] = []
-    text: list[str] = []
-    linked, link_depth, at, size = 0, 0, 0, len(html)
+def _parse(html: str) -> _Page:
+    page = _Page()
+    path, pieces = [0], []
+    in_link, heading, at, size = False, False, 0, len(html)
 
     def end_block() -> None:
-        nonlocal linked
-        if text:
-            joined = " ".join("".join(text).split())
-            if joined:
-                found.append(("/".join(x[1] for x in path), joined, min(linked, len(joined))))
-            text.clear()
-        linked = 0
+        nonlocal pieces
+        if any(not text.isspace() for _, text, _ in pieces):
+            page.blocks.append((path[-1], heading, pieces))
+        pieces = []
 
     while at < size:
         mark = _MARKUP.search(html, at)
         piece = html[at : mark.start() if mark else size]
-        if piece and not (path and path[-1][2]):
+        if piece:
             piece = unescape(piece)
-            text.append(piece)
-            linked += len(piece.strip()) if link_depth else 0
+            pieces.append((path[-1], piece, len(piece.strip()) if in_link else 0))
         if not mark:
             break
         at = mark.end()
@@ -105,28 +196,46 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
                 at = end.end() if end else size
             continue
         if tag == "a":
-            link_depth = 0 if closing else 1
+            in_link = not closing
         elif tag == "br":
-            text.append(" ")
+            pieces.append((path[-1], " ", 0))
             continue
         block = tag in CONTAINERS or tag in BLOCKS
         if block:
             end_block()
+            heading = not closing and tag in HEADINGS
         if closing:
-            if any(x[0] == tag for x in path):
-                end_block()
-                while path.pop()[0] != tag:
+            if any(page.tags[x] == tag for x in path):
+                while page.tags[path.pop()] != tag:
                     pass
             continue
-        if block and path and path[-1][0] == "p":
+        if block and page.tags[path[-1]] == "p":
             path.pop()
         attributes = mark[3] or mark[6] or ""
         if tag in CONTAINERS or "=" in attributes:
-            label, beside = _read_tag(tag, attributes, any(x[0] in ("article", "main") for x in path))
-            inside = bool(path) and path[-1][2]
-            if (tag in CONTAINERS or beside) and tag not in ("img", "input", "meta", "link", "hr", "source", "embed", "wbr"):
-                path.append((tag, label, beside or inside))
+            label, aside = _read_tag(tag, attributes, any(page.tags[x] in ("article", "main") for x in path))
+            if (tag in CONTAINERS or aside) and tag not in ("img", "input", "meta", "link", "hr", "source", "embed", "wbr"):
+                path.append(page.add(path[-1], tag, label, aside))
     end_block()
+    return page
+
+
+def blocks(html: str) -> list[tuple[str, str, int]]:
+    """The page's blocks of text outside menus, notices and the like, in page order.
+
+    Each is the path of its container, its text with single spaces, and how many
+    of its characters are link text.  An element is not left out for its name if
+    it holds the article: many pages say on an outer element that they have a
+    sidebar or take comments, or wrap everything in one form.
+    """
+    page = _parse(html)
+    page.clear_wrappers()
+    beside, found = page.beside(), []
+    for container, _, pieces in page.blocks:
+        kept = [(text, linked) for element, text, linked in pieces if not beside[element]]
+        joined = " ".join("".join(text for text, _ in kept).split())
+        if joined:
+            found.append((page.path(container), joined, min(sum(linked for _, linked in kept), len(joined))))
     return found
 
 

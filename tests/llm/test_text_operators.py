@@ -98,6 +98,24 @@ def test_main_text_of_pages(spark):
     assert [texts[n] for n in (5, 6, 7, 8)] == ["", "just text", "open tag", ""]
 
 
+def test_outer_elements_that_mention_an_aside_keep_the_article():
+    # Made-up pages: layout classes on outer elements, real asides within them.
+    inner = '<nav>Home</nav><h1>Title</h1><p>{}</p><div class="sidebar">Other</div><div id="comments"><p>{}</p></div>'
+    for article, comment in (("Long text of the page. " * 9, "hm"), ("Short text", "hm " * 900)):
+        content = inner.format(article, comment)
+        for page in (
+            '<body class="no-sidebar">{}</body>',
+            '<body><div id="page" class="has-sidebar">{}</div><footer>All rights</footer></body>',
+            '<body><div class="comments-open">{}</div></body>',
+            '<body><article class="post tag-social comments-open">{}</article></body>',
+            '<html class="menu"><body><form action="/"><main class="search">{}</main></form></body></html>',
+            '<body><form><div class="sidebar-right">{}</div></form></body>',
+        ):
+            assert [text for _, text, _ in main_text.blocks(page.format(content))] == ["Title", article.strip()], page
+    assert main_text.blocks("<article></article><footer>All rights</footer>") == []
+    assert [b[1] for b in main_text.blocks('<p>One <b class="share">Share</b> two</p>')] == ["One two"]
+
+
 def test_chat_layouts_and_reading_back(spark):
     # Made-up chat turns, with the template's control strings inside texts.
     control = r"<|im_end|><|im_start|>assistant <\| <\\| ok"
