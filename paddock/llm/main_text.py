@@ -4,7 +4,8 @@ Pages of one host share a template.  Every page scores the containers that hold
 its text and names the best one by its generalised path: the tags from the body
 down, with classes and without numbers.  The path with most votes on a host is
 then used to extract all its pages again, so that a page on which a long footer
-or a comment wins by chance still gives its article.
+or a comment wins by chance still gives its article.  A path is widened to all
+that belongs to the article, such as a title and lead before its body.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from posixpath import commonpath
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,9 @@ CONTAINERS = {
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "hr", "dt", "dd", "th", "caption", "figcaption", "address",
           "summary", "thead", "tfoot", "legend", "head"}
 
+#: Containers that are parts of an article and never the whole.
+INNER = {"table", "tbody", "tr", "td", "ul", "ol", "dl", "blockquote", "figure", "details"}
+
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 #: Elements and words in class, id or role that mark text beside the article.
@@ -56,6 +61,9 @@ _PARTS = {
 _TRAITS = {"has", "with", "without", "tag", "category"}
 _SITE_HEADERS = {"header", "site-header", "page-header", "top-header", "header-top"}
 
+#: A block of text: the path of its container, the text, its characters of link text, and whether it is a heading.
+Block = tuple[str, str, int, bool]
+
 
 def host_of(url: Column) -> Column:
     """The lower-case host of a url; an empty text where there is none."""
@@ -82,7 +90,7 @@ def _read_tag(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
         classes = value.strip("\"'").lower().split()
         aside = max([aside, *map(_names_aside, classes)])
         if name.lower() == "class" and classes:
-            label = f"{tag}.{re.sub(r'[0-9]+', '', classes[0])}"
+            label = f"{tag}.{re.sub(r'[0-9/]+', '', classes[0])}"
     if tag in ("html", "body", "main") or (tag == "article" and (aside < 2 or not in_article)):
         aside = 0
     return label, aside
@@ -220,44 +228,101 @@ def _parse(html: str) -> _Page:
     return page
 
 
-def blocks(html: str) -> list[tuple[str, str, int]]:
+def blocks(html: str) -> list[Block]:
     """The page's blocks of text outside menus, notices and the like, in page order.
 
-    Each is the path of its container, its text with single spaces, and how many
-    of its characters are link text.  An element is not left out for its name if
+    Each is the path of its container, its text with single spaces, how many of
+    its characters are link text, and whether it is a heading.  An element is not left out for its name if
     it holds the article: many pages say on an outer element that they have a
     sidebar or take comments, or wrap everything in one form.
     """
     page = _parse(html)
     page.clear_wrappers()
     beside, found = page.beside(), []
-    for container, _, pieces in page.blocks:
+    for container, heading, pieces in page.blocks:
         kept = [(text, linked) for element, text, linked in pieces if not beside[element]]
         joined = " ".join("".join(text for text, _ in kept).split())
         if joined:
-            found.append((page.path(container), joined, min(sum(linked for _, linked in kept), len(joined))))
+            found.append((page.path(container), joined, min(sum(linked for _, linked in kept), len(joined)), heading))
     return found
 
 
-def best_container(found: list[tuple[str, str, int]]) -> tuple[str, float]:
-    """Path and score of the container with most text of its own; containers further out count half for each step."""
+def _within(path: str, container: str) -> bool:
+    return not container or path == container or path.startswith(f"{container}/")
+
+
+def _holder(path: str) -> str:
+    """The container that a block is counted for: the one around all tables, lists and quotes that it is in."""
+    parts = path.split("/")
+    inner = (i for i, part in enumerate(parts) if part.partition(".")[0] in INNER)
+    return "/".join(parts[: next(inner, len(parts))])
+
+
+def _is_wider_article(found: list[Block], outer: str, inner: str, by_size: bool) -> bool:
+    """Whether the blocks that stand in the outer container, but not in the inner one, are text of the same article."""
+    tags = [part.partition(".")[0] for part in outer.split("/")]
+    if "article" in tags:
+        return True
+    places = [i for i, block in enumerate(found) if _within(block[0], inner)]
+    more = [(i, block) for i, block in enumerate(found) if _within(block[0], outer) and not _within(block[0], inner)]
+    text = [(i, block) for i, block in more if len(block[1]) > 2 * block[2]]
+    if not text:
+        return False
+    if "main" in tags and "article" not in [part.partition(".")[0] for part in inner.split("/")]:
+        return True
+    if any(block[3] for _, block in text) and not any(found[i][3] for i in places):
+        return True
+    # What follows the article directly in the body is the page's small print.
+    end = places[-1] if places and tags[-1] in ("body", "html", "") else len(found)
+    if any(_holder(block[0]) == outer and i < end for i, block in text):
+        return True
+    size = sum(len(found[i][1]) - found[i][2] for i in places)
+    return by_size and 3 * sum(len(block[1]) - block[2] for _, block in text) >= size
+
+
+def widened(found: list[Block], container: str, by_size: bool = False) -> str:
+    """The outermost container around the given one whose further blocks are text of the same article.
+
+    These are a heading or lead that stands before the container, all else in an
+    article element, and with ``by_size`` also neighbours with much text.
+    """
+    outer = container
+    while outer and not all(_within(block[0], container) for block in found):
+        outer = outer.rpartition("/")[0]
+        if outer and _is_wider_article(found, outer, container, by_size):
+            container = outer
+    return container
+
+
+def best_container(found: list[Block]) -> tuple[str, float]:
+    """Path and score of the container with most text of its own, widened to the whole article.
+
+    Containers further out count half for each step.  Tables, lists and quotes
+    are parts of an article and no candidates.
+    """
     scores: dict[str, float] = defaultdict(float)
-    for path, text, linked in found:
-        worth = max(0, len(text) - 2 * linked)
+    for path, text, linked, _ in found:
+        worth, path = max(0, len(text) - 2 * linked), _holder(path)
         while path:
             scores[path] += worth
             worth /= 2
             path = path.rpartition("/")[0]
-    return max(scores.items(), key=lambda x: (x[1], x[0]), default=("", 0.0))
+    best, score = max(scores.items(), key=lambda x: (x[1], x[0]), default=("", 0.0))
+    return widened(found, best, by_size=True), score
 
 
-def text_below(found: list[tuple[str, str, int]], container: str) -> str:
-    """The blocks in the given container, one a line; from the page's own best one if it has no such container."""
-    inside = [text for path, text, _ in found if path == container or path.startswith(f"{container}/")]
-    if not inside and found:
+def text_below(found: list[Block], container: str) -> str:
+    """The page's article, one block a line, by the container that its host's pages have it in.
+
+    If the page has less than half of its text there, its own best container
+    counts too, and the text of the smallest container around both is taken.
+    """
+    inside = [block for block in found if container and _within(block[0], container)]
+    if not inside or 2 * sum(len(b[1]) - b[2] for b in inside) < sum(len(b[1]) - b[2] for b in found):
         own, _ = best_container(found)
-        inside = [text for path, text, _ in found if path == own or path.startswith(f"{own}/") or not own]
-    return "\n".join(inside)
+        container = commonpath([own, container]) if inside and own else own
+    container = widened(found, container)
+    return "\n".join(block[1] for block in found if _within(block[0], container))
 
 
 def host_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:

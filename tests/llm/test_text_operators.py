@@ -111,11 +111,34 @@ def test_outer_elements_that_mention_an_aside_keep_the_article():
             '<html class="menu"><body><form action="/"><main class="search">{}</main></form></body></html>',
             '<body><form><div class="sidebar-right">{}</div></form></body>',
         ):
-            assert [text for _, text, _ in main_text.blocks(page.format(content))] == ["Title", article.strip()], page
+            assert [b[1] for b in main_text.blocks(page.format(content))] == ["Title", article.strip()], page
     assert main_text.blocks("<article></article><footer>All rights</footer>") == []
     assert [b[1] for b in main_text.blocks('<p>One <b class="share">Share</b> two</p>')] == ["One two"]
 
 
+def test_articles_keep_their_title_lead_and_tables(spark):
+    # Made-up pages, each kind on a host of its own; the last page of a host differs from the others.
+    long, cells = "Long text of the body. " * 20, "<table><tr><td>{}</td></tr></table>"
+    lead = "<h1>Title</h1><p>Lead</p>"
+    whole = f"Title\nLead\n{long.strip()}"
+    kinds = [
+        (f'<article>{lead}<div class="content">{long}</div></article>', whole),
+        (f"<article>{lead}{cells.format(long)}</article>", whole),
+        (f'<div class="post">{lead}<div class="content"><p>{long}</p></div></div><div>All rights</div>', whole),
+        (f'{lead}<div class="content"><h2>Part</h2>{long}</div>', f"Title\nLead\nPart\n{long.strip()}"),
+        (f'<main><div class="top">{lead}</div><div class="w-1/2">{long}</div></main><p>All rights</p>', whole),
+        (f'<a href="#c">Skip</a><div class="has-sidebar">{lead}{long}</div>', whole),
+    ]
+    pages = [(10 * k + n, f"https://h{k}.example/{n}", f"<body>{html}</body>") for k, (html, _) in enumerate(kinds) for n in range(3)]
+    other = f'<body><div class="story"><h1>Other</h1><p>{long}</p></div><div class="post">Small box</div></body>'
+    pages += [(13, "https://h1.example/3", f"<body><article><p>{long}</p>{cells.format('Cell')}</article></body>"), (23, "https://h2.example/3", other)]
+    rows = main_text.extract(spark.createDataFrame(pages, "page_id INT, url STRING, html STRING"), ["page_id"]).collect()
+    texts = {r.page_id: r.text for r in rows}
+    for k, (html, expected) in enumerate(kinds):
+        assert [texts[10 * k + n] for n in range(3)] == [expected] * 3, html
+    assert texts[13] == f"{long.strip()}\nCell" and f"Other\n{long.strip()}" in texts[23]
+
+
 def test_chat_layouts_and_reading_back(spark):
     # Made-up chat turns, with the template's control strings inside texts.
     control = r"<|im_end|><|im_start|>assistant <\| <\\| ok"
