@@ -3,8 +3,8 @@
 The stream keeps one entry per distinct content, on disk and without expiry:
 its digest, how many rows had it, the identifier of the row to keep and where
 that row's text lies (file and row number).  A row whose digest is known is a
-hit, and a hit counts as a copy only after its full text has been compared with
-the kept one.  Starting the job again on the same state folder continues with
+hit, and hits count as copies only after all full texts behind the digest have
+been compared.  Starting the job again on the same state folder continues with
 the files that have arrived since.
 """
 
