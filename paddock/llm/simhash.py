@@ -8,6 +8,10 @@ at most one in the first two, two in the first three, three in all four.  The
 second segment then has an equal half as well.  So a pair is only looked at
 where a whole segment and half of the next are equal (24 bits, eight tables),
 only chains within their budgets reach the full comparison, and no link is lost.
+
+Many fingerprints may share such a key.  The other 40 bits are then cut into four
+pieces, one of which three differences must leave equal, and the fingerprints
+only meet where a piece is equal too.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.arrow_rows import map_values
@@ -38,6 +42,14 @@ COUNTED_SHINGLES = 1 << 16
 #: Neighbours in a sorted bucket up to this distance are compared all at once; larger buckets are searched.
 SMALL_BUCKET = 8
 
+#: Buckets with more fingerprints are split by further bits; searching one takes time with the square of its size.
+LARGE_BUCKET = 20_000
+
+#: Bits of a ring key and its table, and of the piece's number and content that follow them.
+KEY_BITS = SEGMENT_BITS + SEGMENT_BITS // 2
+PIECE_BITS = (BITS - KEY_BITS) // SEGMENTS
+SPLIT_BITS = PIECE_BITS + 3
+
 
 def simhash(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """The fingerprint of one text as an unsigned number; 0 for a text without words."""
@@ -68,23 +80,51 @@ def fingerprints(df: DataFrame, keep: list[str], text: str = "text", shingle_wor
     return map_values(df, keep, text, "fingerprint BIGINT", run)
 
 
+def _bits(fingerprint: str, start: int, size: int) -> Column:
+    return F.shiftrightunsigned(fingerprint, start % BITS).bitwiseAND(F.lit((1 << size) - 1))
+
+
 def ring_keys(fingerprint: str = "fingerprint"):
     """The eight keys of a fingerprint: a segment of the ring, and either half of the segment after it."""
     half = SEGMENT_BITS // 2
-
-    def bits(start: int, size: int):
-        return F.shiftrightunsigned(fingerprint, start % BITS).bitwiseAND(F.lit((1 << size) - 1))
-
     keys = []
     for segment in range(SEGMENTS):
         start = segment * SEGMENT_BITS
         for part in (0, 1):
             table = F.lit((segment * 2 + part) << (SEGMENT_BITS + half))
-            after = bits(start + SEGMENT_BITS + part * half, half)
-            keys.append(table + F.shiftleft(bits(start, SEGMENT_BITS), half) + after)
+            after = _bits(fingerprint, start + SEGMENT_BITS + part * half, half)
+            keys.append(table + F.shiftleft(_bits(fingerprint, start, SEGMENT_BITS), half) + after)
     return F.array(*keys)
 
 
+def _piece_keys(key: Column, fingerprint: str = "fingerprint") -> Column:
+    """A fingerprint's four keys within a bucket: the bucket's key and a piece of the bits that it leaves open."""
+    half = SEGMENT_BITS // 2
+    open_bits = []
+    for segment in range(SEGMENTS):
+        after = (segment + 1) * SEGMENT_BITS
+        far = F.shiftleft(_bits(fingerprint, after + SEGMENT_BITS, SEGMENT_BITS), SEGMENT_BITS) + _bits(
+            fingerprint, after + 2 * SEGMENT_BITS, SEGMENT_BITS
+        )
+        open_bits += [F.shiftleft(far, half) + _bits(fingerprint, after + (1 - part) * half, half) for part in (0, 1)]
+    left = F.get(F.array(*open_bits), F.shiftright(key, KEY_BITS).cast("int"))
+    return F.array(*(
+        F.shiftleft(key, SPLIT_BITS) + F.lit((i + 1) << PIECE_BITS)
+        + F.shiftright(left, i * PIECE_BITS).bitwiseAND(F.lit((1 << PIECE_BITS) - 1))
+        for i in range(SEGMENTS)
+    ))
+
+
+def bucketed(prints: DataFrame, large: int = LARGE_BUCKET) -> DataFrame:
+    """``key``, ``fingerprint`` and ``node``: a row for each bucket that a fingerprint is in, with large buckets split."""
+    keyed = prints.select(F.explode(ring_keys()).alias("key"), "fingerprint", "node")
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("size"))
+    crowded = stored(sizes.where(F.col("size") > large).select("key", F.lit(True).alias("split")), "large-buckets")
+    whole = F.array(F.shiftleft("key", SPLIT_BITS))
+    keys = F.when(F.col("split"), _piece_keys(F.col("key"))).otherwise(whole)
+    return keyed.join(crowded, "key", "left").select(F.explode(keys).alias("key"), "fingerprint", "node")
+
+
 def _linked(a: np.ndarray, b: np.ndarray, segment: np.ndarray | int, max_distance: int) -> np.ndarray:
     """Which pairs are linked: the chain from the given segment keeps its budgets, then the full distance counts."""
     differ = a ^ b
@@ -122,7 +162,7 @@ def _bucket_links(keys: np.ndarray, prints: np.ndarray, nodes: np.ndarray, max_d
     """Links within the buckets of rows sorted by key."""
     edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
     sizes = np.diff(edges)
-    segments = keys >> (SEGMENT_BITS + SEGMENT_BITS // 2 + 1)
+    segments = keys >> (SPLIT_BITS + KEY_BITS + 1)
     small = np.repeat(sizes <= SMALL_BUCKET, sizes)
     for lag in range(1, SMALL_BUCKET):
         at = np.flatnonzero((keys[lag:] == keys[:-lag]) & small[lag:])
@@ -135,7 +175,7 @@ def _bucket_links(keys: np.ndarray, prints: np.ndarray, nodes: np.ndarray, max_d
         yield from _search(prints[part], nodes[part], int(segments[edges[k]]), max_distance)
 
 
-def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def links(prints: DataFrame, max_distance: int = MAX_DISTANCE, large: int = LARGE_BUCKET) -> DataFrame:
     """Edges ``a``, ``b`` between ``node`` values that connect all fingerprints within ``max_distance`` bits.
 
     ``prints`` has one row per distinct ``fingerprint``.  The edges need not be
@@ -170,8 +210,7 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
         if waiting:
             yield from found([np.concatenate(c) for c in zip(*waiting, strict=True)])
 
-    keyed = prints.select(F.explode(ring_keys()).alias("key"), "fingerprint", "node")
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a BIGINT, b BIGINT")
+    return bucketed(prints, large).repartition("key").sortWithinPartitions("key").mapInArrow(run, "a BIGINT, b BIGINT")
 
 
 def near_duplicates(

@@ -56,6 +56,21 @@ def test_links_lose_no_pair_within_three_bits(spark):
     assert {n: found.get(n, n) for n in nodes} == expected
 
 
+def test_large_buckets_are_split_without_losing_a_link(spark):
+    draw = random.Random(6)
+    for segment in range(4):
+        # All share the first 24 bits of the ring from this segment on, and half of them have a neighbour three bits away.
+        prints = {0xABCDE5 | draw.getrandbits(40) << 24 for _ in range(600)}
+        prints |= {v ^ sum(1 << b for b in draw.sample(range(24, 64), 3)) for v in sorted(prints)[::2]}
+        turned = [(v << 16 * segment | v >> 64 - 16 * segment) & (1 << 64) - 1 for v in sorted(prints)]
+        rows = [(n, int(np.uint64(v).astype(np.int64))) for n, v in enumerate(turned)]
+        nodes = spark.createDataFrame(rows, "node BIGINT, fingerprint BIGINT")
+        assert simhash.bucketed(nodes, large=100).groupBy("key").count().agg(F.max("count")).first()[0] <= 20
+        found = {frozenset(r) for r in simhash.links(nodes, large=100).collect()}
+        close = {frozenset((a, b)) for a in range(len(turned)) for b in range(a) if (turned[a] ^ turned[b]).bit_count() <= 3}
+        assert len(close) >= 300 and found == close
+
+
 def test_near_copies_with_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(300))
     rows = [(5, text, "a"), (3, text.upper(), None), (9, text + " end", "a"), (7, None, None), (2, " \n", "b"), (8, "short text", "b"), (8, "short text", "b")]
