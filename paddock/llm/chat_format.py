@@ -2,7 +2,8 @@
 
 Records arrive as JSON in whatever layout their source uses.  The nested field
 paths of a record are hashed to a fingerprint, which selects a declared mapping
-to canonical turns (role and text).  Turns are then written with a template that
+to canonical turns (role and text); records with further metadata are mapped by
+the fields that a mapping needs.  Turns are then written with a template that
 marks where each begins and ends; the same control strings inside a text are
 escaped so that reading back gives the text unchanged.
 """
@@ -80,24 +81,47 @@ def known_layouts(layouts: tuple[Layout, ...] = LAYOUTS) -> dict[int, Layout]:
     """Layouts by the fingerprint of every set of fields they may have."""
     found = {}
     for layout in layouts:
-        fixed = {text for _, text in layout.turns} | {role for role, _ in layout.turns if _is_path(role, layout)}
-        fixed |= set(layout.extra)
+        fixed = _turn_fields(layout) | set(layout.extra)
         for size in range(len(layout.optional) + 1):
             for missing in combinations(layout.optional, size):
                 found.setdefault(fingerprint(fixed - set(missing)), layout)
     return found
 
 
+def _turn_fields(layout: Layout) -> set[str]:
+    return {text for _, text in layout.turns} | {role for role, _ in layout.turns if _is_path(role, layout)}
+
+
+def _overlap(a: str, b: str) -> bool:
+    """Whether two paths are equal or one lies within the other."""
+    return a == b or a.startswith((f"{b}.", f"{b}[")) or b.startswith((f"{a}.", f"{a}["))
+
+
+def layout_with_metadata(paths: set[str], layouts: tuple[Layout, ...] = LAYOUTS) -> Layout | None:
+    """The layout whose fields a record has beside metadata.
+
+    A field that holds a role or text in any layout is no metadata: a record
+    with one that its layout does not use has no layout, rather than lose it.
+    """
+    texts = set().union(*map(_turn_fields, layouts))
+    for layout in layouts:
+        fields = _turn_fields(layout)
+        if fields - set(layout.optional) <= paths and not any(_overlap(p, t) for p in paths - fields for t in texts):
+            return layout
+    return None
+
+
 def _is_path(role: str, layout: Layout) -> bool:
     return "[]" in role or len(layout.turns) == 1
 
 
 def _values(record, path: str) -> list:
-    """All values at a path, in order."""
-    found = [record]
+    """All values at a path, in order; null for an item of a list that lacks the field."""
+    found, items = [record], False
     for step in path.split("."):
         name, many = step.removesuffix("[]"), step.endswith("[]")
-        found = [x.get(name) for x in found if isinstance(x, dict) and name in x]
+        found = [x.get(name) for x in found if isinstance(x, dict) and (items or name in x)]
+        items |= many
         if many:
             found = [y for x in found if isinstance(x, list) for y in x]
     return found
@@ -120,7 +144,7 @@ def record_turns(record, layout: Layout) -> list[tuple[str, str]]:
 def canonical_turns(df: DataFrame, keep: list[str], record: str = "record") -> DataFrame:
     """Columns ``keep``, ``fingerprint``, ``layout``, ``place`` in the record, ``role`` and ``text``: a row per turn.
 
-    A null role or text is an empty one.  A record of unknown layout, or that is
+    A null role or text is an empty one, and metadata is ignored.  A record of unknown layout, or that is
     no JSON, gives one row with a null ``layout``, ``role`` and ``text``, so that
     it can be counted and a mapping added; a known layout with an empty list of
     messages gives no row.  Repeated records give repeated turns.
@@ -134,8 +158,9 @@ def canonical_turns(df: DataFrame, keep: list[str], record: str = "record") -> D
                 parsed = json.loads(content) if content is not None else None
             except ValueError:
                 parsed = None
-            mark = fingerprint(field_paths(parsed))
-            layout = layouts.get(mark) if isinstance(parsed, dict) else None
+            paths = field_paths(parsed)
+            mark = fingerprint(paths)
+            layout = (layouts.get(mark) or layout_with_metadata(paths)) if isinstance(parsed, dict) else None
             turns = record_turns(parsed, layout) if layout else [(None, None)]
             for place, (role, text) in enumerate(turns):
                 row = (i, mark, layout and layout.name, place, role, text)
@@ -179,9 +204,13 @@ class _Digest:
 
     def __init__(self) -> None:
         self.turns = self.loss_chars = self.chars = 0
+        self.whole = True
         self.content, self.loss = hashlib.sha256(), hashlib.sha256()
 
-    def add(self, turn: str, loss_start: int, loss_end: int) -> None:
+    def add(self, turn: str | None, loss_start: int, loss_end: int) -> None:
+        if turn is None:
+            self.whole = False
+            return
         role, _, text = turn.removeprefix(START).removesuffix(END + "\n").partition("\n")
         if not turn.startswith(START) or not turn.endswith(END + "\n") or START in text or END in text:
             raise ValueError("a formatted turn has control strings out of place")
@@ -199,7 +228,8 @@ def read_back(turns: DataFrame, conversation: str, order: list[Column]) -> DataF
     ``n_turns``, ``turns_sha256`` (role, line feed, text, line feed for each
     turn), ``loss_chars``, ``loss_sha256`` and ``formatted_chars``.  The turns of
     a conversation pass by in order and are added up one at a time, so a very
-    long conversation needs no more memory than a short one.
+    long conversation needs no more memory than a short one.  A conversation with
+    a null turn is left out.
     """
     key = turns.schema[conversation].dataType.simpleString()
     names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
@@ -218,13 +248,13 @@ def read_back(turns: DataFrame, conversation: str, order: list[Column]) -> DataF
             kind = batch.schema.field(0).type
             for this, turn, start, end in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if digest is None or this != now:
-                    if digest:
+                    if digest and digest.whole:
                         done.append(result())
                     now, digest = this, _Digest()
                 digest.add(turn, start, end)
             yield from pa.Table.from_batches(done).combine_chunks().to_batches() if done else []
             done = []
-        if digest:
+        if digest and digest.whole:
             yield result()
 
     columns = [conversation, "formatted", "loss_start", "loss_end"]
@@ -244,7 +274,15 @@ def formatted_digests(records: DataFrame) -> DataFrame:
     """Format records (``conv_id``, ``turn``, ``record``) and read the conversations back.
 
     Records are taken by ``turn``, those without one last; records with the same
-    ``turn`` by role and text.  Records of unknown layout are left out.
+    ``turn`` by role and text.  A conversation with a record of unknown layout is
+    left out as a whole; ``unknown_records`` names it.
     """
-    turns = canonical_turns(records, ["conv_id", "turn"]).where("layout IS NOT NULL")
-    return read_back(formatted(turns), "conv_id", [F.col("turn").asc_nulls_last(), F.col("place"), F.col("role"), F.col("text")])
+    turns = formatted(canonical_turns(records, ["conv_id", "turn"]))
+    turns = turns.withColumn("formatted", F.when(F.col("layout").isNotNull(), F.col("formatted")))
+    return read_back(turns, "conv_id", [F.col("turn").asc_nulls_last(), F.col("place"), F.col("role"), F.col("text")])
+
+
+def unknown_records(records: DataFrame) -> DataFrame:
+    """``conv_id``, ``fingerprint`` and ``records``: how many records of each unknown layout a conversation has."""
+    unknown = canonical_turns(records, ["conv_id"]).where("layout IS NULL")
+    return unknown.groupBy("conv_id", "fingerprint").agg(F.count("*").alias("records"))

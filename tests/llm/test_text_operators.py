@@ -161,3 +161,19 @@ def test_chat_layouts_and_reading_back(spark):
     assert digests[5].loss_chars == len(control) and digests[5].loss_sha256 == hashlib.sha256(control.encode()).hexdigest()
     assert digests[5].turns_sha256 == hashlib.sha256(f"user\np\nassistant\n{control}\n".encode()).hexdigest()
     assert 4 not in digests and digests[3].n_turns == 2
+
+
+def test_chat_records_with_metadata_and_unknown_records(spark):
+    # Made-up chat turns.
+    records = [
+        (1, 0, '{"id":7,"messages":[{"role":"user","content":"hi","at":1},{"role":"assistant","at":2}],"meta":{"lang":"en"}}'),
+        (2, 0, '{"role":"user","text":"q","score":0.5}'), (2, 1, '{"role":"assistant","text":"a"}'),
+        (3, 0, '{"role":"user","text":"q"}'), (3, 1, '{"speech":"a"}'),
+        (4, 0, '{"question":"q","answer":"a","system":"be kind"}'),
+        (5, 0, '{"messages":["hi",{"role":"user","content":"you"}]}'),
+    ]
+    rows = spark.createDataFrame(records, "conv_id INT, turn INT, record STRING")
+    digests = {r.conv_id: r for r in chat_format.formatted_digests(rows).collect()}
+    assert {k: r.n_turns for k, r in digests.items()} == {1: 2, 2: 2}
+    assert digests[1].turns_sha256 == hashlib.sha256(b"user\nhi\nassistant\n\n").hexdigest()
+    assert {r.conv_id: r.records for r in chat_format.unknown_records(rows).collect()} == {3: 1, 4: 1, 5: 1}
