@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
@@ -25,6 +25,12 @@ BATCH_BYTES = 8 << 20
 FROM = "__from"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Set the size of Arrow batches to ``BATCH_BYTES``, unless the session limits it itself."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_values(
     df: DataFrame,
     keep: list[str],
@@ -43,8 +49,7 @@ def map_values(
     ``BATCH_BYTES``.
     """
     value_type = BinaryType().simpleString()
-    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
-        df.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    limit_batches(df.sparkSession)
     source = df.select(*keep, (F.col(value) if isinstance(value, str) else value).cast(value_type).alias("__value"))
     added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     result = StructType([source.schema[c] for c in keep] + list(added))

@@ -10,23 +10,41 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import byte_bpe, language_id, line_dedup, main_text, mixing, quality_rules, simhash, stream_dedup
+from paddock.llm import (
+    byte_bpe,
+    language_id,
+    line_dedup,
+    main_text,
+    merkle_manifest,
+    mixing,
+    quality_rules,
+    secret_scan,
+    simhash,
+    stream_dedup,
+    token_links,
+)
 from paddock.llm.work import read_table, stored
 from paddock.session import fresh_dir
 
 #: The vocabulary for many languages, in the folder that the environment variable TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+#: The two vocabularies whose tokens are linked, in the same folder.
+LINKED_FILES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
+
+#: One document in so many is altered on purpose, to see that the manifest's proofs notice it.
+ALTERED = 5
+
 #: Shares of the sources in code point order, in turn, and the size of the mix against all documents.
 SOURCE_SHARES = [3.0, 1.0, 2.0]
 MIX_RATIO = 1.5
 
 
-def rank_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+def rank_file(name: str = RANK_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +111,43 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the runs of lines that an earlier document already has."""
     found = line_dedup.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "lines_removed", "text")
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, access keys, long hexadecimal numbers, private keys or signed tokens."""
+    found = secret_scan.scan(read_table(spark, folder, "documents"), ["doc_id"])
+    by_pattern = secret_scan.of_kinds("secrets", secret_scan.BY_PATTERN)
+    return found.select(
+        "doc_id",
+        *(F.size(secret_scan.of_kinds("secrets", (kind,))).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.BY_PATTERN),
+        F.sha2(secret_scan.as_text(by_pattern), 256).alias("base_sha256"),
+        secret_scan.as_text("secrets").alias("spans"),
+    )
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The dataset's Merkle manifest by source, and whether each document's proof accepts it; some are altered on purpose."""
+
+    def digest(text: Column) -> Column:
+        return merkle_manifest.row_digest("doc_id", "source", "lang", "n_chars", text)
+
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.crc32(F.col("doc_id").cast("string")) % ALTERED == 0
+    leaf = digest(F.col("text"))
+    rows = read_table(spark, folder, "documents").select(
+        "doc_id", "source", leaf.alias("leaf"), F.when(altered, digest(small)).otherwise(leaf).alias("received")
+    )
+    proofs = merkle_manifest.proofs(merkle_manifest.build(stored(rows, "digests"), "source", "doc_id", "leaf"))
+    return proofs.select(
+        "row.doc_id", "row.leaf", "subroot", "root",
+        F.sha2(merkle_manifest.siblings("proof"), 256).alias("proof_sha256"),
+        merkle_manifest.folded("row.received", "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_link_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common its links are in the corpus."""
+    aligned = token_links.align_texts(read_table(spark, folder, "documents"), *map(rank_file, LINKED_FILES), ["doc_id"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = token_links.link_scores(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
