@@ -82,14 +82,16 @@ def check_no_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]
 
 
 def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True
+    target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True, outcome: str | None = None
 ) -> DataFrame:
     """New rows of ``target`` after matched rows take every source value and
     unmatched source rows are inserted (repeats included).
 
     ``check`` first verifies that no stored key is matched by two source rows
     and raises ``MergeConflictError`` otherwise.  Output columns are the
-    target's, in its order; the source must carry all of them.
+    target's, in its order; the source must carry all of them.  ``outcome``
+    names a further column that tells ``kept``, ``updated`` and ``inserted`` rows
+    apart.
 
     The target is read twice: once whole, left-joined to the source on the
     keys (each stored row meets at most one source row, so the join never
@@ -109,14 +111,15 @@ def upsert(
         *[
             F.col(c) if c in keys else F.when(F.col(_S), F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c)
             for c in cols
-        ]
+        ],
+        *([F.when(F.col(_S), "updated").otherwise("kept").alias(outcome)] if outcome else []),
     )
     # Stored keys the source carries: the target's keys semi-joined to the
     # source's (the small side is the one built), so the anti-join that finds
     # new rows only ever holds keys of the drop.
     src_keys = src.select(*keys).distinct()
     matched = target.select(*keys).join(src_keys, keys, "left_semi").distinct()
-    inserted = source.join(matched, keys, "left_anti").select(*cols)
+    inserted = source.join(matched, keys, "left_anti").select(*cols, *([F.lit("inserted").alias(outcome)] if outcome else []))
     return updated.unionByName(inserted)
 
 

@@ -1,8 +1,7 @@
 """Loading dated drops into the processed layer.
 
-A drop's eight feeds are shaped into the processed tables (snake_case columns,
-dropped fields, the race start as a timestamp, the driver's full name, and the
-lineage columns ``data_source``, ``file_date``, ``ingested_date``) and written:
+A drop's eight feeds are shaped into the processed tables (see ``processed``)
+and written:
 
 * dimensions (circuits, races, constructors, drivers) replace their table in
   full; races is partitioned by ``race_year``;
@@ -12,225 +11,132 @@ lineage columns ``data_source``, ``file_date``, ``ingested_date``) and written:
   reads and rewrites only the partitions its drop touches, leaving every other
   partition's files as they were.
 
-A load computed from the drop alone (a dimension, a fact's first load) is
-written straight to its table and can simply be written again.  An upsert,
-which reads the table it replaces, is first written to a fresh staging folder
-and then copied over the touched partitions.  ``load_all_drops`` keeps a
-journal of staged, finished and failed loads, so a job stopped at any point
-can be started again: finished loads are skipped, a load whose copy was cut
-short is finished from its stage, and anything else is redone from the
-unchanged table.
+The drop's rows are kept as a delivery (see ``deliveries``), and an upsert then
+writes the touched partitions once, straight over the old ones.  A job stopped
+at any point can be started again: finished loads are skipped, and a table that
+was being written is worked out anew from its deliveries.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import json
-import time
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ..functions.columns import full_name, race_timestamp, rename_columns, with_lineage
 from ..operators.changes import MergeConflictError, check_no_conflicts, upsert
-from ..operators.sinks import (
-    copy_stage,
-    is_table_folder,
-    register_location,
-    remove_stage,
-    schema_ddl,
-    stage,
-    write_path,
+from ..operators.sinks import is_table_folder, overwrite_partitions, register_location, schema_ddl, write_path
+from ..sources.feeds import FEED_ORDER, feed, raw_schema
+from ..sources.raw import raw_feed_dates, read_drop
+from .deliveries import (
+    DONE,
+    FAILED,
+    RESTARTED,
+    WRITING,
+    JournalEntry,
+    deliver,
+    delivered,
+    finish_interrupted,
+    history,
+    journal_entries,
+    read_journal,
+    record,
+)
+from .processed import (
+    Layers,
+    processed_columns,
+    read_processed,
+    read_processed_stored,
+    shape,
+    stored_schema,
 )
-from ..session import path_exists, read_small_files, write_small_file
-from ..sources.feeds import FEED_ORDER, LINEAGE_COLUMNS, PROCESSED_COLUMNS, feed, raw_schema
-from ..sources.raw import drop_dates, read_drop
-
-DrainSource = Callable[[str], DataFrame]
-
-
-@dataclass(frozen=True)
-class Layers:
-    """Where the processed and presentation tables of one deployment live."""
-
-    root: str
-
-    def processed(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/processed/{table}"
-
-    def presentation(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/presentation/{table}"
-
-    @property
-    def journal(self) -> str:
-        return f"{self.root.rstrip('/')}/_load_journal"
-
-
-# --- shaping --------------------------------------------------------------
-
-
-def shape(
-    feed_name: str, raw: DataFrame, data_source: str, file_date: str, now=None
-) -> DataFrame:
-    """Raw feed rows -> processed rows (with lineage and partition column)."""
-    f = feed(feed_name)
-    df = raw
-    if feed_name == "races":
-        df = df.withColumn("race_timestamp", race_timestamp("date", "time"))
-    if feed_name == "drivers":
-        df = df.withColumn("name", full_name("name"))
-    df = rename_columns(df.drop(*f.dropped), f.renames)
-    df = with_lineage(df.select(*PROCESSED_COLUMNS[feed_name]), data_source, file_date, now)
-    if f.partition_column and f.partition_column not in df.columns:
-        df = df.withColumn(f.partition_column, F.expr(f.partition_expr))
-    return df
-
-
-_STORED: dict[str, StructType] = {}
-
-
-def stored_schema(spark: SparkSession, feed_name: str) -> StructType:
-    """Schema of a processed table as stored: partition column last."""
-    if feed_name not in _STORED:
-        _STORED[feed_name] = _stored_schema(spark, feed_name)
-    return _STORED[feed_name]
-
-
-def _stored_schema(spark: SparkSession, feed_name: str) -> StructType:
-    f = feed(feed_name)
-    empty = spark.createDataFrame([], raw_schema(feed_name))
-    s = shape(feed_name, empty, "", "").schema
-    if f.partition_column:
-        fields = [x for x in s.fields if x.name != f.partition_column] + [s[f.partition_column]]
-        s = StructType(fields)
-    return s
-
-
-def processed_columns(feed_name: str) -> list[str]:
-    return list(PROCESSED_COLUMNS[feed_name]) + list(LINEAGE_COLUMNS)
-
-
-def read_processed_stored(spark: SparkSession, layers: Layers, feed_name: str) -> DataFrame:
-    """A processed table with its partition column, as stored."""
-    return spark.read.schema(stored_schema(spark, feed_name)).parquet(layers.processed(feed_name))
 
+__all__ = ["Layers", "journal_entries", "processed_columns", "read_journal", "read_processed", "read_processed_stored", "shape", "stored_schema"]
 
-def read_processed(spark: SparkSession, layers: Layers, feed_name: str) -> DataFrame:
-    """A processed table in its published column order (storage-only partition
-    blocks left out); the stored schema is passed, so partition values keep
-    their types."""
-    return read_processed_stored(spark, layers, feed_name).select(*processed_columns(feed_name))
+DrainSource = Callable[[str], DataFrame]
 
 
 # --- one feed -------------------------------------------------------------
 
 
-def _in_partitions(column: str, values: list) -> Column:
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
+def plan_upsert(spark: SparkSession, layers: Layers, feed_name: str, drop: DataFrame, file_date: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the partitions that a drop touches, and the drop's rows.
 
-
-def _drop_profile(shaped: DataFrame, partition_column: str, keys) -> tuple[list, bool, int]:
-    """Partition values a drop touches, whether any non-null key repeats, and its rows.
-
-    The partition column is a function of the keys, so counting rows per
-    (partition, key) and then taking the largest count per partition answers
-    all in one job; the result has one row per touched partition.
+    The touched partitions are found in the drop and prune the table's scan while
+    it runs.  They are sent to all tasks: one number for each partition, of which
+    the planner holds a list in any case.
     """
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    per_key = shaped.groupBy(partition_column, *keys).agg(
-        F.count(F.lit(1)).alias("__n"), F.first(not_null).alias("__keyed")
-    )
-    per_part = per_key.groupBy(partition_column).agg(
-        F.max(F.when(F.col("__keyed"), F.col("__n"))).alias("__most"), F.sum("__n").alias("__rows")
-    )
-    rows = per_part.collect()
-    return [r[0] for r in rows], any((r[1] or 0) > 1 for r in rows), sum(r[2] for r in rows)
-
+    part = feed(feed_name).partition_column
+    drop = drop.where(F.col("file_date") == file_date)
+    touched = F.broadcast(drop.select(part).distinct())
+    return read_processed_stored(spark, layers, feed_name).join(touched, part, "left_semi"), drop
 
-@dataclass
-class PlannedLoad:
-    """A feed load ready to be written.
 
-    Either ``direct`` holds the new content, computed from the drop alone (a
-    dimension, or a fact's first load), which can simply be written again after
-    a failure; or ``staged`` names a folder holding the new content of the
-    partitions an upsert touches, which was computed from the table itself and
-    is copied over it.  ``rows_read`` is the drop's size where it is known.
-    """
-
-    feed: str
-    file_date: str
-    dynamic: bool
-    staged: str | None = None
-    direct: DataFrame | None = None
-    rows_read: int | None = None
+def write_upsert(target: DataFrame, drop: DataFrame, feed_name: str, path: str) -> tuple[int, int]:
+    """Upsert a drop into the partitions it touches; returns the numbers of updated and inserted rows, counted on the way."""
+    f = feed(feed_name)
+    counts = Observation()
+    new = upsert(target, drop, f.keys, check=False, outcome="__outcome").observe(
+        counts,
+        F.count_if(F.col("__outcome") == "updated").alias("updated"),
+        F.count_if(F.col("__outcome") == "inserted").alias("inserted"),
+    )
+    # Stored rows arrive laid out by partition and the drop's rows are few, so
+    # the new partitions are written without a rebalancing shuffle.
+    overwrite_partitions(new.drop("__outcome"), path, [f.partition_column], cluster=False)
+    return counts.get["updated"], counts.get["inserted"]
 
 
-def prepare_load(
+def _load(
     spark: SparkSession,
     layers: Layers,
     feed_name: str,
-    raw: DataFrame,
+    rows: DataFrame,
     file_date: str,
-    data_source: str = "feed",
-    now=None,
-    create: bool = False,
-) -> PlannedLoad:
-    """Work out a feed's new table content; an upsert's is written to a staging
-    folder.
-
-    Nothing is written to the table itself; a ``MergeConflictError`` is raised
-    here, before any change, when two drop rows match one stored row.  With
-    ``create`` the drop is taken as the table's first, whatever an interrupted
-    write of it has left.
-    """
-    f = feed(feed_name)
-    shaped = shape(feed_name, raw, data_source, file_date, now)
-    schema = stored_schema(spark, feed_name)
-    path = layers.processed(feed_name)
-    if f.kind == "dimension" or create or not is_table_folder(spark, path):
-        return PlannedLoad(feed_name, file_date, False, direct=shaped.select(*schema.fieldNames()))
-    # The drop's text files are parsed once: every later step reads this copy.
-    parsed = stage(spark, shaped)
-    try:
-        drop = spark.read.schema(shaped.schema).parquet(parsed)
-        # One pass over the drop finds the partitions it touches and whether it
-        # repeats a key; only one row per partition reaches the driver.
-        touched, repeats, rows_read = _drop_profile(drop, f.partition_column, f.keys)
-        target = read_processed_stored(spark, layers, feed_name).where(
-            _in_partitions(f.partition_column, touched)
-        )
-        if repeats:
+    data_source: str,
+    now,
+    past: list[JournalEntry],
+    files: str | None = None,
+    step: Callable[[str], None] = lambda name: None,
+) -> JournalEntry:
+    """Load one feed of one drop as the latest delivery and return its last journal entry."""
+    f, path = feed(feed_name), layers.processed(feed_name)
+    step(f"prepare {file_date} {feed_name}")
+    name = deliver(spark, layers, feed_name, shape(feed_name, rows, data_source, file_date, now), file_date)
+    drop = delivered(spark, layers, feed_name, [name]).drop("delivery")
+    entry = JournalEntry(file_date, feed_name, WRITING, name, files=files, rows_read=drop.count())
+    stored = next((e.rows_stored for e in reversed(past) if e.rows_stored is not None), 0)
+    creates = f.kind == "dimension" or all(e.status == FAILED for e in past)
+    if not creates:
+        target, drop = plan_upsert(spark, layers, feed_name, drop, file_date)
+        try:
             check_no_conflicts(target, drop, f.keys)
-        new = upsert(target, drop, f.keys, check=False).select(*schema.fieldNames())
-        # Stored rows arrive laid out by partition and the drop's rows are few, so
-        # the new partitions are written without a rebalancing shuffle.
-        staged = stage(spark, new, [f.partition_column], cluster=False)
-    finally:
-        remove_stage(spark, parsed)
-    return PlannedLoad(feed_name, file_date, True, staged=staged, rows_read=rows_read)
-
-
-def commit_load(spark: SparkSession, layers: Layers, load: PlannedLoad) -> None:
-    """Write a planned load to its table; repeatable."""
-    f = feed(load.feed)
-    pcols = [f.partition_column] if f.partition_column else None
-    target = layers.processed(load.feed)
-    if load.direct is not None:
-        write_path(load.direct, target, pcols)
+        except MergeConflictError as exc:
+            # The table stays as it was.  Recorded, so a rerun does not try it again.
+            return record(
+                spark, layers, replace(entry, status=FAILED, reason=str(exc)[:500], rows_updated=0, rows_inserted=0, rows_stored=stored)
+            )
+    record(spark, layers, entry)
+    step(f"commit {file_date} {feed_name}")
+    if creates:
+        write_path(drop, path, [f.partition_column] if f.partition_column else None)
+        updated, inserted, stored = 0, entry.rows_read, 0
     else:
-        copy_stage(spark, load.staged, stored_schema(spark, load.feed), target, pcols, load.dynamic)
+        updated, inserted = write_upsert(target, drop, feed_name, path)
+    step(f"record {file_date} {feed_name}")
+    return record(
+        spark, layers, replace(entry, status=DONE, rows_updated=updated, rows_inserted=inserted, rows_stored=stored + inserted)
+    )
+
+
+def _past(spark: SparkSession, layers: Layers, feed_name: str, entries: list[JournalEntry] | None) -> list[JournalEntry]:
+    """The deliveries of a feed, after finishing one that was cut short."""
+    entries = journal_entries(spark, layers) if entries is None else entries
+    if finish_interrupted(spark, layers, feed_name, entries):
+        entries = journal_entries(spark, layers)
+    return history(entries, feed_name)
 
 
 def load_feed(
@@ -242,31 +148,20 @@ def load_feed(
     data_source: str = "feed",
     now=None,
     skip_conflicts: bool = False,
-) -> dict:
-    """Load one feed of one drop (overwrite a dimension, upsert a fact) and
-    report the rows read from the drop and stored in the table afterwards.
-
-    With ``skip_conflicts``, a drop whose upsert would match one stored row
-    twice is not loaded (the table stays as it was) and the report carries
-    ``failed=True``; otherwise ``MergeConflictError`` is raised.
+    entries: list[JournalEntry] | None = None,
+) -> JournalEntry:
+    """Load one feed of one drop (overwrite a dimension, upsert a fact).
+
+    Returns the journal entry of the load: its status, and the rows read, updated,
+    inserted and stored.  A drop whose upsert would match one stored row twice is
+    not loaded; with ``skip_conflicts`` the entry says so, otherwise
+    ``MergeConflictError`` is raised.  A drop that is loaded again counts as newly
+    arrived.
     """
-    try:
-        load = prepare_load(spark, layers, feed_name, raw, file_date, data_source, now)
-    except MergeConflictError:
-        if not skip_conflicts:
-            raise
-        load = None
-    if load is not None:
-        commit_load(spark, layers, load)
-        if load.staged:
-            remove_stage(spark, load.staged)
-    return {
-        "failed": load is None,
-        "feed": feed_name,
-        "file_date": file_date,
-        "rows_read": raw.count() if load is None or load.rows_read is None else load.rows_read,
-        "rows_stored": read_processed_stored(spark, layers, feed_name).count(),
-    }
+    entry = _load(spark, layers, feed_name, raw, file_date, data_source, now, _past(spark, layers, feed_name, entries))
+    if entry.status == FAILED and not skip_conflicts:
+        raise MergeConflictError(feed(feed_name).keys, [entry.reason or ""])
+    return entry
 
 
 # --- one drop -------------------------------------------------------------
@@ -282,7 +177,7 @@ def archive_drop_source(spark: SparkSession, archive_root: str, file_date: str)
     return lambda feed_name: archive_drop(spark, archive_root, feed_name, file_date)
 
 
-REPORT_SCHEMA = "feed STRING, file_date STRING, rows_read BIGINT, rows_stored BIGINT, failed BOOLEAN"
+REPORT_COLUMNS = ("feed", "file_date", "status", "rows_read", "rows_updated", "rows_inserted", "rows_stored", "reason")
 
 
 def load_drop(
@@ -299,72 +194,36 @@ def load_drop(
     ``database``, the tables can then be read by name there.
 
     A feed whose upsert would be ambiguous (two drop rows for one stored key)
-    is left unchanged and the other feeds still load; its report row has
-    ``failed`` set and shows the table as it stayed.
+    is left unchanged and the other feeds still load; its report row has the
+    status ``failed`` and the reason, and shows the table as it stayed.
     """
     feeds = list(feeds)
-    reports: dict[str, dict] = {}
+    entries = journal_entries(spark, layers)
+    reports: dict[str, JournalEntry] = {}
 
     def one(f: str) -> None:
-        reports[f] = load_feed(spark, layers, f, source(f), file_date, data_source, now, skip_conflicts=True)
+        reports[f] = load_feed(spark, layers, f, source(f), file_date, data_source, now, skip_conflicts=True, entries=entries)
 
     # The feeds are separate tables, so they load side by side.
     run_side_by_side(one, feeds, parallel=True)
     if database:
         register_processed(spark, layers, database, feeds)
-    rows = [reports[f] for f in feeds]
-    return spark.createDataFrame(
-        [(r["feed"], r["file_date"], r["rows_read"], r["rows_stored"], r["failed"]) for r in rows], REPORT_SCHEMA
-    )
+    return _report(spark, [reports[f] for f in feeds])
 
 
-# --- many drops, resumable --------------------------------------------------
-
-JOURNAL_SCHEMA = "file_date STRING, feed STRING, status STRING, staged STRING, recorded_at TIMESTAMP"
-
-
-@dataclass
-class JournalEntry:
-    file_date: str
-    feed: str
-    status: str
-    staged: str | None
-    recorded_at: _dt.datetime
-
-
-def journal_entries(spark: SparkSession, layers: Layers) -> list[JournalEntry]:
-    """The load journal, oldest entry first.
-
-    Each entry is one small JSON file named by its creation time: a few per
-    drop and feed, so the whole journal is read on the driver without a job.
-    """
-    entries = []
-    for _name, text in read_small_files(spark, layers.journal):
-        d = json.loads(text)
-        entries.append(
-            JournalEntry(d["file_date"], d["feed"], d["status"], d.get("staged"),
-                         _dt.datetime.fromisoformat(d["recorded_at"]))
-        )
-    return entries
-
+def _report(spark: SparkSession, entries: Iterable[JournalEntry]) -> DataFrame:
+    schema = ", ".join(f"{c} {'BIGINT' if c.startswith('rows_') else 'STRING'}" for c in REPORT_COLUMNS)
+    return spark.createDataFrame([tuple(getattr(e, c) for c in REPORT_COLUMNS) for e in entries], schema)
 
-def read_journal(spark: SparkSession, layers: Layers) -> DataFrame:
-    rows = [(e.file_date, e.feed, e.status, e.staged, e.recorded_at) for e in journal_entries(spark, layers)]
-    return spark.createDataFrame(rows, JOURNAL_SCHEMA)
 
+def load_report(spark: SparkSession, layers: Layers) -> DataFrame:
+    """How each load that counts ended: ``loaded`` or ``failed`` and why, with the rows read, updated, inserted and stored."""
+    entries = journal_entries(spark, layers)
+    ended = [replace(e, status="loaded" if e.status == DONE else e.status) for f in FEED_ORDER for e in history(entries, f)]
+    return _report(spark, ended)
 
-def latest_entries(spark: SparkSession, layers: Layers) -> dict[tuple[str, str], JournalEntry]:
-    """The latest journal entry per (drop, feed)."""
-    return {(e.file_date, e.feed): e for e in journal_entries(spark, layers)}
 
-
-def _record(spark: SparkSession, layers: Layers, rows: list[tuple]) -> None:
-    for file_date, feed_name, status, staged in rows:
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        body = {"file_date": file_date, "feed": feed_name, "status": status, "staged": staged,
-                "recorded_at": now.isoformat()}
-        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
-        write_small_file(spark, f"{layers.journal}/{name}", json.dumps(body))
+# --- many drops, resumable --------------------------------------------------
 
 
 def load_once(
@@ -374,47 +233,23 @@ def load_once(
     file_date: str,
     rows: Callable[[], DataFrame],
     data_source: str = "feed",
-    before: JournalEntry | None = None,
+    entries: list[JournalEntry] | None = None,
+    files: str | None = None,
     step: Callable[[str], None] = lambda name: None,
-) -> None:
-    """Load one feed of one drop unless the journal says that it is loaded.
+) -> JournalEntry:
+    """Load one feed of one drop unless the journal says that it is loaded or has failed.
 
-    ``before`` is the load's latest journal entry.  A table's first load is
-    recorded as ``creating`` before anything is written, and is written again in
-    full if it was interrupted; taking its remains for an earlier drop's rows
-    would upsert the drop onto itself.
+    A load that was cut short while it wrote is finished from its delivery.
     """
-    status = before.status if before else None
-    if status in ("done", "failed"):
-        return
-    made_here = False
-    if status == "staged" and path_exists(spark, before.staged):
-        load = PlannedLoad(feed_name, file_date, True, staged=before.staged)
-    else:
-        step(f"prepare {file_date} {feed_name}")
-        try:
-            load = prepare_load(
-                spark, layers, feed_name, rows(), file_date, data_source, create=status == "creating"
-            )
-        except MergeConflictError as exc:
-            # The drop cannot be upserted; the table stays as it was and later
-            # drops still load.  Recorded, so a rerun does not try it again.
-            _record(spark, layers, [(file_date, feed_name, "failed", str(exc)[:500])])
-            return
-        made_here = load.staged is not None
-        _record(spark, layers, [(file_date, feed_name, "staged" if made_here else "creating", load.staged)])
-    step(f"commit {file_date} {feed_name}")
-    commit_load(spark, layers, load)
-    step(f"record {file_date} {feed_name}")
-    _record(spark, layers, [(file_date, feed_name, "done", load.staged)])
-    if made_here:
-        remove_stage(spark, load.staged)
+    past = _past(spark, layers, feed_name, entries)
+    known = [e for e in past if e.file_date == file_date]
+    return known[-1] if known else _load(spark, layers, feed_name, rows(), file_date, data_source, None, past, files, step)
 
 
 def load_all_drops(
     spark: SparkSession,
     layers: Layers,
-    dates: Iterable[str],
+    dates: Iterable[str] | Mapping[str, Iterable[str]],
     source_for: Callable[[str], DrainSource],
     data_source: str = "feed",
     checkpoint: Callable[[str], None] | None = None,
@@ -423,42 +258,33 @@ def load_all_drops(
 ) -> DataFrame:
     """Load every pending (drop, feed) in date order, resuming after a stop.
 
-    ``feeds`` limits the load to some feeds; a later call with more feeds loads
-    only what is still missing.  Each feed's drops load in date order; with
-    ``parallel`` the feeds (separate tables) load side by side, which keeps the
-    cluster busy while each small drop's jobs run.
-
-    The journal records a load as ``staged`` (its new content is complete in a
-    staging folder) or ``creating`` (it is about to write a whole table) and then
-    ``done``.  On a restart, ``done`` loads are skipped, a ``staged`` load is
-    finished by copying its stage again, a ``creating`` one is written again in
-    full, and any other load is computed afresh from its table, which is
-    unchanged.  A load whose upsert would match one stored row with two drop
-    rows is recorded as ``failed`` and skipped, leaving its table unchanged.
-    ``checkpoint`` is called with a step name between steps (used to stop the
-    job at a chosen point).
+    ``dates`` are the drops, or for each feed the drops that hold it.  ``feeds``
+    limits the load to some feeds; a later call with more feeds loads only what is
+    still missing.  Each feed's drops load in date order; with ``parallel`` the
+    feeds (separate tables) load side by side, which keeps the cluster busy while
+    each small drop's jobs run.
+
+    On a restart, finished loads are skipped and a load that was writing its table
+    is finished from its delivered rows.  A load whose upsert would match one
+    stored row with two drop rows is recorded as ``failed`` and skipped, leaving
+    its table unchanged.  ``checkpoint`` is called with a step name between steps
+    (used to stop the job at a chosen point).
 
     Returns one row per feed: ``feed, rows_stored, last_file_date``.
     """
     step = checkpoint or (lambda name: None)
-    last = latest_entries(spark, layers)
+    entries = journal_entries(spark, layers)
     wanted = [x for x in FEED_ORDER if x in set(feeds)]
-    ordered = sorted(dates)
-    sources: dict[str, DrainSource] = {}
-
-    def source(d: str) -> DrainSource:
-        if d not in sources:
-            sources[d] = source_for(d)
-        return sources[d]
+    of_feed = {f: sorted(dates[f] if isinstance(dates, Mapping) else dates) for f in wanted}
+    sources = {d: source_for(d) for d in sorted({d for found in of_feed.values() for d in found})}
 
     def load_feed_history(f: str) -> None:
-        # One feed's drops strictly in date order; feeds are independent
-        # tables, so different feeds load side by side.
-        for d in ordered:
-            load_once(spark, layers, f, d, lambda d=d: source(d)(f), data_source, last.get((d, f)), step)
+        # One feed's drops strictly in date order; feeds are independent tables, so different feeds load side by side.
+        known = _past(spark, layers, f, entries)
+        for d in of_feed[f]:
+            if all(e.file_date != d for e in known):
+                known = [*known, _load(spark, layers, f, sources[d](f), d, data_source, None, known, step=step)]
 
-    for d in ordered:
-        source(d)
     run_side_by_side(load_feed_history, wanted, parallel)
     return load_summary(spark, layers)
 
@@ -484,18 +310,13 @@ def run_side_by_side(fn: Callable[[str], None], items: list[str], parallel: bool
 
 def load_summary(spark: SparkSession, layers: Layers) -> DataFrame:
     """Per feed: rows in its processed table and the latest drop loaded."""
-    done = read_journal(spark, layers).where(F.col("status") == "done")
-    last = done.groupBy("feed").agg(F.max("file_date").alias("last_file_date"))
-    counts = None
+    entries = journal_entries(spark, layers)
+    rows = []
     for f in FEED_ORDER:
-        if not is_table_folder(spark, layers.processed(f)):
-            continue
-        c = read_processed_stored(spark, layers, f).agg(F.count(F.lit(1)).alias("rows_stored"))
-        c = c.select(F.lit(f).alias("feed"), "rows_stored")
-        counts = c if counts is None else counts.unionByName(c)
-    if counts is None:
-        return spark.createDataFrame([], "feed STRING, rows_stored BIGINT, last_file_date STRING")
-    return counts.join(last, "feed", "left").select("feed", "rows_stored", "last_file_date")
+        done = [e for e in history(entries, f) if e.status == DONE]
+        if done:
+            rows.append((f, read_processed_stored(spark, layers, f).count(), max(e.file_date for e in done)))
+    return spark.createDataFrame(rows, "feed STRING, rows_stored BIGINT, last_file_date STRING")
 
 
 def load_raw_drops(
@@ -505,7 +326,7 @@ def load_raw_drops(
     return load_all_drops(
         spark,
         layers,
-        drop_dates(spark, raw_root),
+        raw_feed_dates(spark, raw_root),
         lambda d: raw_drop_source(spark, raw_root, d),
         data_source,
         checkpoint,
@@ -521,12 +342,12 @@ def load_archive(
     feeds: Iterable[str] = FEED_ORDER,
 ) -> DataFrame:
     """Load every drop held in a feed archive, in date order, resuming after a stop."""
-    from ..sources.archive import archive_dates
+    from ..sources.archive import feed_dates
 
     return load_all_drops(
         spark,
         layers,
-        archive_dates(spark, archive_root),
+        feed_dates(spark, archive_root, list(feeds)),
         lambda d: archive_drop_source(spark, archive_root, d),
         data_source,
         checkpoint,
@@ -536,10 +357,14 @@ def load_archive(
 
 def load_valid_rows(
     spark: SparkSession, layers: Layers, archive_root: str, data_source: str = "feed", checkpoint=None
-) -> DataFrame:
+) -> dict[str, DataFrame]:
     """Load every archived drop like ``load_archive``, but only the rows that
-    break no validation rule (see ``audit.with_failures``)."""
-    from ..sources.archive import archive_dates
+    break no validation rule (see ``audit.with_failures``).
+
+    Returns every feed's delivered rows with the rules they break: those that are
+    not ``passed`` are the quarantine.
+    """
+    from ..sources.archive import feed_dates
     from .audit import validate_archive
 
     checked = validate_archive(spark, archive_root)
@@ -549,7 +374,8 @@ def load_valid_rows(
             *raw_schema(feed_name).fieldNames()
         )
 
-    return load_all_drops(spark, layers, archive_dates(spark, archive_root), valid_drop, data_source, checkpoint)
+    load_all_drops(spark, layers, feed_dates(spark, archive_root), valid_drop, data_source, checkpoint)
+    return checked
 
 
 # --- catalog names and rebuilding the layers ----------------------------------
@@ -568,26 +394,19 @@ def register_processed(spark: SparkSession, layers: Layers, database: str, feeds
             register_location(spark, f"{database}.{name}", layers.processed(name), ddl, parts)
 
 
-def register_layers(
-    spark: SparkSession, layers: Layers, processed_db: str, presentation_db: str, catalog_root: str
-) -> None:
-    """Create both databases where they are missing and register every stored
-    table, as ``register_processed`` does."""
+def register_marts(spark: SparkSession, layers: Layers, database: str) -> None:
+    """Make the presentation tables readable as ``database.table``, as ``register_processed`` does for the others."""
     from .marts import MART_SCHEMAS, MART_TABLES
 
-    for db in (processed_db, presentation_db):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{catalog_root}/{db}.db'")
-    register_processed(spark, layers, processed_db)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in MART_TABLES:
         if is_table_folder(spark, layers.presentation(name)):
-            register_location(
-                spark, f"{presentation_db}.{name}", layers.presentation(name), MART_SCHEMAS[name], ["race_year"]
-            )
+            register_location(spark, f"{database}.{name}", layers.presentation(name), MART_SCHEMAS[name], ["race_year"])
 
 
 def rebuild_layers(
     spark: SparkSession,
-    root: str,
+    layers: Layers,
     raw_root: str,
     processed_db: str = "processed",
     presentation_db: str = "presentation",
@@ -595,24 +414,21 @@ def rebuild_layers(
 ) -> DataFrame:
     """Empty both layers, reload every drop in date order and rebuild the marts.
 
-    Both databases are dropped with all their tables.  The tables are external,
-    so their old folders are not deleted here; the rebuild writes a new
-    generation of folders under ``root`` and registers those, so nothing from
-    before the rebuild is visible through the catalog.  Returns one row per
-    table: ``layer, table_name, rows``.
+    Both databases are dropped with all their tables and made again at the layers'
+    locations.  The tables' folders are overwritten in place by the first load, and
+    the journal starts anew, so nothing from before the rebuild is left in any
+    table.  Returns one row per table: ``layer, table_name, rows``.
     """
-    import uuid
-
     from .marts import MART_TABLES, read_mart, refresh_marts
 
-    for db in (processed_db, presentation_db):
+    for db, folder in ((processed_db, layers.processed("_database")), (presentation_db, layers.presentation("_database"))):
         spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
-    generation = f"{root.rstrip('/')}/gen-{uuid.uuid4().hex[:12]}"
-    layers = Layers(generation)
-    load_raw_drops(spark, layers, raw_root, data_source)
-    dates = drop_dates(spark, raw_root)
-    refresh_marts(spark, layers, dates[-1])
-    register_layers(spark, layers, processed_db, presentation_db, f"{generation}/_catalog")
+        spark.sql(f"CREATE DATABASE {db} LOCATION '{folder}'")
+    record(spark, layers, JournalEntry("", "", RESTARTED))
+    summary = load_raw_drops(spark, layers, raw_root, data_source)
+    refresh_marts(spark, layers, summary.agg(F.max("last_file_date")).first()[0])
+    register_processed(spark, layers, processed_db)
+    register_marts(spark, layers, presentation_db)
     counts = [("processed", t, read_processed_stored(spark, layers, t).count()) for t in FEED_ORDER]
     counts += [("presentation", t, read_mart(spark, layers, t).count()) for t in MART_TABLES]
     return spark.createDataFrame(counts, "layer STRING, table_name STRING, rows BIGINT")

@@ -8,21 +8,29 @@ returns the stored table.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.sinks import overwrite_partitions, register_location, schema_ddl
 from ..session import fresh_dir
-from ..sources.archive import archive_dates, archive_drop
+from ..sources.archive import archive_dates, archive_drop, feed_dates
 from . import marts
 from ..sources.feeds import FEED_ORDER
+from .deliveries import backfill_drop, withdraw_drop
 from .ingest import (
     Layers,
     archive_drop_source,
+    load_all_drops,
     load_archive,
     load_drop,
+    load_report,
+    load_valid_rows,
     processed_columns,
     read_processed,
+    register_marts,
     shape,
     stored_schema,
 )
@@ -93,6 +101,88 @@ def orphan_results_job(spark: SparkSession, archive_root: str) -> DataFrame:
     return marts.orphan_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"])
 
 
+def _each_drop(spark: SparkSession, archive_root: str, layers: Layers, feeds=FEED_ORDER, **named):
+    """Load the archive's drops one by one; gives the date after each."""
+    held = feed_dates(spark, archive_root, list(feeds))
+    for d in sorted({d for dates in held.values() for d in dates}):
+        source = archive_drop_source(spark, archive_root, d)
+        load_drop(spark, layers, source, d, DATA_SOURCE, [f for f in feeds if d in held[f]], **named)
+        yield d
+
+
+def load_outcomes_job(spark: SparkSession, archive_root: str) -> DataFrame:
+    """How the load of every feed of every drop ended, and the rows it read, updated, inserted and left stored."""
+    return load_report(spark, processed_layer(spark, archive_root)).drop("reason")
+
+
+def load_valid_rows_job(spark: SparkSession, archive_root: str) -> DataFrame:
+    """Load only valid rows, and account for every delivered row: read, rejected, and stored after the load."""
+    layers = Layers(fresh_dir(spark, "layers"))
+    checked = load_valid_rows(spark, layers, archive_root, DATA_SOURCE)
+    counts = [
+        df.groupBy("file_date").agg(F.count("*").alias("rows_read"), F.count_if(~F.col("passed")).alias("rows_rejected")).withColumn("feed", F.lit(f))
+        for f, df in checked.items()
+    ]
+    stored = load_report(spark, layers).select("feed", "file_date", "rows_stored")
+    return reduce(DataFrame.unionByName, counts).join(stored, ["feed", "file_date"]).select(
+        "feed", "file_date", "rows_read", "rows_rejected", "rows_stored"
+    )
+
+
+def catalog_after_each_drop_job(spark: SparkSession, archive_root: str) -> DataFrame:
+    """What SQL by name sees of both layers after each drop."""
+    layers, tag = Layers(fresh_dir(spark, "layers")), uuid.uuid4().hex[:8]
+    databases = {"processed": (f"processed_{tag}", FEED_ORDER), "presentation": (f"presentation_{tag}", marts.MART_TABLES)}
+    seen = []
+    for d in _each_drop(spark, archive_root, layers, database=databases["processed"][0]):
+        marts.refresh_marts(spark, layers, d)
+        register_marts(spark, layers, databases["presentation"][0])
+        seen += [
+            (d, layer, t, spark.sql(f"SELECT count(*) FROM {database}.{t}").first()[0]) for layer, (database, tables) in databases.items() for t in tables
+        ]
+    return spark.createDataFrame(seen, "file_date STRING, layer STRING, table_name STRING, rows BIGINT")
+
+
+def withdraw_drop_job(spark: SparkSession, archive_root: str, file_date: str | None = None) -> DataFrame:
+    """The results after a drop (unless given, the last but one) was taken back from all tables."""
+    layers = Layers(fresh_dir(spark, "layers"))
+    load_archive(spark, layers, archive_root, DATA_SOURCE)
+    dates = archive_dates(spark, archive_root)
+    marts.refresh_marts(spark, layers, dates[-1])
+    file_date = file_date or dates[-2]
+    withdraw_drop(spark, layers, file_date)
+    marts.refresh_marts(spark, layers, max(d for d in dates if d != file_date))
+    return read_processed(spark, layers, "results")
+
+
+def backfill_drop_job(spark: SparkSession, archive_root: str, file_date: str | None = None) -> DataFrame:
+    """The results after a drop (unless given, the last but one) arrived later than the drops that follow it."""
+    layers = Layers(fresh_dir(spark, "layers"))
+    held = feed_dates(spark, archive_root)
+    dates = sorted({d for found in held.values() for d in found})
+    file_date = file_date or dates[-2]
+    in_time = {f: [d for d in found if d != file_date] for f, found in held.items()}
+    load_all_drops(spark, layers, in_time, lambda d: archive_drop_source(spark, archive_root, d), DATA_SOURCE)
+    marts.refresh_marts(spark, layers, dates[-1])
+    late = [f for f, found in held.items() if file_date in found]
+    backfill_drop(spark, layers, archive_drop_source(spark, archive_root, file_date), file_date, DATA_SOURCE, late)
+    marts.refresh_marts(spark, layers, dates[-1])
+    return read_processed(spark, layers, "results")
+
+
+def standings_revisions_job(spark: SparkSession, archive_root: str) -> DataFrame:
+    """Every change that a drop made to the published driver standings."""
+    layers, states = Layers(fresh_dir(spark, "layers")), fresh_dir(spark, "standings")
+    dates = []
+    for d in _each_drop(spark, archive_root, layers, MART_FEEDS):
+        p = {t: read_processed(spark, layers, t) for t in MART_FEEDS}
+        results = marts.race_results(p["results"], p["races"], p["circuits"], p["drivers"], p["constructors"], d)
+        marts.driver_standings(results).write.parquet(f"{states}/file_date={d}")
+        dates.append(d)
+    stored = spark.read.schema(f"{marts.MART_SCHEMAS['driver_standings']}, file_date STRING").parquet(states)
+    return marts.standings_revisions(stored, dates)
+
+
 SEASON_SUMMARY_SQL = """
 SELECT r.race_year,
        CAST(count(DISTINCT r.race_id) AS BIGINT) AS races,

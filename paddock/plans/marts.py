@@ -159,6 +159,29 @@ def dominant_teams(calculated: DataFrame, min_rows: int = 50) -> DataFrame:
     return dominance(calculated, "team_name", None, min_rows)
 
 
+def standings_revisions(states: DataFrame, dates: list[str]) -> DataFrame:
+    """What each drop changed in the driver standings.
+
+    ``states`` holds the standings as they stood after each of the drops ``dates``,
+    marked by ``file_date``.  Every state is compared with the one before: it is the
+    later side at its own drop and the earlier side at the next.  Both sides of a
+    group meet in one aggregation, in which nulls equal nulls.
+    """
+    group, values = ["race_year", "driver_name", "driver_nationality"], ["total_points", "wins", "rank"]
+    following = F.create_map(*(F.lit(x) for pair in zip(dates, [*dates[1:], None], strict=True) for x in pair))
+    row = F.struct(*values)
+    after = states.where(F.col("file_date") != dates[0]).select("file_date", *group, row.alias("after"))
+    before = states.where(F.col("file_date") != dates[-1]).select(following[F.col("file_date")].alias("file_date"), *group, row.alias("before"))
+    sides = after.unionByName(before, allowMissingColumns=True)
+    both = sides.groupBy("file_date", *group).agg(
+        F.first("before", ignorenulls=True).alias("before"), F.first("after", ignorenulls=True).alias("after")
+    )
+    named = {"total_points": "points", "wins": "wins", "rank": "rank"}
+    return both.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        "file_date", *group, *(F.col(f"{side}.{v}").alias(f"{named[v]}_{side}") for v in values for side in ("before", "after"))
+    )
+
+
 # --- writing the presentation layer ---------------------------------------
 
 MART_SCHEMAS = {

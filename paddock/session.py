@@ -53,6 +53,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits a path that may hold ``*``."""
+    fs, p = file_system(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder (empty when it is absent)."""
     fs, p = file_system(spark, path)

@@ -10,11 +10,12 @@ text parsing but applies exactly the same shaping and upsert rules.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .feeds import raw_schema
+from .feeds import FEED_ORDER, raw_schema
 
 
 def archive_path(root: str, table: str) -> str:
@@ -40,12 +41,11 @@ def archive_drop(spark: SparkSession, root: str, feed_name: str, file_date: str)
     )
 
 
-def archive_dates(spark: SparkSession, root: str, tables: Sequence[str] = ("circuits", "constructors")) -> list[str]:
+def archive_dates(spark: SparkSession, root: str, tables: Sequence[str] = FEED_ORDER) -> list[str]:
     """Every drop date present in the given feeds, oldest first.
 
-    Each drop repeats the small dimension feeds in full, so these name all drops
-    and the large feeds need not be read.  Only the distinct dates reach the
-    driver.
+    A drop need not hold every feed, so all are asked unless some are named; of
+    each only the dates are read, and only distinct ones reach the driver.
     """
     frames = [read_archive(spark, root, t).select("file_date") for t in tables]
     union = frames[0]
@@ -54,6 +54,15 @@ def archive_dates(spark: SparkSession, root: str, tables: Sequence[str] = ("circ
     return sorted(r[0] for r in union.distinct().collect() if r[0] is not None)
 
 
+def feed_dates(spark: SparkSession, root: str, feeds: Sequence[str] = FEED_ORDER) -> dict[str, list[str]]:
+    """For each feed the dates of the drops that hold rows of it, oldest first."""
+    frames = [read_archive(spark, root, f).select(F.lit(f).alias("feed"), "file_date").distinct() for f in feeds]
+    found: dict[str, list[str]] = {f: [] for f in feeds}
+    for r in reduce(DataFrame.unionByName, frames).where("file_date IS NOT NULL").collect():
+        found[r.feed].append(r.file_date)
+    return {f: sorted(dates) for f, dates in found.items()}
+
+
 def latest_drop(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Rows of the latest drop of a dimension feed: its current state."""
     df = read_archive(spark, root, table)

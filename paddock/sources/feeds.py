@@ -39,6 +39,8 @@ RACE_BLOCK = 100
 # its own key: an upsert then touches only the partitions of its source keys and
 # a row that moves to another race is replaced in place, never left behind.
 QUALIFY_BLOCK = 1000
+# The block of rows without a key.
+NO_BLOCK = -1
 
 FEEDS: dict[str, Feed] = {
     "circuits": Feed(
@@ -117,7 +119,7 @@ FEEDS: dict[str, Feed] = {
         dropped=("statusId",),
         keys=("result_id", "race_id"),
         partition_column="race_block",
-        partition_expr=f"CAST(floor(race_id / {RACE_BLOCK}) AS BIGINT)",
+        partition_expr=f"CAST(coalesce(floor(race_id / {RACE_BLOCK}), {NO_BLOCK}) AS BIGINT)",
     ),
     "pit_stops": Feed(
         name="pit_stops",
@@ -132,7 +134,7 @@ FEEDS: dict[str, Feed] = {
         renames={"raceId": "race_id", "driverId": "driver_id"},
         keys=("race_id", "driver_id", "stop"),
         partition_column="race_block",
-        partition_expr=f"CAST(floor(race_id / {RACE_BLOCK}) AS BIGINT)",
+        partition_expr=f"CAST(coalesce(floor(race_id / {RACE_BLOCK}), {NO_BLOCK}) AS BIGINT)",
     ),
     "lap_times": Feed(
         name="lap_times",
@@ -145,7 +147,7 @@ FEEDS: dict[str, Feed] = {
         renames={"raceId": "race_id", "driverId": "driver_id"},
         keys=("race_id", "driver_id", "lap"),
         partition_column="race_block",
-        partition_expr=f"CAST(floor(race_id / {RACE_BLOCK}) AS BIGINT)",
+        partition_expr=f"CAST(coalesce(floor(race_id / {RACE_BLOCK}), {NO_BLOCK}) AS BIGINT)",
     ),
     "qualifying": Feed(
         name="qualifying",
@@ -165,7 +167,7 @@ FEEDS: dict[str, Feed] = {
         },
         keys=("qualify_id",),
         partition_column="qualify_block",
-        partition_expr=f"CAST(floor(qualify_id / {QUALIFY_BLOCK}) AS BIGINT)",
+        partition_expr=f"CAST(coalesce(floor(qualify_id / {QUALIFY_BLOCK}), {NO_BLOCK}) AS BIGINT)",
     ),
 }
 

@@ -193,6 +193,56 @@ def test_the_stream_takes_a_drop_with_old_files(spark, two_drops):
     assert _values(spark, layers, "results") == _values(spark, expected, "results")
 
 
+def test_a_drop_that_arrives_in_parts_is_never_half_applied(spark, two_drops):
+    from paddock.streaming import drops
+
+    layers, checkpoint = ingest.Layers(fresh_dir(spark, "layers")), fresh_dir(spark, "checkpoint")
+    expected = ingest.Layers(fresh_dir(spark, "layers"))
+    # The first drop's results become a folder of files, one of which comes late.
+    whole = f"{two_drops}/2026-01-01/results.json"
+    lines = open(whole, encoding="utf-8").read().splitlines(keepends=True)
+    os.rename(whole, f"{two_drops}/all.json")
+    _write(f"{whole}/part-1.json", "".join(lines[:2]))
+    drops.start_results_ingest(spark, two_drops, layers, checkpoint).awaitTermination()
+    _write(f"{whole}/part-2.json", "".join(lines[2:]))
+    for _ in range(2):
+        with pytest.raises(Exception, match="more files arrived for the drop 2026-01-01"):
+            drops.start_results_ingest(spark, two_drops, layers, checkpoint).awaitTermination()
+    drops.reload_drop(spark, layers, two_drops, "2026-01-01")
+    drops.start_results_ingest(spark, two_drops, layers, checkpoint).awaitTermination()
+    ingest.load_raw_drops(spark, expected, two_drops)
+    assert _values(spark, layers, "results") == _values(spark, expected, "results")
+
+
+def test_a_drop_with_results_alone_is_loaded(spark, two_drops):
+    archive = fresh_dir(spark, "archive")
+    for name in FEED_ORDER:
+        for date in ("2026-01-01", "2026-01-08"):
+            if date == "2026-01-01" or name == "results":
+                read_drop(spark, two_drops, date, name).withColumn("file_date", F.lit(date)).write.mode("append").parquet(f"{archive}/{name}.parquet")
+    layers = ingest.Layers(fresh_dir(spark, "layers"))
+    last = {r.feed: r.last_file_date for r in ingest.load_archive(spark, layers, archive).collect()}
+    assert last == {name: "2026-01-08" if name == "results" else "2026-01-01" for name in FEED_ORDER}
+    assert ingest.read_processed(spark, layers, "results").where("file_date = '2026-01-08'").count() == 4
+    assert ingest.read_processed(spark, layers, "circuits").count() == 2
+
+
+def test_rebuilt_layers_hold_nothing_from_before(spark, two_drops):
+    root, tag = fresh_dir(spark, "deployment"), uuid.uuid4().hex[:8]
+    layers = ingest.Layers(root, f"{root}/a/processed", f"{root}/b/presentation")
+    # A made-up drop that is gone when the layers are rebuilt.
+    known = ingest.raw_drop_source(spark, two_drops, "2026-01-08")
+    ingest.load_drop(spark, layers, known, "2025-12-31", database=f"processed_{tag}")
+    spark.sql(f"CREATE TABLE processed_{tag}.foreign_table AS SELECT 1 AS x")
+    counts = {r.table_name: r.rows for r in ingest.rebuild_layers(spark, layers, two_drops, f"processed_{tag}", f"presentation_{tag}").collect()}
+    expected = ingest.Layers(fresh_dir(spark, "layers"))
+    ingest.load_raw_drops(spark, expected, two_drops)
+    for name in FEED_ORDER:
+        assert _values(spark, layers, name) == _values(spark, expected, name)
+        assert spark.table(f"processed_{tag}.{name}").count() == counts[name]
+    assert {r.tableName for r in spark.sql(f"SHOW TABLES IN processed_{tag}").collect()} == set(FEED_ORDER)
+
+
 def test_doubled_quotes_in_csv_text(spark, workdir):
     _write(f"{workdir}/circuits.csv", "circuitId,circuitRef,name,location,country,lat,lng,alt,url\n"
            '1,"a","The ""Old"" Ring, North","Town","CH",47.1,8.5,3,"u"\n')

@@ -84,3 +84,24 @@ def test_race_results_drops_orphans(spark):
     assert orphans == {(2, "unknown_race"), (3, "unknown_circuit")}
     calc = marts.calculated_race_results(results, races, drivers, teams)
     assert [r.race_year for r in calc.collect()] == [2020]
+
+
+def test_revisions_list_new_gone_and_changed_groups(spark):
+    # Made-up standings after three drops; driver B has no nationality, and C's name changes case.
+    states = {
+        "d1": [("A", "x", 5.0, 1, 1), ("B", None, None, 0, 2), ("C", "y", 1.0, 0, 3)],
+        "d2": [("A", "x", 5.0, 1, 1), ("B", None, 2.0, 0, 2), ("c", "y", 1.0, 0, 3)],
+        "d3": [("A", "x", 5.0, 1, 1), ("B", None, 2.0, 0, 2)],
+    }
+    rows = [(2020, *r, d) for d, found in states.items() for r in found]
+    frame = spark.createDataFrame(
+        rows, "race_year INT, driver_name STRING, driver_nationality STRING, total_points DOUBLE, wins BIGINT, rank INT, file_date STRING"
+    )
+    found = {tuple(r) for r in marts.standings_revisions(frame, list(states)).collect()}
+    assert found == {
+        ("d2", 2020, "B", None, None, 2.0, 0, 0, 2, 2),
+        ("d2", 2020, "C", "y", 1.0, None, 0, None, 3, None),
+        ("d2", 2020, "c", "y", None, 1.0, None, 0, None, 3),
+        ("d3", 2020, "c", "y", 1.0, None, 0, None, 3, None),
+    }
+    assert marts.standings_revisions(frame.where("file_date = 'd1'"), ["d1"]).count() == 0
