@@ -11,7 +11,7 @@ that belongs to the article, such as a title and lead before its body.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 from posixpath import commonpath
 
@@ -27,7 +27,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 #: Elements whose content is no markup or no text.
-OPAQUE = {"script", "style", "noscript", "template", "title", "textarea", "iframe", "svg", "math", "object", "select"}
+OPAQUE = {"script", "style", "noscript", "template", "title", "textarea", "iframe", "svg", "select", "annotation", "annotation-xml"}
 
 #: Elements that hold other blocks and may be a page's main container.
 CONTAINERS = {
@@ -58,9 +58,19 @@ _PARTS = {
     "area", "bar", "block", "body", "box", "container", "content", "form", "group", "inner", "item", "items", "left", "link", "links",
     "list", "main", "outer", "panel", "posts", "right", "section", "thread", "wrap", "wrapper",
 }
+_READERS = {"comment", "comments", "disqus", "replies"}
 _TRAITS = {"has", "with", "without", "tag", "category"}
 _SITE_HEADERS = {"header", "site-header", "page-header", "top-header", "header-top"}
 
+#: How surely an element is an aside: its name mentions one among other words, its tag is a form's, or its name or tag says so.
+MENTIONED, FORM, SURE = 1, 2, 3
+
+#: Elements within one another that are told apart.  Deeper ones, as on pages that never close a tag, count as part of the last.
+DEEPEST = 60
+
+#: Characters that a block must still count for with a container further out.
+LEAST_WORTH = 1 / 64
+
 #: A block of text: the path of its container, the text, its characters of link text, and whether it is a heading.
 Block = tuple[str, str, int, bool]
 
@@ -71,27 +81,30 @@ def host_of(url: Column) -> Column:
 
 
 def _names_aside(name: str) -> int:
-    """Whether a class, id or role calls its element an aside (2), only mentions one (1), or neither (0)."""
+    """Whether a class, id or role calls its element an aside (``SURE``), only mentions one (``MENTIONED``), or neither (0)."""
     words = [w for w in re.split(r"[-_]+", name) if w]
     if name in _SITE_HEADERS:
-        return 2
+        return SURE
     if ASIDE_WORDS.isdisjoint(words) or words[0] in _TRAITS:
         return 0
     while words[-1] in _PARTS or words[-1].isdigit():
         words.pop()
-    return 2 if words[-1] in ASIDE_WORDS and words[0] != "no" else 1
+    return SURE if words[-1] in ASIDE_WORDS and words[0] != "no" else MENTIONED
 
 
 def _read_tag(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
-    """An element's name in a generalised path, and how surely it is an aside by its name: 0, 1 or 2."""
+    """An element's name in a generalised path, and how surely it is an aside."""
     label = tag
-    aside = 0 if tag not in ASIDE_TAGS or (in_article and tag == "header") else 1 if tag in ("form", "fieldset") else 2
+    aside = 0 if tag not in ASIDE_TAGS or (in_article and tag == "header") else FORM if tag in ("form", "fieldset") else SURE
     for name, value in _ATTRIBUTE.findall(attributes) if "=" in attributes else ():
         classes = value.strip("\"'").lower().split()
+        if name.lower() == "id" and tag == "section" and in_article and _READERS.isdisjoint(re.split(r"[-_\s]+", " ".join(classes))):
+            # Sections of an article are named after their headings, whatever these are about.
+            continue
         aside = max([aside, *map(_names_aside, classes)])
         if name.lower() == "class" and classes:
             label = f"{tag}.{re.sub(r'[0-9/]+', '', classes[0])}"
-    if tag in ("html", "body", "main") or (tag == "article" and (aside < 2 or not in_article)):
+    if tag in ("html", "body", "main") or (tag == "article" and (aside < SURE or not in_article)):
         aside = 0
     return label, aside
 
@@ -111,12 +124,14 @@ class _Page:
         self.parents.append(parent)
         return len(self.tags) - 1
 
-    def path(self, element: int) -> str:
-        labels = []
-        while element:
-            labels.append(self.labels[element])
-            element = self.parents[element]
-        return "/".join(reversed(labels))
+    def paths(self) -> list[str]:
+        """The path of every element; equal ones share one string."""
+        known: dict[tuple[str, str], str] = {}
+        found = [""]
+        for label, parent in zip(self.labels[1:], self.parents[1:], strict=True):
+            above = found[parent]
+            found.append(known.get((above, label)) or known.setdefault((above, label), f"{above}/{label}" if above else label))
+        return found
 
     def beside(self) -> list[bool]:
         """For each element whether it is an aside or in one."""
@@ -134,29 +149,34 @@ class _Page:
         in_article = [False]
         for parent in self.parents[1:]:
             in_article.append(in_article[parent] or self.tags[parent] in ("article", "main"))
-        # Of each element: characters outside links, blocks that have some, headings among them, and outermost articles.
-        own = [[0, 0, 0, 0] for _ in self.tags]
+        # Of each element: characters outside links, blocks that have some, headings among them, outermost articles, and characters of links.
+        own = [[0, 0, 0, 0, 0] for _ in self.tags]
         for element, tag in enumerate(self.tags):
             own[element][3] = int(tag in ("article", "main") and not self.asides[element] and not in_article[element])
         for container, heading, pieces in self.blocks:
             size = 0
             for element, text, linked in pieces:
                 own[element][0] += len(text.strip()) - linked
+                own[element][4] += linked
                 size += len(text.strip()) - linked
             own[container][1] += size > 0
             own[container][2] += size > 0 and heading
         held = [row.copy() for row in own]
         for element in range(len(own) - 1, 0, -1):
             held[self.parents[element]] = [a + b for a, b in zip(held[self.parents[element]], held[element], strict=True)]
+        # A mere mention is no proof: such an element is only left out if it holds little but links, like a menu.
+        for element in range(1, len(own)):
+            if self.asides[element] == MENTIONED and held[element][4] <= held[element][0]:
+                self.asides[element] = 0
 
         def outside() -> list[int]:
             free = [row for row, aside in zip(own, self.beside(), strict=True) if not aside]
             return [sum(column) for column in zip(*free, strict=True)]
 
         free = outside()
-        for aside in (1, 2):
+        for levels in ((MENTIONED, FORM), (SURE,)):
             for element in range(1, len(own)):
-                if self.asides[element] == aside and _wraps(held[element], free, in_article[element], aside):
+                if self.asides[element] in levels and _wraps(held[element], free, in_article[element], self.asides[element]):
                     self.asides[element] = 0
                     free = outside()
 
@@ -169,7 +189,7 @@ def _wraps(held: list[int], free: list[int], in_article: bool, aside: int) -> bo
     """
     if held[0] <= free[0] or free[3] > in_article:
         return False
-    if held[3] == 1 or aside == 1:
+    if held[3] == 1 or aside < SURE:
         return True
     return held[1] > 1 and not 0 < free[2] < free[1] and free[0] * 20 < held[0]
 
@@ -177,7 +197,10 @@ def _wraps(held: list[int], free: list[int], in_article: bool, aside: int) -> bo
 def _parse(html: str) -> _Page:
     page = _Page()
     path, pieces = [0], []
+    # Open elements that are too deep to be told apart, by tag.
+    deeper: Counter[str] = Counter()
     in_link, heading, at, size = False, False, 0, len(html)
+    marked = html.rfind(">") + 1
 
     def end_block() -> None:
         nonlocal pieces
@@ -186,8 +209,9 @@ def _parse(html: str) -> _Page:
         pieces = []
 
     while at < size:
-        mark = _MARKUP.search(html, at)
-        piece = html[at : mark.start() if mark else size]
+        # No tag ends behind the last ">", so what is left is text up to an open comment.
+        mark = _MARKUP.search(html, at) if at < marked else None
+        piece = html[at : mark.start()] if mark else html[at:].partition("<!--")[0]
         if piece:
             piece = unescape(piece)
             pieces.append((path[-1], piece, len(piece.strip()) if in_link else 0))
@@ -200,8 +224,9 @@ def _parse(html: str) -> _Page:
         closing = bool(mark[1] or mark[4])
         if tag in OPAQUE:
             if not closing and not (mark[3] or mark[6] or "").endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
-                at = end.end() if end else size
+                end = re.compile(rf"</{re.escape(tag)}\b", re.IGNORECASE).search(html, at)
+                at = html.find(">", end.end()) + 1 if end else 0
+                at = at or size
             continue
         if tag == "a":
             in_link = not closing
@@ -213,16 +238,21 @@ def _parse(html: str) -> _Page:
             end_block()
             heading = not closing and tag in HEADINGS
         if closing:
-            if any(page.tags[x] == tag for x in path):
+            if deeper[tag]:
+                deeper[tag] -= 1
+            elif any(page.tags[x] == tag for x in path):
                 while page.tags[path.pop()] != tag:
                     pass
             continue
         if block and page.tags[path[-1]] == "p":
             path.pop()
         attributes = mark[3] or mark[6] or ""
-        if tag in CONTAINERS or "=" in attributes:
+        # Ids of headings repeat their words, and names within a line belong to a sentence: neither tells of an aside.
+        if tag in CONTAINERS or ("=" in attributes and tag in BLOCKS and tag not in HEADINGS and tag != "hr"):
             label, aside = _read_tag(tag, attributes, any(page.tags[x] in ("article", "main") for x in path))
-            if (tag in CONTAINERS or aside) and tag not in ("img", "input", "meta", "link", "hr", "source", "embed", "wbr"):
+            if len(path) > DEEPEST:
+                deeper[tag] += tag in CONTAINERS
+            elif tag in CONTAINERS or aside:
                 path.append(page.add(path[-1], tag, label, aside))
     end_block()
     return page
@@ -238,12 +268,12 @@ def blocks(html: str) -> list[Block]:
     """
     page = _parse(html)
     page.clear_wrappers()
-    beside, found = page.beside(), []
+    beside, paths, found = page.beside(), page.paths(), []
     for container, heading, pieces in page.blocks:
         kept = [(text, linked) for element, text, linked in pieces if not beside[element]]
         joined = " ".join("".join(text for text, _ in kept).split())
         if joined:
-            found.append((page.path(container), joined, min(sum(linked for _, linked in kept), len(joined)), heading))
+            found.append((paths[container], joined, min(sum(linked for _, linked in kept), len(joined)), heading))
     return found
 
 
@@ -263,11 +293,13 @@ def _is_wider_article(found: list[Block], outer: str, inner: str, by_size: bool)
     tags = [part.partition(".")[0] for part in outer.split("/")]
     if "article" in tags:
         return True
-    places = [i for i, block in enumerate(found) if _within(block[0], inner)]
-    more = [(i, block) for i, block in enumerate(found) if _within(block[0], outer) and not _within(block[0], inner)]
-    text = [(i, block) for i, block in more if len(block[1]) > 2 * block[2]]
+    paths = {block[0] for block in found}
+    inside = {path for path in paths if _within(path, inner)}
+    around = {path for path in paths if _within(path, outer)} - inside
+    text = [(i, block) for i, block in enumerate(found) if block[0] in around and len(block[1]) > 2 * block[2]]
     if not text:
         return False
+    places = [i for i, block in enumerate(found) if block[0] in inside]
     if "main" in tags and "article" not in [part.partition(".")[0] for part in inner.split("/")]:
         return True
     if any(block[3] for _, block in text) and not any(found[i][3] for i in places):
@@ -286,8 +318,8 @@ def widened(found: list[Block], container: str, by_size: bool = False) -> str:
     These are a heading or lead that stands before the container, all else in an
     article element, and with ``by_size`` also neighbours with much text.
     """
-    outer = container
-    while outer and not all(_within(block[0], container) for block in found):
+    outer, paths = container, {block[0] for block in found}
+    while outer and not all(_within(path, container) for path in paths):
         outer = outer.rpartition("/")[0]
         if outer and _is_wider_article(found, outer, container, by_size):
             container = outer
@@ -303,7 +335,7 @@ def best_container(found: list[Block]) -> tuple[str, float]:
     scores: dict[str, float] = defaultdict(float)
     for path, text, linked, _ in found:
         worth, path = max(0, len(text) - 2 * linked), _holder(path)
-        while path:
+        while path and worth >= LEAST_WORTH:
             scores[path] += worth
             worth /= 2
             path = path.rpartition("/")[0]

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from array import array
 
 import tiktoken
@@ -113,7 +114,32 @@ def test_outer_elements_that_mention_an_aside_keep_the_article():
         ):
             assert [b[1] for b in main_text.blocks(page.format(content))] == ["Title", article.strip()], page
     assert main_text.blocks("<article></article><footer>All rights</footer>") == []
-    assert [b[1] for b in main_text.blocks('<p>One <b class="share">Share</b> two</p>')] == ["One two"]
+    # A word within a sentence belongs to it, whatever its class.
+    assert [b[1] for b in main_text.blocks('<p>One <b class="share">share</b> of two</p>')] == ["One share of two"]
+
+
+def test_article_parts_named_after_their_subject_stay():
+    # Made-up page: ids that repeat headings, names that only hold an aside's word, a formula, and real asides between them.
+    page = """<body><article><h1>Title</h1><h2 id="search-algorithms">Search</h2><p>One <span class="menu-item">soup</span> a day.</p>
+    <section id="related-work"><h2 id="Social_structure">Work</h2><p>Others did more.</p></section><div id="share-prices">Prices rose.</div>
+    <section id="notices"><h2>Notices</h2><p>They were posted.</p></section>
+    <p>So <math><mi>x</mi><annotation encoding="tex">{x}</annotation></math> holds. <object data="a.svg">A picture</object></p>
+    <div class="related-articles"><a href="/a">Another article</a> <a href="/b">And another</a></div><div class="newsletter">Sign up</div>
+    <section id="comments"><p>First!</p></section></article><div class="cookie-notice">We use cookies</div></body>"""
+    text = ["Title", "Search", "One soup a day.", "Work", "Others did more.", "Prices rose.", "Notices", "They were posted.", "So x holds. A picture"]
+    assert [b[1] for b in main_text.blocks(page)] == text
+    loose = page.replace("<article>", "<div>").replace("</article>", "</div>").replace('<section id="notices">', "<section>")
+    assert [b[1] for b in main_text.blocks(loose)] == text
+
+
+def test_broken_pages_take_time_in_proportion():
+    for broken in ("<div>a", "<a ", '<a "', "<div class='sidebar'>a", "<div>" * 70 + "<div>a</div>", "</script "):
+        page = f"<body><script>{'</script>' if broken != '</script ' else ''}" + broken * (400_000 // len(broken))
+        start = time.process_time()
+        main_text.text_below(found := main_text.blocks(page), main_text.best_container(found)[0])
+        assert time.process_time() - start < 20, broken
+    nested = "<div>" * 90 + "<p>in</p>" + "</div>" * 90 + "<footer>All rights</footer><p>after</p>"
+    assert [b[:2] for b in main_text.blocks(f"<body>{nested}")][-1] == ("body", "after")
 
 
 def test_articles_keep_their_title_lead_and_tables(spark):
