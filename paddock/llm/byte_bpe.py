@@ -34,6 +34,9 @@ REMEMBERED_PIECES = 400_000
 REMEMBERED_PIECE_CHARS = 48
 REMEMBERED_PAIRS = 1_000_000
 
+#: Bytes of a piece up to which all tokens in it are listed at once.  Longer pieces take a fixed number of bytes of memory for each byte.
+LISTED_BYTES = 4096
+
 #: Characters of a text that are split into pieces at a time.
 SPLIT_CHARS = 1 << 20
 
@@ -120,21 +123,31 @@ class ByteBpe:
         fit = self.fits[left, right] = self._compatible(left, right)
         return fit
 
-    def encode_piece(self, piece: bytes) -> list[int]:
+    def _longest(self, piece: bytes) -> dict[int, int] | array:
+        """The longest token that starts at each byte, counted from the end of the piece."""
+        found = self.starts.iter(piece[::-1].decode("latin-1"))
+        # Of several tokens at one place the automaton reports the longest first.
+        if len(piece) <= LISTED_BYTES:
+            return dict(list(found)[::-1])
+        longest = array("i", [-1]) * len(piece)
+        for place, token in found:
+            if longest[place] < 0:
+                longest[place] = token
+        return longest
+
+    def encode_piece(self, piece: bytes) -> list[int] | array:
         """Ids of one piece of the split pattern."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        # Of several matches at one place the automaton reports the longest first, so it is kept last.
-        last = len(piece) - 1
-        longest = dict(list(self.starts.iter(piece[::-1].decode("latin-1")))[::-1])
+        last, longest = len(piece) - 1, self._longest(piece)
         size_of, fits, shorter = self.size_of, self.fits, self.shorter
-        ids: list[int] = []
-        closed: set[int] = set()
+        ids = [] if len(piece) <= LISTED_BYTES else array("I")
+        closed = bytearray(len(piece) + 1)
         at, token, before = 0, longest[last], None
         while True:
             end = at + size_of[token]
-            if end not in closed:
+            if not closed[end]:
                 fit = True if before is None else fits.get((before, token))
                 if fit is None:
                     fit = self._pair_fits(before, token)
@@ -146,7 +159,7 @@ class ByteBpe:
                     continue
             token = shorter[token]
             if token is None:
-                closed.add(at)
+                closed[at] = 1
                 token = ids.pop()
                 at -= size_of[token]
                 before = ids[-1] if ids else None

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 from array import array
 
 import tiktoken
@@ -32,6 +33,19 @@ def test_token_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
     assert byte_bpe.encode_texts(_documents(spark, []), path, ["doc_id"]).count() == 0
 
 
+def test_long_pieces_take_bounded_memory():
+    ranks = {bytes([b]): b for b in range(256)} | {b"a" * 2**n: 255 + n for n in range(1, 7)} | {b"ab": 262, b"ba": 263}
+    bpe = byte_bpe.ByteBpe(ranks)
+    expected = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    piece = "a" * 300_007 + "ab" * 30_000 + "a" * 99
+    tracemalloc.start()
+    ids = bpe.encode_piece(piece.encode())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(ids) == expected.encode_ordinary(piece)
+    assert peak < 12 * len(piece)
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(1)
     letters = {"aa": "abcde ", "bb": "defgh ", "cc": "ghéüa "}
