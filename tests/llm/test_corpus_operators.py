@@ -1,5 +1,6 @@
 """Operators that compare documents with each other, against brute force on rows made up for the tests."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -188,3 +189,39 @@ def test_audit_finds_damaged_records(spark):
     assert warc_audit.differences(left, _tree(spark, _write_archive(spark, records, "same"))).count() == 0
     shorter = warc_audit.differences(left, _tree(spark, _write_archive(spark, records[:2990], "short"))).collect()
     assert {(r.record_id, r.status) for r in shorter} == {(f"<{i:05d}>", "missing") for i in range(2990, 3000)}
+
+
+def test_audit_behind_a_missing_record_and_odd_payloads(spark):
+    # Made-up archive: bodies that hold a version line of their own, and equal records; the copy lacks a record, has one twice and one longer.
+    def record(i, body):
+        return f"WARC/1.0\r\nWARC-Record-ID: <{i:05d}>\r\nContent-Length: {len(body)}\r\n\r\n{body}"
+
+    inner = "text\r\n\r\nWARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.0 more"
+    records = [record(i, inner if i % 100 == 7 else f"page {i}") for i in range(2000)]
+    records[1500:1500] = [record(77777, "same")] * 40
+    path = fresh_dir(spark, "warc")
+    os.makedirs(path)
+
+    def tree(name, content):
+        os.makedirs(f"{path}/{name}")
+        with open(f"{path}/{name}/a.warc", "w", newline="") as file:
+            file.write("".join(f"{r}\r\n\r\n" for r in content))
+        return warc_audit.build_tree(spark, f"{path}/{name}")
+
+    whole = tree("whole", records)
+    assert whole.records.count() == 2040 and len(whole.levels) >= 3
+    found = {r.start: r.length for r in whole.records.collect()}
+    assert found == {sum(len(r) + 4 for r in records[:i]): len(records[i]) for i in range(2040)}
+    for name, copy, expected in (
+        ("first", records[1:], {("<00000>", "missing")}),
+        ("twice", records[:1300] + records[1299:], {("<01299>", "added")}),
+        ("fewer", records[:1510] + records[1511:], {("<77777>", "missing")}),
+        ("longer", [*records[:107], record(107, f"{inner}!"), *records[108:]], {("<00107>", "changed")}),
+        ("none", [], {(f"<{i:05d}>", "missing") for i in range(2000)} | {("<77777>", "missing")}),
+    ):
+        other = tree(name, copy)
+        for a, b, words in ((whole, other, {}), (other, whole, {"missing": "added", "added": "missing"}))[: 1 + (name == "twice")]:
+            rows = warc_audit.differences(a, b).collect()
+            moved = [r for r in rows if r.status == "moved"]
+            assert {(r.record_id, r.status) for r in rows if r.status != "moved"} == {(i, words.get(s, s)) for i, s in expected}, name
+            assert len(moved) <= 1 and len(rows) - len(moved) == (2040 if name == "none" else 1), name
