@@ -157,13 +157,15 @@ def remove_repeated_lines(
     Lines are compared without white space at their ends; lines without words are
     passed over and stay.  A null text stays null, an empty table empty, and
     every row stays, even if nothing is left of its text.  Rows that are repeated
-    in full are one document and all keep the same lines.
+    in full are one document and all keep the same lines.  If ``df`` has a column
+    ``lines_removed`` itself, the new one takes its place.
     """
     found = repeated_lines(df, doc_id, text, min_words).groupBy(*DOCUMENT).agg(F.collect_list(F.col("line").cast("string")).alias("lines"))
     # This table grows with the corpus, so it is joined the same way at every size: by a shuffle, not by sending it around.
     cut = stored(found, "removed-lines").hint("merge").alias("cut")
     condition = F.col(f"d.{doc_id}").eqNullSafe(F.col("cut.doc")) & (F.xxhash64(f"d.{text}") == F.col("cut.content"))
-    others = [c for c in df.columns if c != text]
+    columns = [c for c in df.columns if c != "lines_removed"]
+    others = [c for c in columns if c != text]
     marked = F.concat(F.coalesce(F.array_join("cut.lines", ","), F.lit("")), F.lit("\n"), F.col(f"d.{text}"))
     joined = df.alias("d").join(cut, condition, "left").select(
         *(F.col(f"d.{c}").alias(c) for c in others),
@@ -175,4 +177,4 @@ def remove_repeated_lines(
         return {text: [None if v is None else _without_lines(v) for v in values]}
 
     result = map_values(joined, [*others, "lines_removed"], "__marked", f"`{text}` STRING", run)
-    return result.select(*df.columns, "lines_removed")
+    return result.select(*columns, "lines_removed")

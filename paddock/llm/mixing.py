@@ -101,7 +101,7 @@ def mix(
         documents.select(
             doc_id, "source", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"), (-F.log(draw) / weight).alias("key")
         )
-        .repartitionByRange(F.col("source").asc_nulls_last(), "key", doc_id)
+        .repartitionByRange(F.col("source").asc_nulls_last(), "key", doc_id, "size")
         .withColumn("range", F.spark_partition_id()),
         "mix-ranges",
     )
@@ -115,7 +115,7 @@ def mix(
         .join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
         .select("r.source", "range", "range_start", "source_size", "target")
     )
-    within = Window.partitionBy("source", "range").orderBy("key", doc_id).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "range").orderBy("key", doc_id, "size").rowsBetween(Window.unboundedPreceding, 0)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     return (
         rows.withColumn("upto", F.sum("size").over(within))
