@@ -33,7 +33,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ..operators.sinks import overwrite_partitions, write_path
 from ..session import read_small_files, write_small_file
 from ..sources.feeds import FEED_ORDER, feed
-from .processed import Layers, read_processed_stored, stored_schema
+from .processed import Layers, read_processed_stored, stored_schema, without_erased
 
 #: States of a load: its table is being written; finished; left out because of a conflict; being taken back; taken back.
 WRITING, DONE, FAILED, LEAVING, WITHDRAWN = "writing", "done", "failed", "leaving", "withdrawn"
@@ -102,11 +102,12 @@ def history(entries: Iterable[JournalEntry], feed_name: str) -> list[JournalEntr
 def deliver(spark: SparkSession, layers: Layers, feed_name: str, shaped: DataFrame, file_date: str) -> str:
     """Keep a drop's rows, shaped like the table's, and return the delivery's name.
 
-    The drop's files are parsed here once; every later step reads this copy.
+    The drop's files are parsed here once; every later step reads this copy.  Rows
+    of erased drivers are left out.
     """
     name = f"{file_date}-{uuid.uuid4().hex[:12]}"
     columns = stored_schema(spark, feed_name).fieldNames()
-    write_path(shaped.select(*columns), f"{layers.deliveries(feed_name)}/delivery={name}")
+    write_path(without_erased(spark, layers, shaped.select(*columns)), f"{layers.deliveries(feed_name)}/delivery={name}")
     return name
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..operators.changes import MergeConflictError, check_no_conflicts, upsert
 from ..operators.sinks import is_table_folder, overwrite_partitions, register_location, schema_ddl, write_path
 from ..sources.feeds import FEED_ORDER, feed, raw_schema
-from ..sources.raw import raw_feed_dates, read_drop
+from ..sources.raw import Layout, drop_path, raw_feed_dates, read_by_header, read_drop
 from .deliveries import (
     DONE,
     FAILED,
@@ -177,6 +177,18 @@ def archive_drop_source(spark: SparkSession, archive_root: str, file_date: str)
     return lambda feed_name: archive_drop(spark, archive_root, feed_name, file_date)
 
 
+def load_by_header(
+    spark: SparkSession, layers: Layers, feed_name: str, raw_root: str, file_date: str, data_source: str = "feed"
+) -> Layout:
+    """Load a CSV feed of one drop whose supplier changes its columns, and say which ones it lacks or adds.
+
+    A file without the feed's identifier raises ``LayoutError`` and leaves the table as it was.
+    """
+    rows, layout = read_by_header(spark, feed_name, drop_path(raw_root, file_date, feed_name))
+    load_feed(spark, layers, feed_name, rows, file_date, data_source)
+    return layout
+
+
 REPORT_COLUMNS = ("feed", "file_date", "status", "rows_read", "rows_updated", "rows_inserted", "rows_stored", "reason")
 
 

@@ -20,6 +20,7 @@ from ..sources.archive import archive_dates, archive_drop, feed_dates
 from . import marts
 from ..sources.feeds import FEED_ORDER
 from .deliveries import backfill_drop, withdraw_drop
+from .erasure import erase_driver
 from .ingest import (
     Layers,
     archive_drop_source,
@@ -170,6 +171,18 @@ def backfill_drop_job(spark: SparkSession, archive_root: str, file_date: str | N
     return read_processed(spark, layers, "results")
 
 
+def erase_driver_job(spark: SparkSession, archive_root: str, driver_id: int = 1) -> DataFrame:
+    """Erase a driver after all drops were loaded and the drivers' history recorded; rows erased and left per table."""
+    from .table_jobs import driver_versions, record_drivers
+
+    layers = Layers(fresh_dir(spark, "layers"))
+    load_archive(spark, layers, archive_root, DATA_SOURCE)
+    last = latest_date(spark, archive_root)
+    marts.refresh_marts(spark, layers, last)
+    recorded = record_drivers(spark, archive_root, driver_versions(spark, archive_root))
+    return erase_driver(spark, layers, driver_id, last, {"drivers": recorded})
+
+
 def standings_revisions_job(spark: SparkSession, archive_root: str) -> DataFrame:
     """Every change that a drop made to the published driver standings."""
     layers, states = Layers(fresh_dir(spark, "layers")), fresh_dir(spark, "standings")

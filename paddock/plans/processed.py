@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.columns import full_name, race_timestamp, rename_columns, with_lineage
+from ..session import list_names, write_small_file
 from ..sources.feeds import LINEAGE_COLUMNS, PROCESSED_COLUMNS, feed, raw_schema
 
 
@@ -40,6 +41,30 @@ class Layers:
     def journal(self) -> str:
         return self._under("_load_journal")
 
+    @property
+    def erased(self) -> str:
+        return self._under("_erased_drivers")
+
+
+# --- erased drivers ---------------------------------------------------------
+
+
+def erased_drivers(spark: SparkSession, layers: Layers) -> list[int]:
+    """The ids that no load may bring back: one small file for each privacy request."""
+    return [int(name.removeprefix("driver-")) for name in list_names(spark, layers.erased) if name.startswith("driver-")]
+
+
+def forget_driver(spark: SparkSession, layers: Layers, driver_id: int) -> None:
+    """Keep a driver's rows out of all later loads."""
+    if driver_id not in erased_drivers(spark, layers):
+        write_small_file(spark, f"{layers.erased}/driver-{driver_id}", "")
+
+
+def without_erased(spark: SparkSession, layers: Layers, rows: DataFrame, column: str = "driver_id") -> DataFrame:
+    """Rows of feeds or snapshots without those of erased drivers; rows without a driver stay."""
+    erased = erased_drivers(spark, layers) if column in rows.columns else []
+    return rows.where(F.col(column).isNull() | ~F.col(column).isin(erased)) if erased else rows
+
 
 # --- shaping --------------------------------------------------------------
 

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.columns import date_or_null
 from ..operators import history as H
@@ -21,6 +22,7 @@ from ..operators.sinks import (
     append_path,
     create_table_if_absent,
     create_table_strict,
+    remove_stage,
     write_external_table,
     write_path,
 )
@@ -242,7 +244,7 @@ def write_external_table_job(spark: SparkSession, root: str, path: str | None =
 
 # --- history of the drivers table ---------------------------------------------------
 
-_HISTORY: dict[tuple, str] = {}
+_HISTORY: dict[tuple, tuple[str, StructType]] = {}
 
 
 def driver_versions(spark: SparkSession, root: str) -> list[tuple]:
@@ -261,33 +263,39 @@ def _utc_midnight(day: str) -> _dt.datetime:
     return _dt.datetime.fromisoformat(day).replace(tzinfo=_dt.timezone.utc)
 
 
+def record_drivers(spark: SparkSession, root: str, versions: list[tuple]) -> tuple[str, StructType]:
+    """Record the drivers table drop by drop in a history of its own; returns its folder and schema.
+
+    Each version's history is written before the next is recorded, so every step
+    reads a stored table, and replaces the one before it.
+    """
+    drivers = read_archive(spark, root, "drivers").select(*DRIVER_STATE, "file_date")
+    hist = H.empty_history(drivers.drop("file_date"))
+    schema, path = hist.schema, None
+    for version, committed, _op in versions[1:]:
+        day = committed.astimezone(_dt.timezone.utc).date().isoformat()
+        snapshot = drivers.where(F.col("file_date") == F.lit(day)).drop("file_date")
+        hist = H.record_version(hist, snapshot, ["driverId"], version)
+        replaced, path = path, fresh_dir(spark, "driver_history")
+        write_path(hist, path)
+        if replaced:
+            remove_stage(spark, replaced)
+        hist = spark.read.schema(schema).parquet(path)
+    return path, schema
+
+
 def driver_history(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """History and versions of the drivers table, recorded drop by drop.
 
-    Each version's history is written before the next is recorded, so every
-    step reads a stored table.  Memoised per application, archive and the drops
-    it holds, so a later drop is seen.
+    Memoised per application, archive and the drops it holds, so a later drop is
+    seen.
     """
     versions = driver_versions(spark, root)
     key = (spark.sparkContext.applicationId, root, tuple(versions))
     if key not in _HISTORY:
-        drivers = read_archive(spark, root, "drivers").select(*DRIVER_STATE, "file_date")
-        hist = H.empty_history(drivers.drop("file_date"))
-        schema = hist.schema
-        path = None
-        for version, committed, _op in versions[1:]:
-            day = committed.astimezone(_dt.timezone.utc).date().isoformat()
-            snapshot = drivers.where(F.col("file_date") == F.lit(day)).drop("file_date")
-            hist = H.record_version(hist, snapshot, ["driverId"], version)
-            path = fresh_dir(spark, "driver_history")
-            write_path(hist, path)
-            hist = spark.read.schema(schema).parquet(path)
-        _HISTORY[key] = path
-    path = _HISTORY[key]
-    hist = spark.read.schema(
-        H.empty_history(read_archive(spark, root, "drivers").select(*DRIVER_STATE)).schema
-    ).parquet(path)
-    return hist, H.versions_frame(spark, versions)
+        _HISTORY[key] = record_drivers(spark, root, versions)
+    path, schema = _HISTORY[key]
+    return spark.read.schema(schema).parquet(path), H.versions_frame(spark, versions)
 
 
 def history_record_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from paddock.plans import race_laps, ratings
+from paddock.plans import contradictions, race_laps, ratings
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def tables():
         "lap_times": (laps, "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds BIGINT, file_date STRING"),
         "pit_stops": (stops, "raceId BIGINT, driverId BIGINT, stop INT, lap INT, time STRING, duration STRING, milliseconds BIGINT, file_date STRING"),
         "results": (
-            [(i, r, d, c, 0, g, p, "", 1, pts, 5, "", 1, 1, 1, "", 1.0, 1, f) for i, r, d, c, g, p, pts, f in results],
+            [(i, r, d, c, 0, g, p, "", 1, pts, 5, "", 1, 1, 1, "1:20.000" if i % 3 else "fast", 1.0, 1, f) for i, r, d, c, g, p, pts, f in results],
             "resultId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, number INT, grid INT, position INT, positionText STRING, "
             "positionOrder INT, points DOUBLE, laps INT, time STRING, milliseconds BIGINT, fastestLap INT, rank INT, fastestLapTime STRING, "
             "fastestLapSpeed DOUBLE, statusId INT, file_date STRING",
@@ -60,6 +60,7 @@ def _plain(rows):
         (race_laps.stint_pace, ["lap_times", "pit_stops"], race_laps.STINT_PACE_SQL),
         (race_laps.overtakes, ["lap_times", "pit_stops"], race_laps.OVERTAKES_SQL),
         (race_laps.race_entry_profile, ["results", "qualifying", "pit_stops", "lap_times"], race_laps.RACE_ENTRY_PROFILE_SQL),
+        (contradictions.feed_contradictions, ["results", "lap_times", "pit_stops", "qualifying"], contradictions.FEED_CONTRADICTIONS_SQL),
     ],
 )
 def test_queries_equal_their_sql(spark, tables, query, inputs, sql):
