@@ -70,6 +70,13 @@ def stage(
     return path
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the work folder and read back: what builds on it runs it once, and lost tasks need not go behind it."""
+    path = fresh_dir(df.sparkSession, label)
+    write_path(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def copy_stage(
     spark: SparkSession,
     staged: str,

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.sinks import stored
 from ..sources.archive import latest_drop, read_archive
 from .analytics import current_results_with_races
 
@@ -97,11 +98,12 @@ def podium_forecast(results: DataFrame, races_latest: DataFrame, first_season: i
     How a season's races ended changes no forecast for that season or an earlier
     one.  The first season of all has nothing to learn from and is left out.
     """
-    entries = podium_entries(results, races_latest)
+    entries = stored(podium_entries(results, races_latest), "entries")
     for who, name in (("driver_id", "driver_record"), ("team", "team_record")):
         records = _records(entries, who, name)
         same = F.col(who).eqNullSafe(F.col(f"of_{who}")) & (F.col("race_year") == F.col(f"of_{who}_year"))
         entries = entries.join(records, same).drop(f"of_{who}", f"of_{who}_year")
+    entries = stored(entries, "entries")
     cells = entries.groupBy("race_year", *CELL).agg(F.count("*").alias("starts"), F.sum("podium").alias("podiums"))
     seasons = sorted(r.race_year for r in entries.select("race_year").distinct().collect())
     wanted = F.array(*(F.lit(s) for s in seasons if s >= first_season)).cast("array<int>")

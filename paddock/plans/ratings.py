@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import rescored_points
-from ..session import fresh_dir
+from ..operators.sinks import stored
 from ..sources.archive import latest_drop, read_archive
 from .analytics import current_results_with_races
 
@@ -30,12 +30,6 @@ TOLERANCE = 1e-7
 MOST_STEPS = 200
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _sums(df: DataFrame, **columns: Column) -> list[float]:
     return [x or 0.0 for x in df.agg(*(F.sum(c).alias(name) for name, c in columns.items())).first()]
 
@@ -48,9 +42,9 @@ def crossed_effects(starts: DataFrame, penalty: float = PENALTY) -> DataFrame:
     a driver has few cars, so one who starts everywhere is no burden.
     """
     pairs = starts.groupBy("driver", "car").agg(F.count("*").cast("double").alias("n"), F.sum(F.col("score").cast("double")).alias("total"))
-    pairs = _stored(pairs, "pairs")
+    pairs = stored(pairs, "pairs")
     drivers = pairs.groupBy("driver").agg(F.sum("n").alias("starts"), F.sum("total").alias("scored"))
-    pairs = _stored(pairs.join(drivers, "driver").withColumn("w", 1 / (F.col("starts") + penalty)), "pairs")
+    pairs = stored(pairs.join(drivers, "driver").withColumn("w", 1 / (F.col("starts") + penalty)), "pairs")
 
     # Of each car: what its drivers explain of its scores, and how much of m reaches it through them.
     cars = pairs.groupBy("car").agg(
@@ -58,7 +52,7 @@ def crossed_effects(starts: DataFrame, penalty: float = PENALTY) -> DataFrame:
         F.sum(F.col("total") - F.col("n") * F.col("w") * F.col("scored")).alias("open"),
         F.sum(F.col("n") * F.col("w") * penalty).alias("g"),
     )
-    cars = _stored(cars, "cars")
+    cars = stored(cars, "cars")
     whole, scored = _sums(cars, g=F.col("g"), s=F.lit(0.0))[0], _sums(pairs, s=F.col("total") * F.col("w") * penalty)[0]
     if not whole:
         return starts.groupBy("driver").agg(F.count("*").alias("entries"), F.lit(None).cast("double").alias("rating"))
@@ -77,7 +71,7 @@ def crossed_effects(starts: DataFrame, penalty: float = PENALTY) -> DataFrame:
     for _ in range(MOST_STEPS):
         if left <= first * TOLERANCE**2:
             break
-        state = _stored(applied(state, "p"), "step")
+        state = stored(applied(state, "p"), "step")
         length = left / _sums(state, s=F.col("p") * F.col("q"))[0]
         moved = state.withColumn("b", F.col("b") + length * F.col("p")).withColumn("r", F.col("r") - length * F.col("q"))
         before, left = left, _sums(moved, s=F.col("r") * z)[0]
