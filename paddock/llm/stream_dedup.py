@@ -3,9 +3,10 @@
 The stream keeps one entry per distinct content, on disk and without expiry:
 its digest, how many rows had it, the identifier of the row to keep and where
 that row's text lies (file and row number).  A row whose digest is known is a
-hit, and hits count as copies only after all full texts behind the digest have
-been compared.  Starting the job again on the same state folder continues with
-the files that have arrived since.
+hit, and hits count as copies only after their full texts have been compared:
+with each other, and with the kept text, which is fetched from where it lies.
+Starting the job again on the same state folder continues with the files that
+have arrived since, and compares only their texts.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ STATE_SETTINGS = {
 }
 
 
+#: Files whose texts have been compared, and the last batch of the stream at that time.
+CHECKED = "file STRING, batch INT"
+
+
 @contextmanager
 def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {k: spark.conf.get(k, None) for k in values}
@@ -108,21 +113,56 @@ def update_state(
         query.awaitTermination()
 
 
-def read_state(spark: SparkSession, state: str) -> DataFrame:
-    """The current entries: ``digest``, ``rows`` and ``kept`` (``n_chars``, ``doc_id``, ``file``, ``row``)."""
+def read_state(spark: SparkSession, state: str, batch: int | None = None) -> DataFrame:
+    """The entries now, or after ``batch``: ``digest``, ``rows`` and ``kept`` (``n_chars``, ``doc_id``, ``file``, ``row``)."""
     changes = spark.read.parquet(f"{state}/changes")
+    if batch is not None:
+        changes = changes.where(F.col("batch") <= batch)
     return changes.groupBy("digest").agg(F.max_by(F.struct("rows", "kept"), "batch").alias("now")).select("digest", "now.*")
 
 
-def false_hits(documents: DataFrame, text: str, digest: Callable[[Column], Column]) -> DataFrame:
-    """Digests that stand for more than one content, found by comparing all texts in full.
+def _contents(rows: DataFrame, text: str, digest: Callable[[Column], Column]) -> DataFrame:
+    content = without_space(F.col(text))
+    return rows.select(digest(content).alias("digest"), content.alias("content"))
+
+
+def _kept_texts(documents: DataFrame, entries: DataFrame, text: str, digest: Callable[[Column], Column]) -> DataFrame:
+    """The texts that ``entries`` point to, read from the files that hold them alone."""
+    places = stored(entries.select("kept.file", "kept.row"), "kept-places")
+    files = [r.file for r in places.select("file").distinct().collect()]
+    rows = documents.where(F.col("_metadata.file_path").isin(files)).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), text
+    )
+    return _contents(rows.join(places, ["file", "row"]), text, digest)
+
+
+def check_hits(
+    spark: SparkSession, documents: DataFrame, state: str, text: str = "text", digest: Callable[[Column], Column] = sha256_hex
+) -> DataFrame:
+    """All digests that stand for more than one content, after comparing the texts of files not checked before.
 
     The texts are compared as the keys of an aggregation, so copies are folded
     together before the shuffle and no large group of copies meets in one task.
+    An earlier group is known to be equal, so its kept text speaks for all of it.
+    Under ``state``, ``false-hits`` holds the digests found and ``checked`` the
+    files done with the last batch that had been taken in by then.
     """
-    content = without_space(F.col(text))
-    contents = documents.select(digest(content).alias("digest"), content.alias("content")).distinct()
-    return contents.groupBy("digest").count().where("count > 1").select("digest")
+    checked, mistaken = f"{state}/checked", f"{state}/false-hits"
+    files = {r[0] for r in documents.select("_metadata.file_path").distinct().collect()}
+    done = spark.read.schema(CHECKED).parquet(checked) if path_exists(spark, checked) else None
+    fresh = files - {r.file for r in done.select("file").collect()} if done is not None else files
+    if fresh:
+        rows = documents.where(F.col("_metadata.file_path").isin(list(fresh))) if done is not None else documents
+        contents = _contents(rows, text, digest)
+        if done is not None:
+            earlier = read_state(spark, state, done.agg(F.max("batch")).first()[0])
+            hit = earlier.join(contents.select("digest").distinct(), "digest", "left_semi")
+            contents = contents.union(_kept_texts(documents, hit, text, digest))
+        found = contents.distinct().groupBy("digest").count().where("count > 1").select("digest")
+        found.write.mode("append").parquet(mistaken)
+        last = spark.read.parquet(f"{state}/changes").agg(F.max("batch")).first()[0]
+        spark.createDataFrame([(f, last) for f in sorted(fresh)], CHECKED).coalesce(1).write.mode("append").parquet(checked)
+    return spark.read.schema("digest STRING").parquet(mistaken).distinct()
 
 
 def duplicates(
@@ -140,11 +180,17 @@ def duplicates(
     empty one.  Of equal texts the row with the most characters stays, then the
     one with the smallest id.  Repeated rows are copies of each other, and
     ``kept`` is true for each row that has the kept row's id.  An empty folder
-    gives an empty table; columns other than the two named are not read.
+    gives an empty table; columns other than the two named are not read.  Files
+    must stay in the folder, since later hits are compared with texts in them.
     """
-    documents = spark.read.parquet(folder).select(doc_id, text)
-    update_state(spark, folder, documents.schema, state, doc_id, text, digest, files_per_batch)
+    documents, taken_in = spark.read.parquet(folder).select(doc_id, text), None
+    # If files arrive meanwhile, take them in too, so that the state and the rows returned cover the same files.
+    while taken_in != (listed := set(documents.inputFiles())):
+        update_state(spark, folder, documents.schema, state, doc_id, text, digest, files_per_batch)
+        documents, taken_in = spark.read.schema(documents.schema).parquet(folder), listed
+    mistaken = None
     if path_exists(spark, f"{state}/changes"):
+        mistaken = check_hits(spark, documents, state, text, digest)
         entries = read_state(spark, state).select("digest", F.col("kept.doc_id").alias("keep_id"), "rows")
     else:
         entries = spark.createDataFrame([], StructType([StructField("digest", StringType()), StructField(
@@ -152,8 +198,7 @@ def duplicates(
     content = without_space(F.col(text))
     rows = documents.select(F.col(doc_id).alias("doc_id"), digest(content).alias("digest"))
     found = rows.join(entries, "digest")
-    mistaken = stored(false_hits(documents, text, digest), "false-hits")
-    if not mistaken.isEmpty():
+    if mistaken is not None and not mistaken.isEmpty():
         found = found.join(mistaken, "digest", "left_anti").unionByName(
             _by_content(documents, doc_id, text, digest(content), mistaken)
         )

@@ -151,16 +151,36 @@ def _groups(rows):
 def test_stream_goes_on_where_it_stopped_and_checks_full_texts(spark):
     first = [(5, "a b", None), (3, "ab", "x"), (9, None, None), (4, "c", None)]
     second = [(1, "a  b", None), (2, " ", "y"), (8, "c", None), (7, "dd", None)]
+    third = [(10, "e", None), (11, "fff", None)]
+    fourth = [(12, "ggg", None), (13, "f f f", None)]
     for digest in (stream_dedup.sha256_hex, lambda text: F.length(text).cast("string")):
         folder, state = fresh_dir(spark, "documents"), fresh_dir(spark, "state")
         seen = []
-        for part in (first, second):
+        for part in (first, second, third, fourth, []):
             spark.createDataFrame(part, DOCUMENTS).write.mode("append").parquet(folder)
             seen += part
             found = stream_dedup.duplicates(spark, folder, state, digest=digest, files_per_batch=1)
             assert {r.doc_id: (r.keep_id, r.group_size) for r in found.collect()} == _groups(seen)
 
 
+def test_only_new_files_and_the_kept_texts_that_they_hit_are_compared(spark, monkeypatch):
+    folder, state = fresh_dir(spark, "documents"), fresh_dir(spark, "state")
+    compared = []
+    contents = stream_dedup._contents
+
+    def watched(rows, text, digest):
+        compared.append(contents(rows, text, digest))
+        return compared[-1]
+
+    spark.createDataFrame([(1, "kept text", None), (2, "kepttext", None), (3, "other", None)], DOCUMENTS).write.parquet(folder)
+    stream_dedup.duplicates(spark, folder, state)
+    spark.createDataFrame([(4, "ke pttext", None), (5, "new", None)], DOCUMENTS).write.mode("append").parquet(folder)
+    monkeypatch.setattr(stream_dedup, "_contents", watched)
+    found = stream_dedup.duplicates(spark, folder, state)
+    assert {r.doc_id: r.keep_id for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 1, 5: 5}
+    assert [sorted(r.content for r in c.collect()) for c in compared[-2:]] == [["kepttext", "new"], ["kepttext"]]
+
+
 def _write_archive(spark, records, name):
     path = fresh_dir(spark, name)
     record = F.concat(F.lit("WARC/1.0\r\nWARC-Record-ID: <"), F.col("id"), F.lit(">\r\n\r\n"), F.col("body"))
