@@ -162,6 +162,8 @@ def check_hits(
         found.write.mode("append").parquet(mistaken)
         last = spark.read.parquet(f"{state}/changes").agg(F.max("batch")).first()[0]
         spark.createDataFrame([(f, last) for f in sorted(fresh)], CHECKED).coalesce(1).write.mode("append").parquet(checked)
+    if not path_exists(spark, mistaken):
+        return spark.createDataFrame([], "digest STRING")
     return spark.read.schema("digest STRING").parquet(mistaken).distinct()
 
 
