@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paddock.operators.changes import MergeConflictError
 from paddock.plans import ingest, marts
 from paddock.session import file_stamps, fresh_dir, make_dirs, path_exists
-from paddock.sources.feeds import FEED_ORDER, LINEAGE_COLUMNS
+from paddock.sources.feeds import FEED_ORDER, LINEAGE_COLUMNS, feed
 from paddock.sources.raw import read_csv_as_text, read_drop, read_path
 
 
@@ -99,6 +99,34 @@ def test_upsert_leaves_untouched_partitions_alone(spark, two_drops):
     assert untouched and all(after.get(k) == v for k, v in untouched.items())
 
 
+LAPS = "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds BIGINT"
+
+
+def test_new_laps_are_added_without_rewriting_stored_ones(spark):
+    layers = ingest.Layers(fresh_dir(spark, "layers"))
+
+    def load(rows, file_date):
+        drop = spark.createDataFrame([(*key, 1, None, ms) for key, ms in rows], LAPS)
+        e = ingest.load_feed(spark, layers, "lap_times", drop, file_date)
+        return e.rows_updated, e.rows_inserted, e.rows_stored, file_stamps(spark, layers.processed("lap_times"))
+
+    *_, first = load([((1, 1, 1), 90), ((150, 1, 1), 91)], "2026-01-01")
+    # Both races get laps, but only in race 150 does a stored lap change.
+    updated, inserted, stored, second = load([((1, 1, 2), 92), ((150, 1, 1), 93), ((150, 1, 2), 94), ((None, 1, 1), 95)], "2026-01-08")
+    assert (updated, inserted, stored) == (1, 3, 5)
+    kept = {k for k in first if k.startswith("race_block=0/")}
+    assert kept and all(second.get(k) == first[k] for k in kept)
+    rows = {(r.race_id, r.lap): r.milliseconds for r in ingest.read_processed(spark, layers, "lap_times").collect()}
+    assert rows == {(1, 1): 90, (1, 2): 92, (150, 1): 93, (150, 2): 94, (None, 1): 95}
+
+
+def test_number_of_partitions_does_not_grow_with_the_races(spark):
+    laps = spark.range(0, 1_000_000, 50).select(F.col("id").alias("race_id"), F.col("id").alias("qualify_id"))
+    for name in ("results", "pit_stops", "lap_times", "qualifying"):
+        blocks = laps.select(F.expr(feed(name).partition_expr).alias("block")).distinct().count()
+        assert blocks <= 100, name
+
+
 def test_conflicting_drop_fails_and_changes_nothing(spark, two_drops):
     layers = ingest.Layers(fresh_dir(spark, "layers"))
     src = ingest.raw_drop_source(spark, two_drops, "2026-01-01")
