@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.sinks import rewrite
-from ..session import ANY_FILE_AGE
+from ..session import ANY_FILE_AGE, fresh_dir
 from ..sources.feeds import feed
 
 LEADERS_SCHEMA = "race_id BIGINT, last_lap INT, leader_id BIGINT, race_block BIGINT"
@@ -70,7 +70,11 @@ def start_race_leaders(
     block = F.expr(feed("lap_times").partition_expr)
 
     def merge_batch(changed: DataFrame, _epoch: int) -> None:
-        changed = changed.dropDuplicates(["race_id"]).withColumn("race_block", block)
+        # Stored once: every use of the batch would run its aggregation again.  Read back outside
+        # the stream, whose plans are not adaptive and would write a file per task and block.
+        path = fresh_dir(spark, "changed-races")
+        write_path(changed.dropDuplicates(["race_id"]).withColumn("race_block", block), path)
+        changed = spark.read.schema(schema).parquet(path)
         cols = ["race_id", "last_lap", "leader_id", "race_block"]
         if not is_table_folder(spark, table_path):
             # The first write creates the table (and its completion marker).
