@@ -129,3 +129,18 @@ def test_an_upsert_reads_only_the_partitions_it_touches(spark):
     drop = ingest.delivered(spark, layers, "results", [name]).drop("delivery")
     target, _ = ingest.plan_upsert(spark, layers, "results", drop, "2026-01-15")
     assert "dynamicpruning" in target._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_keys_are_searched_once_and_the_first_delivery_is_not_counted(spark, monkeypatch):
+    layers = ingest.Layers(fresh_dir(spark, "layers"))
+
+    def searched_again(*_):
+        raise AssertionError("no stored row is matched twice")
+
+    monkeypatch.setattr(ingest, "check_no_conflicts", searched_again)
+    # Both drops repeat a key, but none that is stored when they arrive.
+    names = [ingest.load_feed(spark, layers, "results", _source(spark, d)("results"), d).delivery for d in ("2026-01-01", "2026-01-08")]
+    kept, real = {}, deliveries.stored
+    monkeypatch.setattr(deliveries, "stored", lambda df, label: kept.setdefault(label, real(df, label)))
+    assert deliveries.failing(spark, layers, "results", names) == set()
+    assert [tuple(r) for r in kept["repeated-keys"].collect()] == [(names[1], 4, 1)]
