@@ -42,10 +42,11 @@ def erase_rows(spark: SparkSession, path: str, schema: StructType, column: str,
         rewrite(spark, rows.where(~theirs), path)
     elif erased:
         touched = rows.where(theirs).select(partition).distinct()
-        left = rows.join(touched, partition, "left_semi").where(~theirs)
+        # One value for each partition is sent to all tasks, so that the rows stay in the layout in which they are read.
+        left = rows.join(F.broadcast(touched), partition, "left_semi").where(~theirs)
         # An overwrite cannot empty a partition, so those without any other row are written one by one.
         emptied = [r[0] for r in touched.join(left.select(partition).distinct(), partition, "left_anti").collect()]
-        rewrite(spark, left, path, [partition], dynamic=True)
+        rewrite(spark, left, path, [partition], dynamic=True, cluster=False)
         nothing = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != partition]))
         for name in emptied:
             write_path(nothing, f"{path}/{partition}={name}")

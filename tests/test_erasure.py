@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from paddock.plans import ingest, marts
+from paddock.plans import erasure, ingest, marts
 from paddock.plans.deliveries import withdraw_drop
 from paddock.plans.erasure import erase_driver
 from paddock.session import file_stamps, fresh_dir
@@ -76,3 +76,20 @@ def test_an_erased_driver_never_comes_back(spark):
     assert _shown(spark, layers) == 0
     assert ingest.read_processed(spark, layers, "results").count() == 2
     assert set(FEED_ORDER) == {r.feed for r in ingest.load_report(spark, layers).collect()}
+
+
+def test_rows_that_stay_are_not_shuffled(spark, monkeypatch):
+    path, written = fresh_dir(spark, "laps"), []
+    laps = spark.createDataFrame([(GONE, 1), (6, 1), (6, 2)], "driver_id BIGINT, race_block BIGINT")
+    laps.write.partitionBy("race_block").parquet(path)
+    monkeypatch.setattr(erasure, "rewrite", lambda spark, df, *args, **options: written.append((df, options)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for a table that is too large to be sent to all tasks.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert erasure.erase_rows(spark, path, laps.schema, "driver_id", GONE, "race_block") == 1
+        [(left, options)] = written
+        assert "BroadcastHashJoin" in left._jdf.queryExecution().executedPlan().toString() and options["cluster"] is False
+        assert [tuple(r) for r in left.select("driver_id", "race_block").collect()] == [(6, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
