@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators.changes import MergeConflictError
-from paddock.plans import ingest, marts
+from paddock.plans import ingest, layer_jobs, marts
 from paddock.session import file_stamps, fresh_dir, make_dirs, path_exists
 from paddock.sources.feeds import FEED_ORDER, LINEAGE_COLUMNS, feed
 from paddock.sources.raw import read_csv_as_text, read_drop, read_path
@@ -346,3 +346,30 @@ def test_touched_seasons_without_year_or_rows_equal_a_rebuild(spark):
     got = marts.refresh_touched_seasons(spark, layers, drop, "2026-01-08")
     assert sorted((r.race_id, r.race_year, r.points, r.result_file_date) for r in got.collect()) == [
         (2, None, 8.0, "2026-01-08"), (3, 2021, 1.0, "2026-01-01")]
+
+
+def _archive(spark, raw_root, dates=("2026-01-01", "2026-01-08")):
+    archive = fresh_dir(spark, "archive")
+    for date in dates:
+        for name in FEED_ORDER:
+            read_drop(spark, raw_root, date, name).withColumn("file_date", F.lit(date)).write.mode("append").parquet(f"{archive}/{name}.parquet")
+    return archive
+
+
+def _note_loads(monkeypatch):
+    """The feeds of every call that loads a drop for a job."""
+    calls = []
+
+    def load_drop(spark, layers, source, file_date, data_source, feeds=FEED_ORDER, **named):
+        calls.append((file_date, tuple(feeds)))
+        return ingest.load_drop(spark, layers, source, file_date, data_source, feeds, **named)
+
+    monkeypatch.setattr(layer_jobs, "load_drop", load_drop)
+    return calls
+
+
+def test_refreshing_seasons_loads_no_laps(spark, two_drops, monkeypatch):
+    calls = _note_loads(monkeypatch)
+    got = layer_jobs.refresh_touched_seasons_job(spark, _archive(spark, two_drops))
+    assert {r.race_year: r.result_file_date for r in got.collect()} == {2020: "2026-01-08", 2021: "2026-01-08"}
+    assert {f for _, feeds in calls for f in feeds} == {"circuits", "races", "constructors", "drivers", "results"}
