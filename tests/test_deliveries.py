@@ -4,6 +4,7 @@ import itertools
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.operators.changes import MergeConflictError
 from paddock.plans import deliveries, ingest
@@ -144,3 +145,24 @@ def test_stored_keys_are_searched_once_and_the_first_delivery_is_not_counted(spa
     monkeypatch.setattr(deliveries, "stored", lambda df, label: kept.setdefault(label, real(df, label)))
     assert deliveries.failing(spark, layers, "results", names) == set()
     assert [tuple(r) for r in kept["repeated-keys"].collect()] == [(names[1], 4, 1)]
+
+
+def test_the_first_rows_of_a_fact_are_written_once_until_they_change(spark):
+    layers = _load(spark, ["2026-01-01"])
+    first = deliveries.history(ingest.journal_entries(spark, layers), "results")[0].delivery
+    assert not deliveries.kept_apart(spark, layers, "results", first)
+    values = ["result_id", "race_id", "points", "file_date"]
+    before = Counter(map(tuple, deliveries.delivered(spark, layers, "results", [first]).select(*values).collect()))
+    assert before == _one_by_one(["2026-01-01"])
+    # A second drop of the same date, which adds a made-up row, is still told from the first one.
+    new = _source(spark, "2026-01-01")("results").limit(1).withColumn("resultId", F.lit(99).cast("bigint"))
+    ingest.load_feed(spark, layers, "results", new, "2026-01-01")
+    ingest.load_feed(spark, layers, "results", _source(spark, "2026-01-15")("results"), "2026-01-15")
+    assert Counter(map(tuple, deliveries.delivered(spark, layers, "results", [first]).select(*values).collect())) == before
+
+
+def test_a_changed_table_leaves_the_first_delivery_whole(spark):
+    layers = _load(spark, ["2026-01-01", "2026-01-15"])
+    first = deliveries.history(ingest.journal_entries(spark, layers), "results")[0].delivery
+    assert deliveries.kept_apart(spark, layers, "results", first)
+    assert deliveries.delivered(spark, layers, "results", [first]).count() == len(DROPS["2026-01-01"][0])
